@@ -17,8 +17,8 @@ from pyspark.sql import types as T
 
 from tradestat.functions.numbers import is_decimal_text, is_integer_text
 from tradestat.functions.text import strip_line_end
-from tradestat.schema import FIELDS, HEADER_LINE_NO, RECORD_WIDTH
-from tradestat.sources.lines import SEPARATOR, field_count, read_trade_files
+from tradestat.schema import FIELDS, HEADER_LINE_NO
+from tradestat.sources.lines import ACCEPTED, SEPARATOR, TOO_FEW, TOO_MANY, parsed_lines, read_trade_files
 
 
 def rejected_line_summary(lines: DataFrame, sep: str = SEPARATOR) -> DataFrame:
@@ -26,17 +26,16 @@ def rejected_line_summary(lines: DataFrame, sep: str = SEPARATOR) -> DataFrame:
 
     Every file has a row, also one holding only its header.
     """
-    is_data = F.col("line_no") != HEADER_LINE_NO
-    n = field_count("line", sep)
+    status = F.col("_status")
     return (
-        lines.select("file_name", "delivered_at", is_data.alias("_data"), n.alias("_n"))
+        parsed_lines(lines, sep, keep=("file_name", "delivered_at"), with_header=True)
         .groupBy("file_name")
         .agg(
             F.max("delivered_at").alias("delivered_at"),
-            F.count(F.when(F.col("_data"), F.lit(1))).alias("data_lines"),
-            F.count(F.when(F.col("_data") & (F.col("_n") == RECORD_WIDTH), F.lit(1))).alias("accepted"),
-            F.count(F.when(F.col("_data") & (F.col("_n") < RECORD_WIDTH), F.lit(1))).alias("too_few"),
-            F.count(F.when(F.col("_data") & (F.col("_n") > RECORD_WIDTH), F.lit(1))).alias("too_many"),
+            F.count(status).alias("data_lines"),
+            F.count(F.when(status == ACCEPTED, F.lit(1))).alias("accepted"),
+            F.count(F.when(status == TOO_FEW, F.lit(1))).alias("too_few"),
+            F.count(F.when(status == TOO_MANY, F.lit(1))).alias("too_many"),
         )
     )
 

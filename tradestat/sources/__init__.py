@@ -5,6 +5,7 @@ from tradestat.sources.lines import (
     accepted_records,
     classify_lines,
     field_count,
+    parsed_lines,
     quarantined_lines,
     read_trade_files,
     split_fields,
@@ -21,6 +22,7 @@ __all__ = [
     "accepted_records",
     "classify_lines",
     "field_count",
+    "parsed_lines",
     "quarantined_lines",
     "read_trade_files",
     "split_fields",

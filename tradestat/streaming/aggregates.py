@@ -24,9 +24,9 @@ from pyspark.sql.streaming import StreamingQuery
 from tradestat.operators.aggregates import min_max_by
 from tradestat.operators.filters import filter_equals, filter_required
 from tradestat.plans import reports as R
-from tradestat.schema import HEADER_LINE_NO, RECORD_WIDTH
+from tradestat.schema import HEADER_LINE_NO
 from tradestat.sinks.tables import new_snapshot_id, read_snapshot, write_snapshot
-from tradestat.sources.lines import SEPARATOR, field_count, read_trade_files
+from tradestat.sources.lines import ACCEPTED, SEPARATOR, parsed_lines, read_trade_files
 from tradestat.functions.numbers import parse_measure
 
 
@@ -55,15 +55,15 @@ def delivery_month_counts(lines: DataFrame, session_tz: str = "UTC", sep: str =
     Every file has exactly one line 1, so counting those lines counts files
     without a distinct aggregate (which a stream cannot keep).
     """
-    header = F.col("line_no") == HEADER_LINE_NO
-    n = field_count("line", sep)
+    status = F.col("_status")
     return (
-        lines.select(utc_month_start(F.col("delivered_at"), session_tz).alias("month_start"), header.alias("_h"), n.alias("_n"))
+        parsed_lines(lines, sep, keep=("line_no", "delivered_at"), with_header=True)
+        .select(utc_month_start(F.col("delivered_at"), session_tz).alias("month_start"), "line_no", "_status")
         .groupBy("month_start")
         .agg(
-            F.count(F.when(F.col("_h"), F.lit(1))).alias("files"),
-            F.count(F.when(~F.col("_h") & (F.col("_n") == RECORD_WIDTH), F.lit(1))).alias("accepted"),
-            F.count(F.when(~F.col("_h") & (F.col("_n") != RECORD_WIDTH), F.lit(1))).alias("rejected"),
+            F.count(F.when(F.col("line_no") == HEADER_LINE_NO, F.lit(1))).alias("files"),
+            F.count(F.when(status == ACCEPTED, F.lit(1))).alias("accepted"),
+            F.count(F.when(status != ACCEPTED, F.lit(1))).alias("rejected"),
         )
     )
 
