@@ -22,12 +22,21 @@ def _all(preds: list[Column]) -> Column:
     return reduce(lambda a, b: a & b, preds) if preds else F.lit(True)
 
 
-def filter_required(df: DataFrame, cols: Iterable[str]) -> DataFrame:
-    """Rows in which every listed field is present (not NULL).
+def filter_required(df: DataFrame, cols: Iterable[str], empty_is_missing: bool = False) -> DataFrame:
+    """Rows in which every listed field is present.
 
-    NaN is a present value; unlike ``dropna`` this keeps it.
+    A field is missing when it is NULL, and, with ``empty_is_missing``, also
+    when it is empty text (only text columns are tested for that).  NaN is a
+    present value; unlike ``dropna`` this keeps it.  Both tests are plain
+    column predicates, so they are pushed into a parquet scan.
     """
-    return df.where(_all([F.col(c).isNotNull() for c in cols]))
+    types = dict(df.dtypes)
+    preds = []
+    for c in cols:
+        preds.append(F.col(c).isNotNull())
+        if empty_is_missing and types.get(c) == "string":
+            preds.append(F.col(c) != F.lit(""))
+    return df.where(_all(preds))
 
 
 def filter_equals(df: DataFrame, **values: object) -> DataFrame:

@@ -17,7 +17,7 @@ from tradestat.plans import quality as Q
 from tradestat.plans import reports as R
 from tradestat.session import work_root
 from tradestat.sources.lines import read_trade_files as _read_trade_files
-from tradestat.sources.records import load_table, records_from_rows
+from tradestat.sources.records import load_table, text_records
 from tradestat.sources.records import typed_trade_rows as _typed_trade_rows
 
 
@@ -26,7 +26,7 @@ def _lines(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _rows(spark: SparkSession, root: str) -> DataFrame:
-    return records_from_rows(load_table(spark, root, "trade_rows"))
+    return text_records(load_table(spark, root, "trade_rows"))
 
 
 def _facts(spark: SparkSession, root: str) -> DataFrame:

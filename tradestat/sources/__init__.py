@@ -14,6 +14,7 @@ from tradestat.sources.records import (
     facts_as_records,
     load_table,
     records_from_rows,
+    text_records,
     typed_trade_rows,
 )
 
@@ -29,5 +30,6 @@ __all__ = [
     "facts_as_records",
     "load_table",
     "records_from_rows",
+    "text_records",
     "typed_trade_rows",
 ]

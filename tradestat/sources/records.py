@@ -1,5 +1,7 @@
 """Record tables: ten text fields, or typed facts.
 
+* ``text_records`` takes the ten fields of a text table as stored; the
+  reports treat NULL and empty text alike as missing.
 * ``records_from_rows`` normalizes a ten-field text table: NULL or the empty
   string is missing (NULL); all other text is kept exactly.
 * ``typed_trade_rows`` converts text records into typed ones, failing on bad
@@ -23,6 +25,15 @@ def load_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
 
 
+def text_records(rows: DataFrame) -> DataFrame:
+    """The ten fields of a text record table, as stored.
+
+    The reports treat NULL and empty text alike as missing, so they read the
+    stored columns directly and their filters reach the scan.
+    """
+    return rows.select(*[F.col(f) for f in FIELDS])
+
+
 def records_from_rows(rows: DataFrame) -> DataFrame:
     """The ten fields with empty text turned into NULL; other columns are dropped."""
     return rows.select(*[missing_to_null(F.col(f).cast("string")).alias(f) for f in FIELDS])

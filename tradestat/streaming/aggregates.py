@@ -37,7 +37,7 @@ def utc_month_start(ts: Column, session_tz: str) -> Column:
 
 
 def _value_extremes_state(records: DataFrame, country: str = R.DEFAULT_COUNTRY, year: str = R.DEFAULT_YEAR) -> DataFrame:
-    rows = filter_required(filter_equals(records, country=country, year=year), ["trade_value"])
+    rows = filter_required(filter_equals(records, country=country, year=year), ["trade_value"], empty_is_missing=True)
     return min_max_by(rows, ["country", "year"], parse_measure(F.col("trade_value"), "trade_value"), lo="Min", hi="Max")
 
 
