@@ -115,9 +115,40 @@ def test_true_maximum_of_negative_values(spark):
 def test_reports_from_stored_table_skip_rows_without_category(spark, scratch):
     from tradestat.sources.records import typed_trade_rows
 
-    facts = typed_trade_rows(read_trade_files(lines_frame(spark)).drop("file_name", "line_no"))
+    # A typed table holds numbers: the sample's one non-number value becomes 0.
+    typed_lines = [line.replace(";n/a;", ";0;") for line in LINES]
+    facts = typed_trade_rows(read_trade_files(lines_frame(spark, typed_lines)).drop("file_name", "line_no"))
     facts = facts.unionByName(facts.limit(1).withColumn("category", F.lit(None).cast("string")))
     result = J.reports_from_stored_table(spark, facts, scratch, reports=["category_count_report", "country_count_report"])
     assert written_lines(os.path.join(scratch, "category_count_report")) == EXPECTED_REPORTS["category_count_report"]
     assert written_lines(os.path.join(scratch, "country_count_report")) == EXPECTED_REPORTS["country_count_report"]
     assert result.ok
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_one_pass_job_equals_the_single_report_jobs(spark, data_dir, scratch, folder):
+    from tradestat.sources.records import load_table
+
+    lines = load_table(spark, f"{data_dir}/{folder}", "trade_lines")
+    result = J.all_reports_job(spark, lines, os.path.join(scratch, "all"))
+    assert result.ok
+    returned = result.lines.orderBy("report", "line_no").collect()
+    for name in J.REPORT_NAMES:
+        single = os.path.join(scratch, "single", name)
+        J.report_job(spark, lines, name, single)
+        expected = written_lines(single)
+        assert written_lines(os.path.join(scratch, "all", name)) == expected, name
+        assert [r.line for r in returned if r.report == name] == expected, name
+
+
+def test_stored_table_job_equals_single_reports_on_the_typed_table(spark, data_dir, scratch):
+    from tradestat.sources.records import facts_as_records, load_table
+
+    facts = load_table(spark, f"{data_dir}/sf0.01", "trade_facts")
+    result = J.reports_from_stored_table(spark, facts, os.path.join(scratch, "all"))
+    assert result.ok
+    records = facts_as_records(facts).where(F.col("category").isNotNull())
+    for name in J.REPORT_NAMES:
+        single = os.path.join(scratch, "single", name)
+        J.run_report(records, name, single)
+        assert written_lines(os.path.join(scratch, "all", name)) == written_lines(single), name

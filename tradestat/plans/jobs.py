@@ -6,10 +6,10 @@ report's aggregate is checkpointed before anything is written: it is one row
 per group (small), a bad number fails the job at that point with nothing
 written, and writing and returning then reuse it instead of recomputing.
 
-``all_reports_job`` parses the input once into a columnar staging table in
-the session's checkpoint folder; each report then scans only the columns it
-needs from that table.  A report that fails writes nothing and the others
-still run; the job reports which ones failed.
+``all_reports_job`` parses the input once and computes every chosen report
+in that same pass (one scan, one shuffle; see :mod:`tradestat.plans.combined`).
+A report that fails writes nothing and the others still run; the job reports
+which ones failed.
 """
 
 from __future__ import annotations
@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from tradestat.functions.formatting import format_double, format_line, format_range, stat_label, utf16_sort_key
 from tradestat.operators.sorting import sort_transactions
 from tradestat.plans import reports as R
+from tradestat.plans.combined import Params, combined_aggregate, report_result
 from tradestat.schema import REPORT_LINE_SCHEMA
 from tradestat.session import work_root
 from tradestat.sinks.reports import report_lines, write_report
@@ -143,19 +144,28 @@ def _run_reports(
     decimal: str,
     params: dict,
 ) -> JobResult:
+    """Compute the chosen reports in one pass and write each to its own folder."""
     names = list(reports or REPORT_NAMES)
     unknown = [n for n in names if n not in REPORT_JOBS]
     if unknown:
         raise ValueError(f"unknown reports: {unknown}; choose from {list(REPORT_NAMES)}")
+    known = {k: v for k, v in params.items() if k in ("country", "year", "flow") and v is not None}
+    # One row per report group: small, so it is checkpointed and reused.
+    agg = combined_aggregate(records, Params(**known)).where(F.col("report").isin(names)).checkpoint(eager=True)
+    failing = {r.report for r in agg.where(F.col("bad") > 0).select("report").distinct().collect()}
     parts: list[DataFrame] = []
     written: dict[str, str] = {}
     failed: dict[str, str] = {}
     for name in names:
+        if name in failing:
+            failed[name] = "a selected value is not a number"
+            continue
         job = REPORT_JOBS[name]
         out = f"{output_root.rstrip('/')}/{name}"
+        result = report_result(agg, name)
         try:
-            result = run_report(records, name, out, decimal, **params)
-        except Exception as exc:  # a failed report must not stop the others
+            write_report(result, out, job.line(decimal), job.order())
+        except Exception as exc:  # for instance an existing output folder
             failed[name] = str(exc).splitlines()[0] if str(exc) else type(exc).__name__
             continue
         written[name] = out
@@ -173,11 +183,12 @@ def all_reports_job(
     decimal: str = DEFAULT_DECIMAL,
     **params: str,
 ) -> JobResult:
-    """Parse delivered lines once and run the chosen reports, each into its own folder."""
-    stage = f"{work_root(spark, 'parsed')}/records"
-    read_trade_files(lines, sep).write.mode("errorifexists").parquet(stage)
-    records = spark.read.parquet(stage)
-    return _run_reports(spark, records, output_root, reports, decimal, params)
+    """Parse delivered lines once and run the chosen reports, each into its own folder.
+
+    The lines are parsed in the same single pass that aggregates every
+    chosen report (see :mod:`tradestat.plans.combined`).
+    """
+    return _run_reports(spark, read_trade_files(lines, sep), output_root, reports, decimal, params)
 
 
 def reports_from_stored_table(

@@ -8,6 +8,7 @@ from tradestat.sources.lines import (
     parsed_lines,
     quarantined_lines,
     read_trade_files,
+    skip_header,
     split_fields,
 )
 from tradestat.sources.records import (
@@ -26,6 +27,7 @@ __all__ = [
     "parsed_lines",
     "quarantined_lines",
     "read_trade_files",
+    "skip_header",
     "split_fields",
     "facts_as_records",
     "load_table",

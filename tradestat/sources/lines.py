@@ -60,6 +60,11 @@ def _literal_regex(sep: str) -> str:
     return "\\Q" + sep.replace("\\E", "\\E\\\\E\\Q") + "\\E"
 
 
+def skip_header(lines: DataFrame) -> DataFrame:
+    """Data lines: every line but line 1 of its file, whatever line 1 holds."""
+    return lines.where(F.col("line_no") != HEADER_LINE_NO)
+
+
 def separator_count(line: Column | str, sep: str = SEPARATOR) -> Column:
     """Separators on a line, from byte lengths (no character counting)."""
     width = _check_separator(sep)
@@ -123,7 +128,7 @@ def parsed_lines(
     each file is kept too, with a NULL status, for per-file summaries that
     must list files holding only a header.
     """
-    data = lines if with_header else lines.where(F.col("line_no") != HEADER_LINE_NO)
+    data = lines if with_header else skip_header(lines)
     parts = data.select(*keep, F.col("line_no").alias("_line_no"), split_fields("line", sep).alias("_f"))
     f = F.col("_f")
     status = _status_of_fields(f)
