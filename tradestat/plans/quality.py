@@ -55,7 +55,11 @@ def duplicate_lines_report(lines: DataFrame, sep: str = SEPARATOR) -> DataFrame:
     )
 
 
-def resent_files(lines: DataFrame) -> DataFrame:
+# Largest per-file table broadcast to the line scan (rows; one row per file).
+FILE_TABLE_BROADCAST_LIMIT = 2_000_000
+
+
+def resent_files(lines: DataFrame, broadcast_limit: int = FILE_TABLE_BROADCAST_LIMIT) -> DataFrame:
     """Files whose data lines repeat an earlier delivered file exactly.
 
     A file's content is its lines after line 1, in order, without a final
@@ -63,10 +67,16 @@ def resent_files(lines: DataFrame) -> DataFrame:
     two independent 64-bit hashes XOR-ed over ``(line_no, line)`` -- by a
     grouped aggregate (no file is gathered into one task).  Files sharing a
     fingerprint are candidates; the original of a set is the earliest
-    delivery (then the smaller name).  Each candidate is then verified line by
-    line against its original with an equi-join on line number, so a hash
-    collision cannot produce a false match.
+    delivery (then the smaller name).  Each candidate is then verified line
+    by line against its original, so a hash collision cannot produce a false
+    match.
+
+    Only lines of files in some candidate pair take part in the verification:
+    a semi-join with the per-file candidate table (one row per file, broadcast
+    when its checked row count is small) drops all other lines before the
+    shuffle.
     """
+    spark = lines.sparkSession
     data = F.col("line_no") != HEADER_LINE_NO
     text = strip_line_end(F.col("line"))
     h1 = F.xxhash64(F.lit("content-a"), F.col("line_no"), text)
@@ -86,13 +96,22 @@ def resent_files(lines: DataFrame) -> DataFrame:
         .where(F.col("file_name") != F.col("_orig.file_name"))
         .select("file_name", "delivered_at", F.col("_orig.file_name").alias("copy_of"), "data_lines")
     )
-    # Exact check: every data line of the copy equals the original's line with
-    # the same number.  Only lines of candidate files take part in the join.
-    body = lines.where(data).select("file_name", "line_no", text.alias("_text"))
-    copy_lines = body.join(candidates.select("file_name", "copy_of"), "file_name")
-    orig_lines = body.select(
-        F.col("file_name").alias("copy_of"), "line_no", F.col("_text").alias("_orig_text")
-    ).join(candidates.select("copy_of").distinct(), "copy_of")
+    # The candidate table has at most one row per file; materialize it once.
+    if spark.sparkContext.getCheckpointDir():
+        candidates = candidates.checkpoint(eager=True)
+    else:
+        candidates = candidates.cache()
+    involved = candidates.select("file_name").union(candidates.select(F.col("copy_of").alias("file_name"))).distinct()
+    small = candidates.count() * 2 <= broadcast_limit
+    pairs = F.broadcast(candidates.select("file_name", "copy_of")) if small else candidates.select("file_name", "copy_of")
+    involved = F.broadcast(involved) if small else involved
+    body = (
+        lines.where(data)
+        .join(involved, "file_name", "left_semi")
+        .select("file_name", "line_no", text.alias("_text"))
+    )
+    copy_lines = body.join(pairs, "file_name")
+    orig_lines = body.select(F.col("file_name").alias("copy_of"), "line_no", F.col("_text").alias("_orig_text"))
     matched = (
         copy_lines.join(orig_lines, ["copy_of", "line_no"])
         .where(F.col("_text") == F.col("_orig_text"))
