@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tradestat.functions.formatting import utf16_sort_key
+from tradestat.session import materialize
 
 SORT_KEYS = ("year", "country", "trade_value")
 
@@ -52,11 +53,10 @@ def sort_transactions(df: DataFrame, num_partitions: int | None = None) -> DataF
         F.monotonically_increasing_id().alias("_tie"),
     )
     order = [*SORT_KEYS, "_tie"]
-    ordered = (
+    ordered = materialize(
         rows.repartitionByRange(n, *order)
         .sortWithinPartitions(*order)
         .select(*SORT_KEYS, F.spark_partition_id().alias("_part"))
-        .checkpoint(eager=True)
     )
     counts = ordered.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.select(

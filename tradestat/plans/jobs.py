@@ -26,7 +26,7 @@ from tradestat.operators.sorting import sort_transactions
 from tradestat.plans import reports as R
 from tradestat.plans.combined import Params, combined_aggregate, report_result
 from tradestat.schema import REPORT_LINE_SCHEMA
-from tradestat.session import work_root
+from tradestat.session import materialize, work_root
 from tradestat.sinks.reports import report_lines, write_report
 from tradestat.sinks.tables import read_snapshot, write_snapshot
 from tradestat.sources.lines import SEPARATOR, quarantined_lines, read_trade_files
@@ -104,7 +104,7 @@ def run_report(
 ) -> DataFrame:
     """Compute report ``name`` over ``records``, write it to ``output``, return its rows."""
     job = REPORT_JOBS[name]
-    result = job.compute(records, **_params(job, params)).checkpoint(eager=True)
+    result = materialize(job.compute(records, **_params(job, params)))
     write_report(result, output, job.line(decimal), job.order())
     return result
 
@@ -151,7 +151,7 @@ def _run_reports(
         raise ValueError(f"unknown reports: {unknown}; choose from {list(REPORT_NAMES)}")
     known = {k: v for k, v in params.items() if k in ("country", "year", "flow") and v is not None}
     # One row per report group: small, so it is checkpointed and reused.
-    agg = combined_aggregate(records, Params(**known)).where(F.col("report").isin(names)).checkpoint(eager=True)
+    agg = materialize(combined_aggregate(records, Params(**known)).where(F.col("report").isin(names)))
     failing = {r.report for r in agg.where(F.col("bad") > 0).select("report").distinct().collect()}
     parts: list[DataFrame] = []
     written: dict[str, str] = {}

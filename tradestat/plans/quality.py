@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 from tradestat.functions.numbers import is_decimal_text, is_integer_text
 from tradestat.functions.text import strip_line_end
 from tradestat.schema import FIELDS, HEADER_LINE_NO
+from tradestat.session import materialize
 from tradestat.sources.lines import ACCEPTED, SEPARATOR, TOO_FEW, TOO_MANY, parsed_lines, read_trade_files
 
 
@@ -76,7 +77,6 @@ def resent_files(lines: DataFrame, broadcast_limit: int = FILE_TABLE_BROADCAST_L
     when its checked row count is small) drops all other lines before the
     shuffle.
     """
-    spark = lines.sparkSession
     data = F.col("line_no") != HEADER_LINE_NO
     text = strip_line_end(F.col("line"))
     h1 = F.xxhash64(F.lit("content-a"), F.col("line_no"), text)
@@ -97,10 +97,7 @@ def resent_files(lines: DataFrame, broadcast_limit: int = FILE_TABLE_BROADCAST_L
         .select("file_name", "delivered_at", F.col("_orig.file_name").alias("copy_of"), "data_lines")
     )
     # The candidate table has at most one row per file; materialize it once.
-    if spark.sparkContext.getCheckpointDir():
-        candidates = candidates.checkpoint(eager=True)
-    else:
-        candidates = candidates.cache()
+    candidates = materialize(candidates)
     involved = candidates.select("file_name").union(candidates.select(F.col("copy_of").alias("file_name"))).distinct()
     small = candidates.count() * 2 <= broadcast_limit
     pairs = F.broadcast(candidates.select("file_name", "copy_of")) if small else candidates.select("file_name", "copy_of")

@@ -7,12 +7,11 @@ Only when it is unset (a local run) does :func:`work_root` create one.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import time
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings that suit every job of the package: adaptive execution coalesces the
 # small aggregate shuffles and splits skewed partitions; timestamps are UTC.
@@ -53,16 +52,19 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` now and cut its lineage with a reliable checkpoint.
+
+    The checkpoint is written under the session's checkpoint folder (shared
+    storage on a cluster), so a lost executor does not force recomputing the
+    plan.  Used for small intermediate tables: aggregates with one row per
+    group, per-file and per-split tables, and the ordered transaction layout.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def work_root(spark: SparkSession, name: str) -> str:
     """A new, unique folder path under the checkpoint root for one run."""
     stamp = time.strftime("%Y%m%dT%H%M%S", time.gmtime())
     return f"{checkpoint_root(spark)}/tradestat/{name}/{stamp}-{uuid.uuid4().hex[:12]}"
-
-
-def local_path(path: str) -> str | None:
-    """The local file-system path of ``path`` if it is local, else None."""
-    if path.startswith("file:"):
-        return path[len("file:") :].replace("///", "/", 1) if path.startswith("file:///") else path[5:]
-    if "://" in path:
-        return None
-    return os.path.abspath(path)

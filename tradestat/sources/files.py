@@ -22,6 +22,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tradestat.session import materialize
+
 # Largest block table that is broadcast to the line scan (rows, each ~100 bytes).
 DEFAULT_BROADCAST_LIMIT = 1_000_000
 
@@ -51,7 +53,7 @@ def scan_lines(
     )
     # The block table is tiny next to the lines; cut its lineage so the size
     # check and the join do not rescan the input.
-    blocks = blocks.checkpoint(eager=True) if spark.sparkContext.getCheckpointDir() else blocks.cache()
+    blocks = materialize(blocks)
     if blocks.count() <= broadcast_limit:
         blocks = F.broadcast(blocks)
     return raw.join(blocks, ["file_name", "_block"]).select(
