@@ -27,3 +27,15 @@ def test_failed_report_gives_exit_status_one(spark, scratch):
     out = os.path.join(scratch, "out")
     assert run(spark, ["reports", "--input", inbox, "--output", out]) == 1
     assert written_lines(os.path.join(out, "year_count_report")) == EXPECTED_REPORTS["year_count_report"]
+
+
+def test_stream_ingest_of_text_files(spark, scratch):
+    from tradestat.sinks.tables import read_batches
+
+    inbox = os.path.join(scratch, "in")
+    os.makedirs(inbox)
+    write_file(inbox, "a.csv", LINES)
+    out = os.path.join(scratch, "stored")
+    args = ["stream", "ingest", "--landing-format", "text", "--landing", inbox, "--output", out, "--once"]
+    assert run(spark, args + ["--checkpoint", os.path.join(scratch, "ckpt")]) == 0
+    assert read_batches(spark, os.path.join(out, "records")).count() == 13

@@ -99,3 +99,25 @@ def test_month_counts_keep_late_files_in_their_month(spark, scratch):
         dt.datetime(2017, 4, 1): (1, 5, 3),
         dt.datetime(2017, 5, 1): (1, 5, 3),
     }
+
+
+def test_text_ingest_stores_each_line_once(spark, scratch):
+    from tests.test_files import write_file
+    from tradestat.sinks.tables import read_batches
+    from tradestat.sources.files import scan_lines
+    from tradestat.streaming import start_text_ingest
+
+    landing, ckpt = os.path.join(scratch, "landing"), os.path.join(scratch, "ckpt")
+    recs, quar = os.path.join(scratch, "records"), os.path.join(scratch, "quarantine")
+    os.makedirs(landing)
+    files = deliveries()
+    for name, lines, _ in files[:2]:
+        write_file(landing, os.path.basename(name), lines, ending="\r\n" if "b" in name else "\n")
+    run_once([start_text_ingest(spark, landing, recs, quar, ckpt, max_files_per_trigger=1)])
+    run_once([start_text_ingest(spark, landing, recs, quar, ckpt)])
+    for name, lines, _ in files[2:]:
+        write_file(landing, os.path.basename(name), lines)
+    run_once([start_text_ingest(spark, landing, recs, quar, ckpt)])
+    expected = read_trade_files(scan_lines(spark, landing))
+    assert sorted(map(tuple, read_batches(spark, recs).collect())) == sorted(map(tuple, expected.collect()))
+    assert read_batches(spark, quar).count() == quarantined_lines(scan_lines(spark, landing)).count() == 6

@@ -7,7 +7,8 @@ Commands:
 ``ingest``   Store accepted records and quarantine rejected lines as new
              snapshots of two tables.
 ``stream``   Run the streaming ingest or a running report over a landing
-             folder; ``--once`` processes what has landed and stops.
+             folder of delivered-line parquet files (or, for ingest, raw
+             text files); ``--once`` processes what has landed and stops.
 
 Inputs (``--format``): ``text`` for delivered semicolon-separated files (a
 file, folder or glob, compressed or not), ``lines`` for a parquet table of
@@ -29,7 +30,7 @@ from tradestat.plans import jobs as J
 from tradestat.session import build_session, checkpoint_root
 from tradestat.sources.files import scan_lines
 from tradestat.sources.lines import SEPARATOR
-from tradestat.streaming import STREAM_REPORTS, start_ingest, start_report, stream_lines
+from tradestat.streaming import STREAM_REPORTS, start_ingest, start_report, start_text_ingest, stream_lines
 
 STREAM_NAMES = ("ingest", *STREAM_REPORTS, "delivery_month_line_counts")
 
@@ -70,7 +71,13 @@ def _parser() -> argparse.ArgumentParser:
 
     s = sub.add_parser("stream", help="streaming ingest or running report over a landing folder")
     s.add_argument("name", choices=STREAM_NAMES)
-    s.add_argument("--landing", required=True, help="folder where delivered-line parquet files land")
+    s.add_argument("--landing", required=True, help="folder where delivered files land")
+    s.add_argument(
+        "--landing-format",
+        choices=("lines", "text"),
+        default="lines",
+        help="landed files are delivered-line parquet files, or raw text files (ingest only)",
+    )
     s.add_argument("--output", required=True, help="record table root (ingest) or result table")
     s.add_argument("--checkpoint", help="defaults to a folder under spark.checkpoint.dir")
     s.add_argument("--once", action="store_true", help="process what has landed, then stop")
@@ -105,14 +112,27 @@ def run(spark: SparkSession, argv: list[str]) -> int:
         print(f"records snapshot {out.records_snapshot}; quarantine snapshot {out.quarantine_snapshot}")
         return 0
     checkpoint = args.checkpoint or f"{checkpoint_root(spark)}/tradestat-stream-{args.name}"
-    lines = stream_lines(spark, args.landing, args.max_files)
     timing = {"available_now": args.once, "processing_time": args.every}
+    if args.landing_format == "text":
+        if args.name != "ingest":
+            raise SystemExit("raw text landing folders are supported for ingest only")
+        queries = [
+            start_text_ingest(
+                spark, args.landing, f"{args.output}/records", f"{args.output}/quarantine", checkpoint, args.sep, args.max_files, **timing
+            )
+        ]
+        return _await(queries)
+    lines = stream_lines(spark, args.landing, args.max_files)
     if args.name == "ingest":
         queries = list(
             start_ingest(lines, f"{args.output}/records", f"{args.output}/quarantine", checkpoint, args.sep, **timing)
         )
     else:
         queries = [start_report(lines, args.name, args.output, checkpoint, args.sep, **timing, **_params(args))]
+    return _await(queries)
+
+
+def _await(queries) -> int:
     status = 0
     for q in queries:
         q.awaitTermination()

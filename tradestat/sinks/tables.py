@@ -1,7 +1,8 @@
 """Snapshot tables: rerunnable outputs that never delete anything.
 
 A table is a folder of snapshots, ``<path>/snapshot=<id>``, each written in
-full by one run.  Ids sort by creation time, and readers take the newest
+full by one run (or, for a table appended by a stream, by one micro-batch;
+see :func:`read_batches`).  Ids sort by creation time, and readers take the newest
 snapshot, so running a job again replaces what readers see without appending
 a second copy and without removing earlier files.  An interrupted write
 leaves no visible files (Spark's commit protocol publishes a snapshot's files
@@ -39,6 +40,20 @@ def snapshot_ids(spark: SparkSession, path: str) -> list[str]:
     return sorted({m.group(1) for f in files if (m := _SNAPSHOT.search(f))})
 
 
+def read_batches(spark: SparkSession, path: str) -> DataFrame:
+    """All batches of an append-by-batch table, one attempt per batch.
+
+    Snapshot ids of such a table start with the zero-padded batch id; a
+    batch written twice (a retry after a failure) has identical content in
+    both attempts, so the first committed attempt is read.
+    """
+    chosen: dict[str, str] = {}
+    for sid in snapshot_ids(spark, path):
+        chosen.setdefault(sid.split("-", 1)[0], sid)
+    base = path.rstrip("/")
+    return spark.read.option("basePath", base).parquet(*[f"{base}/snapshot={sid}" for sid in chosen.values()]).drop("snapshot")
+
+
 def read_snapshot(spark: SparkSession, path: str, snapshot_id: str | None = None) -> DataFrame:
     """The given snapshot of a table, or its newest one."""
     sid = snapshot_id or snapshot_ids(spark, path)[-1]

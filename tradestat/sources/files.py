@@ -1,8 +1,9 @@
 """Reading delivered text files as numbered lines.
 
 ``scan_lines`` turns a file, folder or glob of text files (compressed by
-extension or not) into the delivered-lines form ``file_name, line_no, line``
-that the rest of the package works on.
+extension or not) into the delivered-lines form ``file_name, line_no, line,
+delivered_at`` that the rest of the package works on; ``number_lines`` does
+the numbering for any text scan, including one micro-batch of a stream.
 
 Numbering lines without passing a file through one task: Spark splits large
 files into blocks and reads each block in one task, in order.  Within a task,
@@ -28,25 +29,17 @@ from tradestat.session import materialize
 DEFAULT_BROADCAST_LIMIT = 1_000_000
 
 
-def scan_lines(
-    spark: SparkSession,
-    path: str | list[str],
-    broadcast_limit: int = DEFAULT_BROADCAST_LIMIT,
-) -> DataFrame:
-    """Lines of text files with their file and 1-based line number.
+def number_lines(raw: DataFrame, broadcast_limit: int = DEFAULT_BROADCAST_LIMIT) -> DataFrame:
+    """Give every line of a text scan its 1-based number within its file.
 
-    Returns ``file_name`` (the file's path), ``line_no`` and ``line`` (without
-    its line feed; a carriage return before it is kept and removed later by
-    the parser).
+    ``raw`` must be a text scan with ``file_name``, ``_block`` (the byte
+    offset of the input split, ``_metadata.file_block_start``) and ``line``,
+    with no shuffle between the scan and this call, so that row ids follow
+    the order of lines within each split.  Other columns are kept.
     """
-    paths = [path] if isinstance(path, str) else list(path)
-    raw = spark.read.text(paths).select(
-        F.col("_metadata.file_path").alias("file_name"),
-        F.col("_metadata.file_block_start").alias("_block"),
-        F.monotonically_increasing_id().alias("_rid"),
-        F.col("value").alias("line"),
-    )
-    blocks = raw.groupBy("file_name", "_block").agg(F.min("_rid").alias("_first"), F.count(F.lit(1)).alias("_n"))
+    extra = [c for c in raw.columns if c not in ("file_name", "_block", "line")]
+    with_id = raw.withColumn("_rid", F.monotonically_increasing_id())
+    blocks = with_id.groupBy("file_name", "_block").agg(F.min("_rid").alias("_first"), F.count(F.lit(1)).alias("_n"))
     before = Window.partitionBy("file_name").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     blocks = blocks.select(
         "file_name", "_block", "_first", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before")
@@ -56,8 +49,34 @@ def scan_lines(
     blocks = materialize(blocks)
     if blocks.count() <= broadcast_limit:
         blocks = F.broadcast(blocks)
-    return raw.join(blocks, ["file_name", "_block"]).select(
+    return with_id.join(blocks, ["file_name", "_block"]).select(
         "file_name",
         (F.col("_before") + (F.col("_rid") - F.col("_first")) + 1).alias("line_no"),
         "line",
+        *extra,
     )
+
+
+def text_scan_columns() -> list:
+    """Columns of a text-file scan needed to number its lines, plus the file's time."""
+    return [
+        F.col("_metadata.file_path").alias("file_name"),
+        F.col("_metadata.file_block_start").alias("_block"),
+        F.col("value").alias("line"),
+        F.col("_metadata.file_modification_time").alias("delivered_at"),
+    ]
+
+
+def scan_lines(
+    spark: SparkSession,
+    path: str | list[str],
+    broadcast_limit: int = DEFAULT_BROADCAST_LIMIT,
+) -> DataFrame:
+    """Lines of text files with their file and 1-based line number.
+
+    Returns ``file_name`` (the file's path), ``line_no``, ``line`` (without its
+    line end) and ``delivered_at`` (the file's modification time).
+    """
+    paths = [path] if isinstance(path, str) else list(path)
+    raw = spark.read.text(paths).select(*text_scan_columns())
+    return number_lines(raw, broadcast_limit)

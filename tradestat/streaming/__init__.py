@@ -2,6 +2,7 @@
 
 * :func:`stream_lines` reads delivered files (in the delivered-lines form)
   as they land in a folder.
+* :func:`start_text_ingest` does the same for raw delivered text files.
 * :func:`start_ingest` stores accepted records and quarantines rejected lines
   with Structured Streaming's file sink: its commit log makes every line
   appear exactly once, across stops and restarts.
@@ -13,5 +14,14 @@
 from tradestat.streaming.aggregates import STREAM_REPORTS, current_result, start_report
 from tradestat.streaming.ingest import start_ingest
 from tradestat.streaming.source import stream_lines
+from tradestat.streaming.text import start_text_ingest, stream_text_files
 
-__all__ = ["STREAM_REPORTS", "current_result", "start_report", "start_ingest", "stream_lines"]
+__all__ = [
+    "STREAM_REPORTS",
+    "current_result",
+    "start_report",
+    "start_ingest",
+    "start_text_ingest",
+    "stream_lines",
+    "stream_text_files",
+]
