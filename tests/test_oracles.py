@@ -48,6 +48,8 @@ CASES = {
     "total_vs_detail_reconciliation": (T.total_vs_detail_reconciliation, SQL.TOTAL_VS_DETAIL_RECONCILIATION),
     "duplicate_records_report": (T.duplicate_records_report, SQL.DUPLICATE_RECORDS_REPORT),
     "sort_transactions": (T.sort_transactions, SQL.SORT_TRANSACTIONS),
+    "top_export_countries_per_year": (T.top_export_countries_per_year, SQL.TOP_EXPORT_COUNTRIES_PER_YEAR),
+    "year_over_year_value_change": (T.year_over_year_value_change, SQL.YEAR_OVER_YEAR_VALUE_CHANGE),
 }
 
 

@@ -188,3 +188,51 @@ def approx_value_deciles_per_year(facts: DataFrame, accuracy: int = QUANTILE_ACC
     return deciles.select("year", F.posexplode("_d").alias("_i", "value")).select(
         "year", (F.col("_i") + 1).cast("int").alias("q"), "value"
     )
+
+
+def top_export_countries_per_year(facts: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` countries with the largest export value in each year.
+
+    Export value is the sum of trade_value over records with flow exactly
+    ``Export`` (NaN values skipped).  Ties are broken by country bytes.  The
+    ranking window runs over one row per (country, year), already
+    aggregated, so each year's partition holds at most one row per country.
+    Returns ``year, rank, country, export_value``.
+    """
+    rows = facts.where(
+        F.col("country").isNotNull() & F.col("year").isNotNull() & (F.col("flow") == "Export") & F.col("trade_value").isNotNull()
+    )
+    totals = rows.groupBy("year", "country").agg(F.sum(nan_to_null(F.col("trade_value"))).alias("export_value"))
+    totals = totals.where(F.col("export_value").isNotNull())
+    order = Window.partitionBy("year").orderBy(F.col("export_value").desc(), F.col("country"))
+    return totals.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select(
+        "year", "rank", "country", "export_value"
+    )
+
+
+def year_over_year_value_change(facts: DataFrame) -> DataFrame:
+    """Total trade value per country and year, and its change from the country's previous year.
+
+    Total value is the sum of trade_value over all flows (NaN values
+    skipped).  The previous year is the latest earlier year with a total for
+    that country, not necessarily the calendar year before.  ``change_ratio``
+    is NULL when there is no previous year or its total is 0.  The window
+    runs over one row per (country, year).
+    Returns ``country, year, total_value, previous_year, previous_value,
+    change, change_ratio``.
+    """
+    rows = filter_required(facts, ["country", "year", "trade_value"])
+    totals = rows.groupBy("country", "year").agg(F.sum(nan_to_null(F.col("trade_value"))).alias("total_value"))
+    totals = totals.where(F.col("total_value").isNotNull())
+    by_year = Window.partitionBy("country").orderBy("year")
+    prev_value = F.lag("total_value").over(by_year)
+    out = totals.select(
+        "country",
+        "year",
+        "total_value",
+        F.lag("year").over(by_year).alias("previous_year"),
+        prev_value.alias("previous_value"),
+    )
+    change = F.col("total_value") - F.col("previous_value")
+    ratio = F.when(F.col("previous_value") != 0, change / F.col("previous_value"))
+    return out.select("*", change.alias("change"), ratio.alias("change_ratio"))

@@ -214,6 +214,14 @@ def approx_value_deciles_per_year(spark: SparkSession, root: str) -> DataFrame:
     return FA.approx_value_deciles_per_year(_facts(spark, root))
 
 
+def top_export_countries_per_year(spark: SparkSession, root: str) -> DataFrame:
+    return FA.top_export_countries_per_year(_facts(spark, root))
+
+
+def year_over_year_value_change(spark: SparkSession, root: str) -> DataFrame:
+    return FA.year_over_year_value_change(_facts(spark, root))
+
+
 def sort_transactions(spark: SparkSession, root: str) -> DataFrame:
     out = f"{work_root(spark, 'sorted')}/transactions"
     return J.write_sorted_transactions(_facts(spark, root), out)

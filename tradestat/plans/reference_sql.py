@@ -268,3 +268,27 @@ SORT_TRANSACTIONS = (
     "SELECT row_number() OVER (ORDER BY year, country, trade_value) AS pos, year, country, trade_value "
     "FROM trade_facts WHERE year IS NOT NULL AND country IS NOT NULL AND trade_value IS NOT NULL"
 )
+
+TOP_EXPORT_COUNTRIES_PER_YEAR = (
+    "SELECT year, rank, country, export_value FROM (\n"
+    "  SELECT year, country, export_value,\n"
+    "         row_number() OVER (PARTITION BY year ORDER BY export_value DESC, country) AS rank\n"
+    "  FROM (\n"
+    f"    SELECT year, country, sum({_FACT_VALUE}) AS export_value FROM trade_facts\n"
+    "    WHERE country IS NOT NULL AND year IS NOT NULL AND flow = 'Export' AND trade_value IS NOT NULL\n"
+    "    GROUP BY year, country\n"
+    "  ) WHERE export_value IS NOT NULL\n"
+    ") WHERE rank <= 10"
+)
+
+YEAR_OVER_YEAR_VALUE_CHANGE = (
+    "WITH totals AS (\n"
+    f"  SELECT country, year, sum({_FACT_VALUE}) AS total_value FROM trade_facts\n"
+    "  WHERE country IS NOT NULL AND year IS NOT NULL AND trade_value IS NOT NULL GROUP BY country, year\n"
+    "), present AS (SELECT * FROM totals WHERE total_value IS NOT NULL)\n"
+    "SELECT country, year, total_value,\n"
+    "  lag(year) OVER w AS previous_year, lag(total_value) OVER w AS previous_value,\n"
+    "  total_value - lag(total_value) OVER w AS change,\n"
+    "  CASE WHEN lag(total_value) OVER w <> 0 THEN (total_value - lag(total_value) OVER w) / lag(total_value) OVER w END AS change_ratio\n"
+    "FROM present WINDOW w AS (PARTITION BY country ORDER BY year)"
+)
