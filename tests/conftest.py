@@ -25,7 +25,7 @@ def spark() -> SparkSession:
     session = build_session(
         "tradestat-tests",
         "local[*]",
-        {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "8g"},
+        {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "8g", "spark.ui.enabled": "false"},
     )
     session.sparkContext.setLogLevel("ERROR")
     if not session.conf.get("spark.checkpoint.dir", None) and session.sparkContext.getCheckpointDir() is None:

@@ -13,15 +13,15 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-# Settings that suit every job of the package: adaptive execution coalesces the
-# small aggregate shuffles and splits skewed partitions; timestamps are UTC.
+# SQL settings that suit every job of the package: adaptive execution
+# coalesces the small aggregate shuffles and splits skewed partitions;
+# timestamps are UTC.  They are applied only where the cluster or the user has
+# not set the key, so ``spark-submit --conf`` always wins.
 DEFAULT_CONF: dict[str, str] = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
-    "spark.sql.ansi.enabled": "true",
-    "spark.ui.enabled": "false",
 }
 
 
@@ -30,13 +30,18 @@ def build_session(
     master: str | None = None,
     conf: dict[str, str] | None = None,
 ) -> SparkSession:
-    """Create (or reuse) a session with the package defaults applied."""
+    """Create (or reuse) a session; ``conf`` is applied as given, defaults only where unset."""
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
-    for key, value in {**DEFAULT_CONF, **(conf or {})}.items():
+    for key, value in (conf or {}).items():
         builder = builder.config(key, value)
-    return builder.getOrCreate()
+    spark = builder.getOrCreate()
+    given = spark.sparkContext.getConf()
+    for key, value in DEFAULT_CONF.items():
+        if key not in (conf or {}) and not given.contains(key):
+            spark.conf.set(key, value)
+    return spark
 
 
 def checkpoint_root(spark: SparkSession) -> str:

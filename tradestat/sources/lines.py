@@ -26,7 +26,6 @@ only.
 The fields and the status are produced by a generator (``inline`` of a
 one-row array), so filters on them stay above it: Catalyst cannot copy the
 ``split`` into each predicate.
-
 """
 
 from __future__ import annotations
@@ -76,8 +75,9 @@ def separator_count(line: Column | str, sep: str = SEPARATOR) -> Column:
 def field_count(line: Column | str, sep: str = SEPARATOR) -> Column:
     """Fields on a line after removing empty trailing fields; a blank line has 0.
 
-    This exact count trims the trailing separators, which costs more than the
-    classification above; it is meant for rejected lines.
+    This exact count trims the trailing separators, which costs more than
+    classifying a line from its field array (see :func:`parsed_lines`); it is
+    meant for rejected lines.
     """
     _check_separator(sep)
     s = strip_line_end(_col(line))
