@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 # An optionally signed run of decimal digits.
 INTEGER_PATTERN = r"^[+-]?[0-9]+$"
 
-# A decimal number: optional sign, digits with an optional fraction (or a
-# fraction alone), an optional exponent; or the words NaN and Infinity.
-DECIMAL_PATTERN = r"^[+-]?(NaN|Infinity|([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?)$"
+# A decimal number: optional sign, digits with an optional fraction, an
+# optional exponent; or the words NaN and Infinity, signed or not.
+DECIMAL_PATTERN = r"^[+-]?(NaN|Infinity|[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?)$"
 
 
 def _col(c: Column | str) -> Column:
