@@ -152,3 +152,10 @@ def test_stored_table_job_equals_single_reports_on_the_typed_table(spark, data_d
         single = os.path.join(scratch, "single", name)
         J.run_report(records, name, single)
         assert written_lines(os.path.join(scratch, "all", name)) == written_lines(single), name
+
+
+def test_report_with_no_rows_writes_an_empty_file(spark, scratch):
+    out = os.path.join(scratch, "nobody")
+    rows = J.report_job(spark, lines_frame(spark), "country_count_report", out, country="Atlantis")
+    assert rows.count() == 0
+    assert written_lines(out) == []
