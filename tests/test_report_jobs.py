@@ -159,3 +159,13 @@ def test_report_with_no_rows_writes_an_empty_file(spark, scratch):
     rows = J.report_job(spark, lines_frame(spark), "country_count_report", out, country="Atlantis")
     assert rows.count() == 0
     assert written_lines(out) == []
+
+
+def test_written_report_reads_back_with_line_numbers(spark, scratch):
+    from tradestat.sinks.reports import read_report_lines
+
+    out = os.path.join(scratch, "ranges")
+    J.report_job(spark, lines_frame(spark), "amount_range_report", out)
+    back = read_report_lines(spark, out, "amount_range_report").orderBy("line_no").collect()
+    assert [r.line for r in back] == EXPECTED_REPORTS["amount_range_report"]
+    assert [r.line_no for r in back] == list(range(1, len(back) + 1))

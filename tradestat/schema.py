@@ -33,15 +33,6 @@ LINES_SCHEMA = T.StructType(
 # Ten-field text records: every field is kept as the exact text delivered.
 RECORD_SCHEMA = T.StructType([T.StructField(f, T.StringType(), True) for f in FIELDS])
 
-# Records as read from files, keyed by their origin.
-FILE_RECORD_SCHEMA = T.StructType(
-    [
-        T.StructField("file_name", T.StringType(), False),
-        T.StructField("line_no", T.LongType(), False),
-    ]
-    + list(RECORD_SCHEMA.fields)
-)
-
 # Typed trade facts.
 FACT_SCHEMA = T.StructType(
     [
@@ -58,17 +49,6 @@ FACT_SCHEMA = T.StructType(
     ]
 )
 
-# Quarantined lines: rejected data lines with the reason they were rejected.
-QUARANTINE_SCHEMA = T.StructType(
-    [
-        T.StructField("file_name", T.StringType(), False),
-        T.StructField("line_no", T.LongType(), False),
-        T.StructField("line", T.StringType(), False),
-        T.StructField("n_fields", T.IntegerType(), False),
-        T.StructField("reason", T.StringType(), False),
-    ]
-)
-
 # Line 1 of every delivered file; it is skipped whatever it holds.
 HEADER_LINE_NO = 1
 
