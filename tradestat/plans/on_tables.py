@@ -37,38 +37,47 @@ def _facts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def country_transaction_count(spark: SparkSession, root: str) -> DataFrame:
+    """Records of country 'Brazil' in trade_rows: ``country, n``; no row if none."""
     return R.country_transaction_count(_rows(spark, root))
 
 
 def transactions_per_year(spark: SparkSession, root: str) -> DataFrame:
+    """Records per year text in trade_rows, counting those with a country: ``year, n``."""
     return R.transactions_per_year(_rows(spark, root))
 
 
 def transactions_per_category(spark: SparkSession, root: str) -> DataFrame:
+    """Records per category text in trade_rows: ``category, n``."""
     return R.transactions_per_category(_rows(spark, root))
 
 
 def transactions_per_flow(spark: SparkSession, root: str) -> DataFrame:
+    """Records per flow text in trade_rows (case matters): ``flow, n``."""
     return R.transactions_per_flow(_rows(spark, root))
 
 
 def avg_value_per_year(spark: SparkSession, root: str) -> DataFrame:
+    """Mean trade value per year text of 'Brazil' over all flows in trade_rows: ``year, avg_value``."""
     return R.avg_value_per_year(_rows(spark, root))
 
 
 def value_extremes(spark: SparkSession, root: str) -> DataFrame:
+    """Largest and smallest trade value of 'Brazil' in '2016' in trade_rows: ``country, year, stat, value``."""
     return R.value_extremes(_rows(spark, root))
 
 
 def avg_flow_value_per_year(spark: SparkSession, root: str) -> DataFrame:
+    """Mean trade value per year text of 'Brazil' exports in trade_rows: ``year, avg_value``."""
     return R.avg_flow_value_per_year(_rows(spark, root))
 
 
 def amount_range_per_year_country(spark: SparkSession, root: str) -> DataFrame:
+    """Smallest and largest amount per numeric year and country in trade_rows."""
     return R.amount_range_per_year_country(_rows(spark, root))
 
 
 def typed_trade_rows(spark: SparkSession, root: str) -> DataFrame:
+    """trade_rows converted to typed records; fails on bad number text."""
     return _typed_trade_rows(load_table(spark, root, "trade_rows"))
 
 
@@ -76,31 +85,38 @@ def typed_trade_rows(spark: SparkSession, root: str) -> DataFrame:
 
 
 def read_trade_files(spark: SparkSession, root: str) -> DataFrame:
+    """Accepted records of the delivered lines, keyed by ``file_name, line_no``."""
     return _read_trade_files(_lines(spark, root))
 
 
 def ingest_trade_files(spark: SparkSession, root: str) -> DataFrame:
+    """Store accepted records and quarantine rejected lines; returns the quarantine."""
     out = work_root(spark, "ingest")
     return J.ingest_trade_files(spark, _lines(spark, root), f"{out}/records", f"{out}/quarantine").quarantine
 
 
 def rejected_line_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Per delivered file: data lines, accepted, too few and too many fields."""
     return Q.rejected_line_summary(_lines(spark, root))
 
 
 def duplicate_lines_report(spark: SparkSession, root: str) -> DataFrame:
+    """Records accepted more than once, with occurrences and number of files."""
     return Q.duplicate_lines_report(_lines(spark, root))
 
 
 def resent_files(spark: SparkSession, root: str) -> DataFrame:
+    """Files whose data lines repeat an earlier delivery exactly, with the original's name."""
     return Q.resent_files(_lines(spark, root))
 
 
 def number_text_check(spark: SparkSession, root: str) -> DataFrame:
+    """Number fields of accepted records that are not valid numbers, per field and text."""
     return Q.number_text_check(_lines(spark, root))
 
 
 def country_name_variants(spark: SparkSession, root: str) -> DataFrame:
+    """Country texts that differ only in case, surrounding blanks or Unicode form."""
     return Q.country_name_variants(_lines(spark, root))
 
 
@@ -108,42 +124,52 @@ def country_name_variants(spark: SparkSession, root: str) -> DataFrame:
 
 
 def country_count_report(spark: SparkSession, root: str) -> DataFrame:
+    """Whole job: count 'Brazil' records in the delivered files and write the report file."""
     return J.report_job(spark, _lines(spark, root), "country_count_report")
 
 
 def year_count_report(spark: SparkSession, root: str) -> DataFrame:
+    """Whole job: records per year text, written as a year-sorted report file."""
     return J.report_job(spark, _lines(spark, root), "year_count_report")
 
 
 def category_count_report(spark: SparkSession, root: str) -> DataFrame:
+    """Whole job: records per category, written as a sorted report file."""
     return J.report_job(spark, _lines(spark, root), "category_count_report")
 
 
 def flow_count_report(spark: SparkSession, root: str) -> DataFrame:
+    """Whole job: records per flow, written as a sorted report file."""
     return J.report_job(spark, _lines(spark, root), "flow_count_report")
 
 
 def country_mean_value_report(spark: SparkSession, root: str) -> DataFrame:
+    """Whole job: mean 'Brazil' trade value per year, written as a report file."""
     return J.report_job(spark, _lines(spark, root), "country_mean_value_report")
 
 
 def country_value_extremes_report(spark: SparkSession, root: str) -> DataFrame:
+    """Whole job: largest and smallest 'Brazil' trade value in '2016', written as two lines."""
     return J.report_job(spark, _lines(spark, root), "country_value_extremes_report")
 
 
 def country_flow_mean_value_report(spark: SparkSession, root: str) -> DataFrame:
+    """Whole job: mean 'Brazil' export value per year, written as a report file."""
     return J.report_job(spark, _lines(spark, root), "country_flow_mean_value_report")
 
 
 def amount_range_report(spark: SparkSession, root: str) -> DataFrame:
+    """Whole job: smallest and largest amount per year and country, written as range lines."""
     return J.report_job(spark, _lines(spark, root), "amount_range_report")
 
 
 def all_reports_job(spark: SparkSession, root: str) -> DataFrame:
+    """All eight report jobs from one parse and one pass; returns ``report, line_no, line``."""
     return J.all_reports_job(spark, _lines(spark, root), work_root(spark, "all-reports")).lines
 
 
 def reports_from_stored_table(spark: SparkSession, root: str) -> DataFrame:
+    """All eight report files from the typed table; returns ``report, line_no, line``."""
     return J.reports_from_stored_table(spark, _facts(spark, root), work_root(spark, "stored-reports")).lines
 
 
@@ -151,77 +177,96 @@ def reports_from_stored_table(spark: SparkSession, root: str) -> DataFrame:
 
 
 def country_counts_all(spark: SparkSession, root: str) -> DataFrame:
+    """Records per country in trade_facts, all countries at once."""
     return FA.country_counts_all(_facts(spark, root))
 
 
 def count_by_country_year_flow(spark: SparkSession, root: str) -> DataFrame:
+    """Records per (country, year, flow) in trade_facts."""
     return FA.count_by_country_year_flow(_facts(spark, root))
 
 
 def category_year_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Records per (category, year) in trade_facts."""
     return FA.category_year_counts(_facts(spark, root))
 
 
 def country_year_mean_value(spark: SparkSession, root: str) -> DataFrame:
+    """Mean trade value per (country, year) in trade_facts, all flows."""
     return FA.country_year_mean_value(_facts(spark, root))
 
 
 def country_flow_year_mean_value(spark: SparkSession, root: str) -> DataFrame:
+    """Mean trade value per (country, flow, year) in trade_facts."""
     return FA.country_flow_year_mean_value(_facts(spark, root))
 
 
 def country_year_value_extremes(spark: SparkSession, root: str) -> DataFrame:
+    """Max and Min trade value per (country, year) in trade_facts, as labelled rows."""
     return FA.country_year_value_extremes(_facts(spark, root))
 
 
 def typed_amount_range_per_year_country(spark: SparkSession, root: str) -> DataFrame:
+    """Smallest and largest amount per (year, country) in trade_facts."""
     return FA.typed_amount_range_per_year_country(_facts(spark, root))
 
 
 def commodity_value_extremes(spark: SparkSession, root: str) -> DataFrame:
+    """Smallest and largest trade value and row count per (commodity_code, year)."""
     return FA.commodity_value_extremes(_facts(spark, root))
 
 
 def country_year_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Count, mean value, value range and amount range per (country, year), one scan."""
     return FA.country_year_profile(_facts(spark, root))
 
 
 def year_flow_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Records per (year, flow) and each flow's share of its year."""
     return FA.year_flow_counts(_facts(spark, root))
 
 
 def trade_balance(spark: SparkSession, root: str) -> DataFrame:
+    """Export value, import value and their difference per (country, year)."""
     return FA.trade_balance(_facts(spark, root))
 
 
 def total_vs_detail_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """Sum of total rows against the sum of detail rows per (country, year, flow)."""
     return FA.total_vs_detail_reconciliation(_facts(spark, root))
 
 
 def duplicate_records_report(spark: SparkSession, root: str) -> DataFrame:
+    """Typed records occurring more than once, with their multiplicity."""
     return FA.duplicate_records_report(_facts(spark, root))
 
 
 def approx_distinct_commodities(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated distinct commodity codes per (country, year), within 5%."""
     return FA.approx_distinct_commodities(_facts(spark, root))
 
 
 def approx_value_median(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate median trade value per (country, year)."""
     return FA.approx_value_median(_facts(spark, root))
 
 
 def approx_value_deciles_per_year(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate trade value deciles per year."""
     return FA.approx_value_deciles_per_year(_facts(spark, root))
 
 
 def top_export_countries_per_year(spark: SparkSession, root: str) -> DataFrame:
+    """The ten countries with the largest export value in each year."""
     return FA.top_export_countries_per_year(_facts(spark, root))
 
 
 def year_over_year_value_change(spark: SparkSession, root: str) -> DataFrame:
+    """Total trade value per (country, year) and its change from the previous year."""
     return FA.year_over_year_value_change(_facts(spark, root))
 
 
 def sort_transactions(spark: SparkSession, root: str) -> DataFrame:
+    """All transactions numbered in (year, country, trade_value) order, written as ordered files."""
     out = f"{work_root(spark, 'sorted')}/transactions"
     return J.write_sorted_transactions(_facts(spark, root), out)
