@@ -83,3 +83,13 @@ def test_fields_are_exact_text_with_empty_as_null(spark):
     line = " Brazil ;02007;TOTAL;x, y;export;1.5E8;n/a;No quantity;;cat "
     rec = read_trade_files(lines_frame(spark, ["h", line])).collect()[0]
     assert [rec[f] for f in FIELDS] == [" Brazil ", "02007", "TOTAL", "x, y", "export", "1.5E8", "n/a", "No quantity", None, "cat "]
+
+
+def test_separator_is_a_parameter_even_for_regex_characters(spark):
+    expected = read_trade_files(lines_frame(spark)).collect()
+    for sep in ("|", ".", "\t"):
+        # The sample's commas and dots are first mapped away so only the separator changes.
+        lines = [line.replace(sep, "#").replace(";", sep) for line in LINES]
+        got = read_trade_files(lines_frame(spark, lines), sep=sep).collect()
+        assert [r.line_no for r in got] == [r.line_no for r in expected], sep
+        assert [r.country for r in got] == [r.country.replace(sep, "#") if r.country else None for r in expected], sep

@@ -54,9 +54,18 @@ def _check_separator(sep: str) -> int:
     return len(sep.encode("utf-8"))
 
 
+# Characters with a meaning in Java regular expressions.
+_REGEX_META = set(".$|()[]{}^?*+\\")
+
+
 def _literal_regex(sep: str) -> str:
-    """A Java regex matching ``sep`` literally (``split`` takes a regex)."""
-    return "\\Q" + sep.replace("\\E", "\\E\\\\E\\Q") + "\\E"
+    """A Java regex matching the one-character ``sep`` literally.
+
+    ``split`` takes a regex; a plain character, or a backslash before a
+    metacharacter, lets Java's ``String.split`` take its fast path instead of
+    compiling a pattern for every line.
+    """
+    return "\\" + sep if sep in _REGEX_META else sep
 
 
 def skip_header(lines: DataFrame) -> DataFrame:
