@@ -11,7 +11,7 @@ from __future__ import annotations
 import unicodedata
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -148,20 +148,17 @@ def number_text_check(lines: DataFrame, sep: str = SEPARATOR) -> DataFrame:
     )
 
 
-def fold_country(name: str | None) -> str | None:
-    """Folded form of a country name: NFC, surrounding white space removed, lower case."""
-    if name is None:
-        return None
-    return unicodedata.normalize("NFC", name).strip().lower()
-
-
 def country_name_variants(lines: DataFrame, sep: str = SEPARATOR) -> DataFrame:
     """Country texts whose folded form is shared with another country text.
 
-    Records are counted per exact country text first, so the Python folding
-    step (Spark has no Unicode normalization function) runs once per distinct
-    country, not once per record.
+    Records are counted per exact country text first and that table (one
+    row per distinct country) is materialized, so the Python folding step
+    (Spark has no Unicode normalization function) runs once per distinct
+    country: without the cut, Catalyst would push a filter on the folded form
+    below the aggregation and call Python for every record.  A window over
+    the folded form then finds the shared ones.
     """
+
     def fold(names: pd.Series) -> pd.Series:
         # Defined here so the function ships to Python workers by value.
         def one(name):
@@ -170,7 +167,9 @@ def country_name_variants(lines: DataFrame, sep: str = SEPARATOR) -> DataFrame:
         return names.map(one)
 
     records = read_trade_files(lines, sep)
-    per_country = records.where(F.col("country").isNotNull()).groupBy("country").agg(F.count(F.lit(1)).alias("n"))
+    per_country = materialize(
+        records.where(F.col("country").isNotNull()).groupBy("country").agg(F.count(F.lit(1)).alias("n"))
+    )
     folded = per_country.withColumn("folded", F.pandas_udf(fold, T.StringType())("country"))
-    shared = folded.groupBy("folded").agg(F.count(F.lit(1)).alias("_texts")).where(F.col("_texts") > 1)
-    return folded.join(shared, "folded").select("folded", "country", "n")
+    texts = F.count(F.lit(1)).over(Window.partitionBy("folded"))
+    return folded.withColumn("_texts", texts).where(F.col("_texts") > 1).select("folded", "country", "n")
