@@ -34,6 +34,8 @@ def build_session(
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
+    # Batch jobs need no web UI; a caller can still turn it on through ``conf``.
+    builder = builder.config("spark.ui.enabled", "false")
     for key, value in (conf or {}).items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
