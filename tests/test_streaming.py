@@ -121,3 +121,43 @@ def test_text_ingest_stores_each_line_once(spark, scratch):
     expected = read_trade_files(scan_lines(spark, landing))
     assert sorted(map(tuple, read_batches(spark, recs).collect())) == sorted(map(tuple, expected.collect()))
     assert read_batches(spark, quar).count() == quarantined_lines(scan_lines(spark, landing)).count() == 6
+
+
+@pytest.mark.parametrize(
+    "name,batch",
+    [
+        ("stream_country_count", R.country_transaction_count),
+        ("stream_flow_mean_value", R.avg_flow_value_per_year),
+        ("stream_value_extremes", R.value_extremes),
+        ("stream_amount_ranges", R.amount_range_per_year_country),
+    ],
+)
+def test_running_report_over_text_files(spark, scratch, name, batch):
+    from tests.test_files import write_file
+    from tradestat.sources.files import scan_lines
+    from tradestat.streaming import current_text_result, start_text_report
+
+    landing, ckpt, out = (os.path.join(scratch, d) for d in ("landing", "ckpt", "result"))
+    os.makedirs(landing)
+    files = deliveries()
+    for n, lines, _ in files[:2]:
+        write_file(landing, os.path.basename(n), lines)
+    run_once([start_text_report(spark, landing, name, out, ckpt, max_files_per_trigger=1)])
+    for n, lines, _ in files[2:]:
+        write_file(landing, os.path.basename(n), lines, ending="\r\n")
+    run_once([start_text_report(spark, landing, name, out, ckpt)])
+    got = sorted(map(tuple, current_text_result(spark, out, name).collect()), key=repr)
+    expected = sorted(map(tuple, batch(read_trade_files(scan_lines(spark, landing))).collect()), key=repr)
+    assert got == expected
+
+
+def test_running_text_report_stops_on_a_bad_number(spark, scratch):
+    from tests.test_files import write_file
+    from tradestat.streaming import start_text_report
+
+    landing = os.path.join(scratch, "landing")
+    os.makedirs(landing)
+    write_file(landing, "bad.csv", [LINES[0], LINES[1].replace(";100;", ";abc;")])
+    q = start_text_report(spark, landing, "stream_country_mean_value", os.path.join(scratch, "r"), os.path.join(scratch, "c"))
+    with pytest.raises(Exception):
+        q.awaitTermination()

@@ -7,8 +7,8 @@ Commands:
 ``ingest``   Store accepted records and quarantine rejected lines as new
              snapshots of two tables.
 ``stream``   Run the streaming ingest or a running report over a landing
-             folder of delivered-line parquet files (or, for ingest, raw
-             text files); ``--once`` processes what has landed and stops.
+             folder of delivered-line parquet files or raw text files;
+             ``--once`` processes what has landed and stops.
 
 Inputs (``--format``): ``text`` for delivered semicolon-separated files (a
 file, folder or glob, compressed or not), ``lines`` for a parquet table of
@@ -30,7 +30,15 @@ from tradestat.plans import jobs as J
 from tradestat.session import build_session, checkpoint_root
 from tradestat.sources.files import scan_lines
 from tradestat.sources.lines import SEPARATOR
-from tradestat.streaming import STREAM_REPORTS, start_ingest, start_report, start_text_ingest, stream_lines
+from tradestat.streaming import (
+    STREAM_REPORTS,
+    TEXT_STREAM_REPORTS,
+    start_ingest,
+    start_report,
+    start_text_ingest,
+    start_text_report,
+    stream_lines,
+)
 
 STREAM_NAMES = ("ingest", *STREAM_REPORTS, "delivery_month_line_counts")
 
@@ -76,7 +84,7 @@ def _parser() -> argparse.ArgumentParser:
         "--landing-format",
         choices=("lines", "text"),
         default="lines",
-        help="landed files are delivered-line parquet files, or raw text files (ingest only)",
+        help="landed files are delivered-line parquet files, or raw text files",
     )
     s.add_argument("--output", required=True, help="record table root (ingest) or result table")
     s.add_argument("--checkpoint", help="defaults to a folder under spark.checkpoint.dir")
@@ -114,14 +122,17 @@ def run(spark: SparkSession, argv: list[str]) -> int:
     checkpoint = args.checkpoint or f"{checkpoint_root(spark)}/tradestat-stream-{args.name}"
     timing = {"available_now": args.once, "processing_time": args.every}
     if args.landing_format == "text":
-        if args.name != "ingest":
-            raise SystemExit("raw text landing folders are supported for ingest only")
-        queries = [
-            start_text_ingest(
+        if args.name == "ingest":
+            query = start_text_ingest(
                 spark, args.landing, f"{args.output}/records", f"{args.output}/quarantine", checkpoint, args.sep, args.max_files, **timing
             )
-        ]
-        return _await(queries)
+        elif args.name in TEXT_STREAM_REPORTS:
+            query = start_text_report(
+                spark, args.landing, args.name, args.output, checkpoint, args.sep, args.max_files, **timing, **_params(args)
+            )
+        else:
+            raise SystemExit(f"{args.name} needs delivered-line parquet files")
+        return _await([query])
     lines = stream_lines(spark, args.landing, args.max_files)
     if args.name == "ingest":
         queries = list(

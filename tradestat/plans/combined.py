@@ -106,11 +106,17 @@ def _tags(p: Params) -> list[Column]:
 
 
 def combined_aggregate(records: DataFrame, params: Params | None = None) -> DataFrame:
-    """``report, k1, k2, n, mean, lo, hi, bad`` for every group of every report."""
+    """``report, k1, k2, n, total, counted, mean, lo, hi, bad`` for every group of every report.
+
+    ``total`` and ``counted`` (sum and count of the measure) let partial
+    results of separate batches be combined later (see :func:`roll_up`).
+    """
     tags = records.select(F.explode(F.array(*_tags(params or Params()))).alias("t")).where(F.col("t").isNotNull())
     x = F.col("t.x")
     return tags.groupBy(F.col("t.report").alias("report"), F.col("t.k1").alias("k1"), F.col("t.k2").alias("k2")).agg(
         F.count(F.lit(1)).alias("n"),
+        F.sum(x).alias("total"),
+        F.count(x).alias("counted"),
         F.avg(x).alias("mean"),
         F.min(nan_to_null(x)).alias("lo"),
         F.max(nan_to_null(x)).alias("hi"),
@@ -118,6 +124,24 @@ def combined_aggregate(records: DataFrame, params: Params | None = None) -> Data
     )
 
 
+def roll_up(partials: DataFrame) -> DataFrame:
+    """Combine partial aggregates of separate batches into one row per report group.
+
+    Counts and sums add up and extremes take the extreme of the extremes, so
+    the result equals aggregating all the batches' records at once (a mean
+    may differ in the last bits, as the sums are added in another order).
+    """
+    rolled = partials.groupBy("report", "k1", "k2").agg(
+        F.sum("n").alias("n"),
+        F.sum("total").alias("total"),
+        F.sum("counted").alias("counted"),
+        F.min("lo").alias("lo"),
+        F.max("hi").alias("hi"),
+        F.max("bad").alias("bad"),
+    )
+    return rolled.withColumn("mean", F.col("total") / F.col("counted"))
+
+
 def report_result(agg: DataFrame, name: str) -> DataFrame:
     """One report's rows, in the report's own columns, from the combined aggregate."""
     rows = agg.where(F.col("report") == name)

@@ -2,7 +2,8 @@
 
 * :func:`stream_lines` reads delivered files (in the delivered-lines form)
   as they land in a folder.
-* :func:`start_text_ingest` does the same for raw delivered text files.
+* :func:`start_text_ingest` and :func:`start_text_report` do the same for
+  raw delivered text files, whose micro-batches need their lines numbered.
 * :func:`start_ingest` stores accepted records and quarantines rejected lines
   with Structured Streaming's file sink: its commit log makes every line
   appear exactly once, across stops and restarts.
@@ -14,14 +15,23 @@
 from tradestat.streaming.aggregates import STREAM_REPORTS, current_result, start_report
 from tradestat.streaming.ingest import start_ingest
 from tradestat.streaming.source import stream_lines
-from tradestat.streaming.text import start_text_ingest, stream_text_files
+from tradestat.streaming.text import (
+    TEXT_STREAM_REPORTS,
+    current_text_result,
+    start_text_ingest,
+    start_text_report,
+    stream_text_files,
+)
 
 __all__ = [
     "STREAM_REPORTS",
+    "TEXT_STREAM_REPORTS",
     "current_result",
+    "current_text_result",
     "start_report",
     "start_ingest",
     "start_text_ingest",
+    "start_text_report",
     "stream_lines",
     "stream_text_files",
 ]

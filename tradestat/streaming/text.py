@@ -1,4 +1,4 @@
-"""Continuous ingestion of raw delivered text files.
+"""Continuous ingestion and running reports over raw delivered text files.
 
 The stream reads new text files from a landing folder.  Each micro-batch is
 a static DataFrame of whole new files, so its lines are numbered with the
@@ -8,6 +8,13 @@ tagged with the batch id: a batch re-run after a failure writes the same
 content again under the same batch id, and readers take one attempt per
 batch (:func:`tradestat.sinks.tables.read_batches`), so every line is stored
 or quarantined exactly once across stops and restarts.
+
+Running reports over raw files work the same way: each micro-batch writes
+the partial aggregates of its records (counts, sums, extremes -- all of them
+combine across batches), tagged with the batch id, and the current result
+rolls the partials of all batches up.  The partial table has one row per
+report group per batch, so the roll-up stays small; a selected value that is
+not a number stops the stream with a failure.
 """
 
 from __future__ import annotations
@@ -15,10 +22,26 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tradestat.sinks.tables import new_snapshot_id, write_snapshot
+from pyspark.sql import functions as F
+
+from tradestat.plans.combined import Params, combined_aggregate, report_result, roll_up
+from tradestat.session import materialize
+from tradestat.sinks.tables import new_snapshot_id, read_batches, write_snapshot
 from tradestat.sources.files import number_lines, text_scan_columns
 from tradestat.sources.lines import SEPARATOR, quarantined_lines, read_trade_files
 
+# Running reports over raw text files and the report each one keeps current.
+TEXT_STREAM_REPORTS: dict[str, str] = {
+    "stream_country_count": "country_count_report",
+    "stream_year_counts": "year_count_report",
+    "stream_category_counts": "category_count_report",
+    "stream_flow_counts": "flow_count_report",
+    "stream_country_mean_value": "country_mean_value_report",
+    "stream_flow_mean_value": "country_flow_mean_value_report",
+    "stream_value_extremes": "country_value_extremes_report",
+    "stream_amount_ranges": "amount_range_report",
+}
+
 
 def stream_text_files(spark: SparkSession, landing: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """New text files of ``landing`` as a stream of raw lines with their split offsets."""
@@ -54,3 +77,40 @@ def start_text_ingest(
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time or "1 minute")
     return writer.start()
+
+
+def start_text_report(
+    spark: SparkSession,
+    landing: str,
+    report: str,
+    output_path: str,
+    checkpoint: str,
+    sep: str = SEPARATOR,
+    max_files_per_trigger: int | None = None,
+    available_now: bool = True,
+    processing_time: str | None = None,
+    **params: str,
+) -> StreamingQuery:
+    """Start a running report (a key of :data:`TEXT_STREAM_REPORTS`) over raw text files."""
+    name = TEXT_STREAM_REPORTS[report]
+    known = Params(**{k: v for k, v in params.items() if k in ("country", "year", "flow") and v is not None})
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        records = read_trade_files(number_lines(batch), sep)
+        partial = materialize(combined_aggregate(records, known).where(F.col("report") == name))
+        if partial.where(F.col("bad") > 0).limit(1).count():
+            raise ValueError(f"{report}: a selected value is not a number (batch {batch_id})")
+        write_snapshot(partial.coalesce(1), output_path, f"{batch_id:012d}-{new_snapshot_id()}")
+
+    writer = (
+        stream_text_files(spark, landing, max_files_per_trigger)
+        .writeStream.option("checkpointLocation", checkpoint)
+        .foreachBatch(publish)
+    )
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time or "1 minute")
+    return writer.start()
+
+
+def current_text_result(spark: SparkSession, output_path: str, report: str) -> DataFrame:
+    """The current rows of a running report over raw text files."""
+    return report_result(roll_up(read_batches(spark, output_path)), TEXT_STREAM_REPORTS[report])
