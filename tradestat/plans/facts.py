@@ -27,8 +27,10 @@ TOTAL_CODE = "TOTAL"
 # estimate within 5% of the exact count with a wide margin.
 DISTINCT_RSD = 0.01
 
-# Quantile summary accuracy: rank error at most n / accuracy.
-QUANTILE_ACCURACY = 10_000
+# Quantile summary accuracy: rank error at most n / accuracy.  The results
+# must lie within 1% of the group size; 1,000 keeps a tenfold margin while the
+# per-group summaries stay ten times smaller than at 10,000.
+QUANTILE_ACCURACY = 1_000
 
 
 def country_counts_all(facts: DataFrame) -> DataFrame:
