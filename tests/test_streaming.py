@@ -161,3 +161,22 @@ def test_running_text_report_stops_on_a_bad_number(spark, scratch):
     q = start_text_report(spark, landing, "stream_country_mean_value", os.path.join(scratch, "r"), os.path.join(scratch, "c"))
     with pytest.raises(Exception):
         q.awaitTermination()
+
+
+def test_month_start_is_utc_whatever_the_session_time_zone(spark):
+    from pyspark.sql import functions as F
+
+    from tradestat.streaming.aggregates import utc_month_start
+
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        for tz in ("UTC", "America/Sao_Paulo", "Asia/Tokyo"):
+            spark.conf.set("spark.sql.session.timeZone", tz)
+            df = spark.sql(
+                "SELECT timestamp_seconds(col) AS ts FROM VALUES (1488326400L), (1488326399L), (1490997599L) AS t(col)"
+            )
+            got = df.select(F.unix_timestamp(utc_month_start(F.col("ts"), tz)).alias("s")).collect()
+            # 2017-03-01 00:00:00 UTC, 2017-02-28 23:59:59 UTC, 2017-03-31 21:59:59 UTC.
+            assert [r.s for r in got] == [1488326400, 1485907200, 1488326400], tz
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
