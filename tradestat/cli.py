@@ -154,9 +154,12 @@ def _await(queries) -> int:
 
 
 def main(argv: list[str] | None = None) -> int:
+    args = sys.argv[1:] if argv is None else argv
+    # Usage errors and --help end here, before a Spark session starts.
+    _parser().parse_args(args)
     spark = build_session("tradestat")
     try:
-        return run(spark, sys.argv[1:] if argv is None else argv)
+        return run(spark, args)
     finally:
         spark.stop()
 
