@@ -180,3 +180,25 @@ def test_month_start_is_utc_whatever_the_session_time_zone(spark):
             assert [r.s for r in got] == [1488326400, 1485907200, 1488326400], tz
     finally:
         spark.conf.set("spark.sql.session.timeZone", previous)
+
+
+def test_month_counts_over_text_files(spark, scratch):
+    import time as _time
+
+    from tests.test_files import write_file
+    from tradestat.sources.files import scan_lines
+    from tradestat.streaming import current_text_result, start_text_report
+    from tradestat.streaming.aggregates import delivery_month_counts
+
+    landing, ckpt, out = (os.path.join(scratch, d) for d in ("landing", "ckpt", "result"))
+    os.makedirs(landing)
+    files = deliveries()
+    for i, (n, lines, _) in enumerate(files):
+        path = write_file(landing, os.path.basename(n), lines)
+        # Made-up delivery times, one file per month.
+        stamp = _time.mktime((2017, 3 + i, 10, 12, 0, 0, 0, 0, 0))
+        os.utime(path, (stamp, stamp))
+        run_once([start_text_report(spark, landing, "delivery_month_line_counts", out, ckpt)])
+    got = sorted(map(tuple, current_text_result(spark, out, "delivery_month_line_counts").collect()))
+    expected = sorted(map(tuple, delivery_month_counts(scan_lines(spark, landing)).collect()))
+    assert got == expected and len(got) == 4

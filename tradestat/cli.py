@@ -126,12 +126,10 @@ def run(spark: SparkSession, argv: list[str]) -> int:
             query = start_text_ingest(
                 spark, args.landing, f"{args.output}/records", f"{args.output}/quarantine", checkpoint, args.sep, args.max_files, **timing
             )
-        elif args.name in TEXT_STREAM_REPORTS:
+        elif args.name in TEXT_STREAM_REPORTS or args.name == "delivery_month_line_counts":
             query = start_text_report(
                 spark, args.landing, args.name, args.output, checkpoint, args.sep, args.max_files, **timing, **_params(args)
             )
-        else:
-            raise SystemExit(f"{args.name} needs delivered-line parquet files")
         return _await([query])
     lines = stream_lines(spark, args.landing, args.max_files)
     if args.name == "ingest":

@@ -29,6 +29,9 @@ from tradestat.session import materialize
 from tradestat.sinks.tables import new_snapshot_id, read_batches, write_snapshot
 from tradestat.sources.files import number_lines, text_scan_columns
 from tradestat.sources.lines import SEPARATOR, quarantined_lines, read_trade_files
+from tradestat.streaming.aggregates import delivery_month_counts
+
+MONTH_COUNTS = "delivery_month_line_counts"
 
 # Running reports over raw text files and the report each one keeps current.
 TEXT_STREAM_REPORTS: dict[str, str] = {
@@ -91,15 +94,24 @@ def start_text_report(
     processing_time: str | None = None,
     **params: str,
 ) -> StreamingQuery:
-    """Start a running report (a key of :data:`TEXT_STREAM_REPORTS`) over raw text files."""
-    name = TEXT_STREAM_REPORTS[report]
+    """Start a running report over raw text files.
+
+    ``report`` is a key of :data:`TEXT_STREAM_REPORTS` or
+    ``delivery_month_line_counts`` (a file's modification time stands for its
+    delivery time).
+    """
     known = Params(**{k: v for k, v in params.items() if k in ("country", "year", "flow") and v is not None})
+    session_tz = spark.conf.get("spark.sql.session.timeZone")
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        records = read_trade_files(number_lines(batch), sep)
-        partial = materialize(combined_aggregate(records, known).where(F.col("report") == name))
-        if partial.where(F.col("bad") > 0).limit(1).count():
-            raise ValueError(f"{report}: a selected value is not a number (batch {batch_id})")
+        lines = number_lines(batch)
+        if report == MONTH_COUNTS:
+            partial = delivery_month_counts(lines, session_tz, sep)
+        else:
+            name = TEXT_STREAM_REPORTS[report]
+            partial = materialize(combined_aggregate(read_trade_files(lines, sep), known).where(F.col("report") == name))
+            if partial.where(F.col("bad") > 0).limit(1).count():
+                raise ValueError(f"{report}: a selected value is not a number (batch {batch_id})")
         write_snapshot(partial.coalesce(1), output_path, f"{batch_id:012d}-{new_snapshot_id()}")
 
     writer = (
@@ -113,4 +125,9 @@ def start_text_report(
 
 def current_text_result(spark: SparkSession, output_path: str, report: str) -> DataFrame:
     """The current rows of a running report over raw text files."""
-    return report_result(roll_up(read_batches(spark, output_path)), TEXT_STREAM_REPORTS[report])
+    partials = read_batches(spark, output_path)
+    if report == MONTH_COUNTS:
+        return partials.groupBy("month_start").agg(
+            *[F.sum(c).cast("long").alias(c) for c in ("files", "accepted", "rejected")]
+        )
+    return report_result(roll_up(partials), TEXT_STREAM_REPORTS[report])
