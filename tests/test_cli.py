@@ -39,3 +39,14 @@ def test_stream_ingest_of_text_files(spark, scratch):
     args = ["stream", "ingest", "--landing-format", "text", "--landing", inbox, "--output", out, "--once"]
     assert run(spark, args + ["--checkpoint", os.path.join(scratch, "ckpt")]) == 0
     assert read_batches(spark, os.path.join(out, "records")).count() == 13
+
+
+def test_ingest_then_report_from_stored_records(spark, scratch):
+    inbox = os.path.join(scratch, "in")
+    os.makedirs(inbox)
+    write_file(inbox, "a.csv", LINES)
+    recs, quar, out = (os.path.join(scratch, d) for d in ("records", "quarantine", "out"))
+    assert run(spark, ["ingest", "--input", inbox, "--records", recs, "--quarantine", quar]) == 0
+    assert run(spark, ["reports", "--format", "records", "--input", recs, "--output", out]) == 0
+    for name, expected in EXPECTED_REPORTS.items():
+        assert written_lines(os.path.join(out, name)) == expected, name

@@ -12,7 +12,8 @@ Commands:
 
 Inputs (``--format``): ``text`` for delivered semicolon-separated files (a
 file, folder or glob, compressed or not), ``lines`` for a parquet table of
-delivered lines (``file_name, line_no, line, delivered_at``), ``facts`` for a
+delivered lines (``file_name, line_no, line, delivered_at``), ``records`` for
+the record table an ``ingest`` run stored (reports only), ``facts`` for a
 typed parquet trade table (reports only).
 
 The exit status is 0 on success, 1 when any report or stream failed and 2 on
@@ -28,6 +29,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tradestat.plans import jobs as J
 from tradestat.session import build_session, checkpoint_root
+from tradestat.sinks.tables import read_snapshot
 from tradestat.sources.files import scan_lines
 from tradestat.sources.lines import SEPARATOR
 from tradestat.streaming import (
@@ -61,7 +63,7 @@ def _parser() -> argparse.ArgumentParser:
 
     r = sub.add_parser("reports", help="write report files")
     r.add_argument("--input", required=True)
-    r.add_argument("--format", choices=("text", "lines", "facts"), default="text")
+    r.add_argument("--format", choices=("text", "lines", "records", "facts"), default="text")
     r.add_argument("--output", required=True, help="root folder; each report gets a new sub-folder")
     r.add_argument("--reports", default=",".join(J.REPORT_NAMES), help="comma-separated report names")
     r.add_argument("--country")
@@ -106,6 +108,8 @@ def run(spark: SparkSession, argv: list[str]) -> int:
             result = J.reports_from_stored_table(
                 spark, spark.read.parquet(args.input), args.output, names, args.decimal, **_params(args)
             )
+        elif args.format == "records":
+            result = J.reports_from_records(spark, read_snapshot(spark, args.input), args.output, names, args.decimal, **_params(args))
         else:
             result = J.all_reports_job(
                 spark, _lines(spark, args.input, args.format), args.output, names, args.sep, args.decimal, **_params(args)

@@ -208,6 +208,23 @@ def reports_from_stored_table(
     return _run_reports(spark, records, output_root, reports, decimal, params)
 
 
+def reports_from_records(
+    spark: SparkSession,
+    records: DataFrame,
+    output_root: str,
+    reports: Sequence[str] | None = None,
+    decimal: str = DEFAULT_DECIMAL,
+    **params: str,
+) -> JobResult:
+    """The report files from a stored record table of ten text fields.
+
+    For instance the record table written by :func:`ingest_trade_files`:
+    the lines are not parsed again, and only the columns the reports use are
+    read.
+    """
+    return _run_reports(spark, records, output_root, reports, decimal, params)
+
+
 @dataclass
 class IngestResult:
     """Snapshot ids of one ingestion run and its quarantine."""

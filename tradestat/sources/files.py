@@ -15,7 +15,9 @@ offset, gives the number of lines before each block.  Joining that table back
 gives every line its 1-based number within its file.  The block table has one
 row per input split, so its size is bounded by input bytes divided by
 ``spark.sql.files.maxPartitionBytes``; it is broadcast only when its checked
-row count is below ``broadcast_limit``.
+row count is below ``broadcast_limit``.  Numbering therefore reads the text
+twice (once to count lines per split, once to number them); ingesting once
+into a columnar record table spares later jobs both reads.
 """
 
 from __future__ import annotations
