@@ -40,3 +40,28 @@ def test_fact_scan_reads_only_needed_columns(spark, data_dir):
     facts = load_table(spark, f"{data_dir}/sf0.01", "trade_facts")
     text = FA.trade_balance(facts)._jdf.queryExecution().executedPlan().toString()
     assert "ReadSchema: struct<country:string,year:int,flow:string,trade_value:double>" in text
+
+
+@pytest.mark.parametrize("name", list(R.REPORTS))
+def test_reports_combine_per_task_before_the_shuffle(spark, data_dir, name):
+    """A hot key costs one partial row per task: the map side aggregates first."""
+    records = text_records(load_table(spark, f"{data_dir}/sf0.01", "trade_rows"))
+    df = R.REPORTS[name][0](records)
+    df.collect()
+    plan = physical_plan(df)
+    below_exchange = plan.split("Exchange hashpartitioning", 1)[1]
+    assert "partial_" in below_exchange, plan
+
+
+def test_all_reports_in_one_pass_have_one_shuffle(spark, data_dir):
+    from tradestat.plans.combined import combined_aggregate
+    from tradestat.sources.lines import accepted_records
+
+    lines = load_table(spark, f"{data_dir}/sf0.01", "trade_lines")
+    df = combined_aggregate(accepted_records(lines, keep=()))
+    df.collect()
+    plan = physical_plan(df)
+    assert plan.count("Exchange hashpartitioning") == 1, plan
+    assert plan.count("FileScan parquet") == 1
+    # Only the line number (for the header) and the text are read.
+    assert "ReadSchema: struct<line_no:bigint,line:string>" in plan

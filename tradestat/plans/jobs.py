@@ -29,7 +29,7 @@ from tradestat.schema import REPORT_LINE_SCHEMA
 from tradestat.session import materialize, work_root
 from tradestat.sinks.reports import report_lines, write_report
 from tradestat.sinks.tables import read_snapshot, write_snapshot
-from tradestat.sources.lines import SEPARATOR, quarantined_lines, read_trade_files
+from tradestat.sources.lines import SEPARATOR, accepted_records, quarantined_lines, read_trade_files
 from tradestat.sources.records import facts_as_records
 
 DEFAULT_DECIMAL = ","
@@ -120,7 +120,7 @@ def report_job(
 ) -> DataFrame:
     """One whole report job over delivered lines; ``output`` defaults to a new work folder."""
     out = output or f"{work_root(spark, 'reports')}/{name}"
-    return run_report(read_trade_files(lines, sep), name, out, decimal, **params)
+    return run_report(accepted_records(lines, sep, keep=()), name, out, decimal, **params)
 
 
 @dataclass
@@ -188,7 +188,7 @@ def all_reports_job(
     The lines are parsed in the same single pass that aggregates every
     chosen report (see :mod:`tradestat.plans.combined`).
     """
-    return _run_reports(spark, read_trade_files(lines, sep), output_root, reports, decimal, params)
+    return _run_reports(spark, accepted_records(lines, sep, keep=()), output_root, reports, decimal, params)
 
 
 def reports_from_stored_table(

@@ -19,7 +19,15 @@ from tradestat.functions.numbers import is_decimal_text, is_integer_text
 from tradestat.functions.text import strip_line_end
 from tradestat.schema import FIELDS, HEADER_LINE_NO
 from tradestat.session import materialize
-from tradestat.sources.lines import ACCEPTED, SEPARATOR, TOO_FEW, TOO_MANY, parsed_lines, read_trade_files
+from tradestat.sources.lines import (
+    ACCEPTED,
+    SEPARATOR,
+    TOO_FEW,
+    TOO_MANY,
+    accepted_records,
+    parsed_lines,
+    read_trade_files,
+)
 
 
 def rejected_line_summary(lines: DataFrame, sep: str = SEPARATOR) -> DataFrame:
@@ -166,7 +174,7 @@ def country_name_variants(lines: DataFrame, sep: str = SEPARATOR) -> DataFrame:
 
         return names.map(one)
 
-    records = read_trade_files(lines, sep)
+    records = accepted_records(lines, sep, keep=())
     per_country = materialize(
         records.where(F.col("country").isNotNull()).groupBy("country").agg(F.count(F.lit(1)).alias("n"))
     )

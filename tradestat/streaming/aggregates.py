@@ -26,7 +26,7 @@ from tradestat.operators.filters import filter_equals, filter_required
 from tradestat.plans import reports as R
 from tradestat.schema import HEADER_LINE_NO
 from tradestat.sinks.tables import new_snapshot_id, read_snapshot, write_snapshot
-from tradestat.sources.lines import ACCEPTED, SEPARATOR, parsed_lines, read_trade_files
+from tradestat.sources.lines import ACCEPTED, SEPARATOR, accepted_records, parsed_lines
 from tradestat.functions.numbers import parse_measure
 
 
@@ -104,7 +104,7 @@ def start_report(
         shape = _as_is
     else:
         compute, shape, names = STREAM_REPORTS[report]
-        aggregate = compute(read_trade_files(lines, sep), **{k: v for k, v in params.items() if k in names})
+        aggregate = compute(accepted_records(lines, sep, keep=()), **{k: v for k, v in params.items() if k in names})
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         write_snapshot(shape(batch).coalesce(1), output_path, f"{batch_id:012d}-{new_snapshot_id()}")

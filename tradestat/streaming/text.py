@@ -28,7 +28,7 @@ from tradestat.plans.combined import Params, combined_aggregate, report_result,
 from tradestat.session import materialize
 from tradestat.sinks.tables import new_snapshot_id, read_batches, write_snapshot
 from tradestat.sources.files import number_lines, text_scan_columns
-from tradestat.sources.lines import SEPARATOR, quarantined_lines, read_trade_files
+from tradestat.sources.lines import SEPARATOR, accepted_records, quarantined_lines, read_trade_files
 from tradestat.streaming.aggregates import delivery_month_counts
 
 MONTH_COUNTS = "delivery_month_line_counts"
@@ -109,7 +109,8 @@ def start_text_report(
             partial = delivery_month_counts(lines, session_tz, sep)
         else:
             name = TEXT_STREAM_REPORTS[report]
-            partial = materialize(combined_aggregate(read_trade_files(lines, sep), known).where(F.col("report") == name))
+            records = accepted_records(lines, sep, keep=())
+            partial = materialize(combined_aggregate(records, known).where(F.col("report") == name))
             if partial.where(F.col("bad") > 0).limit(1).count():
                 raise ValueError(f"{report}: a selected value is not a number (batch {batch_id})")
         write_snapshot(partial.coalesce(1), output_path, f"{batch_id:012d}-{new_snapshot_id()}")
