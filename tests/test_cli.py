@@ -50,3 +50,20 @@ def test_ingest_then_report_from_stored_records(spark, scratch):
     assert run(spark, ["reports", "--format", "records", "--input", recs, "--output", out]) == 0
     for name, expected in EXPECTED_REPORTS.items():
         assert written_lines(os.path.join(out, name)) == expected, name
+
+
+def test_single_report_command_writes_exactly_the_given_folder(spark, scratch):
+    inbox = os.path.join(scratch, "in")
+    os.makedirs(inbox)
+    write_file(inbox, "a.csv", LINES)
+    out = os.path.join(scratch, "brazil")
+    assert run(spark, ["report", "country_count_report", "--input", inbox, "--output", out]) == 0
+    assert written_lines(out) == EXPECTED_REPORTS["country_count_report"]
+    # The folder now exists: a second run fails and leaves the report as it was.
+    assert run(spark, ["report", "country_count_report", "--input", inbox, "--output", out]) == 1
+    assert written_lines(out) == EXPECTED_REPORTS["country_count_report"]
+    bad = os.path.join(scratch, "bad")
+    os.makedirs(bad)
+    write_file(bad, "b.csv", [HEADER, LINES[1].replace(";100;", ";abc;")])
+    assert run(spark, ["report", "country_mean_value_report", "--input", bad, "--output", os.path.join(scratch, "m")]) == 1
+    assert not os.path.exists(os.path.join(scratch, "m"))

@@ -2,6 +2,7 @@
 
 Commands:
 
+``report``   Write one report into the new folder ``--output``.
 ``reports``  Parse the input once and write the chosen reports (default: all
              eight), each into its own new folder under ``--output``.
 ``ingest``   Store accepted records and quarantine rejected lines as new
@@ -31,7 +32,8 @@ from tradestat.plans import jobs as J
 from tradestat.session import build_session, checkpoint_root
 from tradestat.sinks.tables import read_snapshot
 from tradestat.sources.files import scan_lines
-from tradestat.sources.lines import SEPARATOR
+from tradestat.sources.lines import SEPARATOR, accepted_records
+from tradestat.sources.records import facts_as_records
 from tradestat.streaming import (
     STREAM_REPORTS,
     TEXT_STREAM_REPORTS,
@@ -72,6 +74,17 @@ def _parser() -> argparse.ArgumentParser:
     r.add_argument("--decimal", default=J.DEFAULT_DECIMAL, help="decimal separator of the amount ranges")
     r.add_argument("--sep", default=SEPARATOR)
 
+    one = sub.add_parser("report", help="write one report into the given new folder")
+    one.add_argument("name", choices=J.REPORT_NAMES)
+    one.add_argument("--input", required=True)
+    one.add_argument("--format", choices=("text", "lines", "records", "facts"), default="text")
+    one.add_argument("--output", required=True, help="the report's folder; it must not exist")
+    one.add_argument("--country")
+    one.add_argument("--year")
+    one.add_argument("--flow")
+    one.add_argument("--decimal", default=J.DEFAULT_DECIMAL)
+    one.add_argument("--sep", default=SEPARATOR)
+
     i = sub.add_parser("ingest", help="store records and quarantine rejected lines")
     i.add_argument("--input", required=True)
     i.add_argument("--format", choices=("text", "lines"), default="text")
@@ -119,6 +132,20 @@ def run(spark: SparkSession, argv: list[str]) -> int:
         for name, error in result.failed.items():
             print(f"FAILED {name}: {error}", file=sys.stderr)
         return 0 if result.ok else 1
+    if args.command == "report":
+        if args.format == "facts":
+            records = facts_as_records(spark.read.parquet(args.input)).where("category IS NOT NULL")
+        elif args.format == "records":
+            records = read_snapshot(spark, args.input)
+        else:
+            records = accepted_records(_lines(spark, args.input, args.format), args.sep, keep=())
+        try:
+            J.run_report(records, args.name, args.output, args.decimal, **_params(args))
+        except Exception as exc:  # report the failure through the exit status
+            print(f"FAILED {args.name}: {str(exc).splitlines()[0] if str(exc) else type(exc).__name__}", file=sys.stderr)
+            return 1
+        print(f"written {args.name}: {args.output}")
+        return 0
     if args.command == "ingest":
         out = J.ingest_trade_files(spark, _lines(spark, args.input, args.format), args.records, args.quarantine, args.sep)
         print(f"records snapshot {out.records_snapshot}; quarantine snapshot {out.quarantine_snapshot}")
