@@ -9,6 +9,7 @@ Unicode form.
 from __future__ import annotations
 
 import unicodedata
+from functools import reduce
 
 import pandas as pd
 from pyspark.sql import DataFrame, Window
@@ -146,11 +147,15 @@ def number_text_check(lines: DataFrame, sep: str = SEPARATOR) -> DataFrame:
     many files.
     """
     records = read_trade_files(lines, sep)
-    checks = []
+    failing = {}
     for name, kind in NUMBER_FIELDS:
         valid = is_integer_text(name) if kind == "integer" else is_decimal_text(name)
-        checks.append(F.when(F.col(name).isNotNull() & ~valid, F.struct(F.lit(name).alias("field"), F.col(name).alias("value"))))
-    bad = records.select("file_name", F.explode(F.filter(F.array(*checks), lambda x: x.isNotNull())).alias("_b"))
+        failing[name] = F.col(name).isNotNull() & ~valid
+    # Every record gets the four compiled pattern tests; only the rare
+    # records with a failing field are expanded into (field, text) rows.
+    suspects = records.where(reduce(lambda a, b: a | b, failing.values())).select("file_name", *failing)
+    tags = [F.when(cond, F.struct(F.lit(name).alias("field"), F.col(name).alias("value"))) for name, cond in failing.items()]
+    bad = suspects.select("file_name", F.explode(F.array(*tags)).alias("_b")).where(F.col("_b").isNotNull())
     return bad.groupBy(F.col("_b.field").alias("field"), F.col("_b.value").alias("value")).agg(
         F.count(F.lit(1)).alias("n"), F.count_distinct("file_name").alias("files")
     )
