@@ -39,13 +39,14 @@ def sort_transactions(df: DataFrame, num_partitions: int | None = None) -> DataF
     """Transactions with year, country and trade_value present, numbered in order.
 
     Order: year ascending, country by UTF-8 bytes, trade_value ascending with
-    NaN after every number (Spark's double order).  Returns ``pos`` (1-based),
-    ``year``, ``country``, ``trade_value``; partition ``i`` holds the ``i``-th
-    range, each partition in order, so writing it gives part files whose
-    concatenation in name order is ordered.
+    NaN after every number (Spark's double order).  ``num_partitions`` fixes
+    the number of ranges; by default adaptive execution chooses it from the
+    data size.
+
+    Returns ``pos`` (1-based), ``year``, ``country``, ``trade_value``;
+    partition ``i`` holds the ``i``-th range, each partition in order, so
+    writing it gives part files whose concatenation in name order is ordered.
     """
-    spark = df.sparkSession
-    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     rows = df.where(F.col("year").isNotNull() & F.col("country").isNotNull() & F.col("trade_value").isNotNull()).select(
         F.col("year").cast("int").alias("year"),
         F.col("country"),
@@ -53,9 +54,11 @@ def sort_transactions(df: DataFrame, num_partitions: int | None = None) -> DataF
         F.monotonically_increasing_id().alias("_tie"),
     )
     order = [*SORT_KEYS, "_tie"]
+    # Without an explicit count, adaptive execution sizes the range partitions
+    # from the data (merging only neighbouring ranges, so the order holds).
+    ranged = rows.repartitionByRange(num_partitions, *order) if num_partitions else rows.repartitionByRange(*order)
     ordered = materialize(
-        rows.repartitionByRange(n, *order)
-        .sortWithinPartitions(*order)
+        ranged.sortWithinPartitions(*order)
         .select(*SORT_KEYS, F.spark_partition_id().alias("_part"))
     )
     counts = ordered.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
