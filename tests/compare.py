@@ -32,7 +32,7 @@ def _norm(v):
     if isinstance(v, bool):
         return ("b", v)
     if isinstance(v, int):
-        return ("f", float(v)) if False else ("i", v)
+        return ("i", v)
     return ("s", v)
 
 
@@ -41,8 +41,9 @@ def _key(row):
 
 
 def _close(a, b) -> bool:
+    """Equal, or numbers within a relative tolerance of 1e-9 (sums may be added in another order)."""
     na, nb = _norm(a), _norm(b)
-    if na[0] == "f" and nb[0] in ("f", "i") or nb[0] == "f" and na[0] in ("f", "i"):
+    if (na[0] == "f" and nb[0] in ("f", "i")) or (nb[0] == "f" and na[0] in ("f", "i")):
         x, y = float(na[1]), float(nb[1])
         return x == y or abs(x - y) <= 1e-9 * max(abs(x), abs(y))
     return na == nb
