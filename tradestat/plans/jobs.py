@@ -26,9 +26,9 @@ from tradestat.operators.sorting import sort_transactions
 from tradestat.plans import reports as R
 from tradestat.plans.combined import Params, combined_aggregate, report_result
 from tradestat.schema import REPORT_LINE_SCHEMA
-from tradestat.session import materialize, work_root
+from tradestat.session import materialize, run_concurrently, work_root
 from tradestat.sinks.reports import report_lines, write_report
-from tradestat.sinks.tables import read_snapshot, write_snapshot
+from tradestat.sinks.tables import new_snapshot_id, read_snapshot, write_snapshot
 from tradestat.sources.lines import SEPARATOR, accepted_records, quarantined_lines, read_trade_files
 from tradestat.sources.records import facts_as_records
 
@@ -153,23 +153,27 @@ def _run_reports(
     # One row per report group: small, so it is checkpointed and reused.
     agg = materialize(combined_aggregate(records, Params(**known)).where(F.col("report").isin(names)))
     failing = {r.report for r in agg.where(F.col("bad") > 0).select("report").distinct().collect()}
+    failed: dict[str, str] = {name: "a selected value is not a number" for name in names if name in failing}
+    todo = [name for name in names if name not in failing]
+
+    def write(name: str) -> None:
+        job = REPORT_JOBS[name]
+        write_report(report_result(agg, name), f"{output_root.rstrip('/')}/{name}", job.line(decimal), job.order())
+
+    # The report files are small and independent: their write jobs run
+    # concurrently and share the executors.
+    outcomes = run_concurrently({name: (lambda n=name: write(n)) for name in todo})
     parts: list[DataFrame] = []
     written: dict[str, str] = {}
-    failed: dict[str, str] = {}
-    for name in names:
-        if name in failing:
-            failed[name] = "a selected value is not a number"
+    for name in todo:
+        error = outcomes[name]
+        if error is not None:
+            failed[name] = error
             continue
         job = REPORT_JOBS[name]
-        out = f"{output_root.rstrip('/')}/{name}"
-        result = report_result(agg, name)
-        try:
-            write_report(result, out, job.line(decimal), job.order())
-        except Exception as exc:  # for instance an existing output folder
-            failed[name] = str(exc).splitlines()[0] if str(exc) else type(exc).__name__
-            continue
-        written[name] = out
-        parts.append(report_lines(result, name, job.line(decimal), job.order()))
+        written[name] = f"{output_root.rstrip('/')}/{name}"
+        parts.append(report_lines(report_result(agg, name), name, job.line(decimal), job.order()))
+    failed = {name: failed[name] for name in names if name in failed}
     lines = reduce(DataFrame.unionByName, parts) if parts else spark.createDataFrame([], REPORT_LINE_SCHEMA)
     return JobResult(lines, written, failed)
 
@@ -245,11 +249,20 @@ def ingest_trade_files(
 
     Both outputs are written as a new snapshot of their table, so running
     again over the same input replaces what readers see instead of adding a
-    second copy.  Each output is one map-only pass over the lines.
+    second copy.  Each output is one map-only pass over the lines; the two
+    passes run as concurrent Spark jobs.
     """
-    rec_id = write_snapshot(read_trade_files(lines, sep), records_path)
-    q_id = write_snapshot(quarantined_lines(lines, sep), quarantine_path, rec_id)
-    return IngestResult(rec_id, q_id, read_snapshot(spark, quarantine_path, q_id))
+    sid = new_snapshot_id()
+    outcomes = run_concurrently(
+        {
+            "records": lambda: write_snapshot(read_trade_files(lines, sep), records_path, sid),
+            "quarantine": lambda: write_snapshot(quarantined_lines(lines, sep), quarantine_path, sid),
+        }
+    )
+    errors = {name: error for name, error in outcomes.items() if error is not None}
+    if errors:
+        raise RuntimeError(f"ingestion failed: {errors}")
+    return IngestResult(sid, sid, read_snapshot(spark, quarantine_path, sid))
 
 
 def write_sorted_transactions(facts: DataFrame, path: str, num_partitions: int | None = None) -> DataFrame:

@@ -8,6 +8,8 @@ Only when it is unset (a local run) does :func:`work_root` create one.
 from __future__ import annotations
 
 import tempfile
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 import time
 import uuid
 
@@ -71,6 +73,29 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def run_concurrently(tasks: dict[str, Callable[[], object]], max_workers: int = 8) -> dict[str, str | None]:
+    """Run independent Spark actions from a thread pool; return each one's error text or None.
+
+    Spark schedules jobs submitted from several threads side by side, so
+    small jobs (writing a report of a few hundred rows) fill the executors
+    together instead of one after another.
+    """
+    if not tasks:
+        return {}
+
+    def attempt(fn: Callable[[], object]) -> str | None:
+        try:
+            fn()
+        except Exception as exc:  # the caller reports which task failed
+            text = str(exc)
+            return text.splitlines()[0] if text else type(exc).__name__
+        return None
+
+    with ThreadPoolExecutor(max_workers=min(max_workers, len(tasks))) as pool:
+        futures = {name: pool.submit(attempt, fn) for name, fn in tasks.items()}
+        return {name: f.result() for name, f in futures.items()}
+
+
 def work_root(spark: SparkSession, name: str) -> str:
     """A new, unique folder path under the checkpoint root for one run."""
     stamp = time.strftime("%Y%m%dT%H%M%S", time.gmtime())
