@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tests.sample import LINES, lines_frame
@@ -118,3 +120,26 @@ def test_text_forms(spark):
     assert [r.r for r in rows] == ["Min: 2,68, Max: 9,00", "Min: 0,00, Max: NaN", "Min: -2,00, Max: -2,00"]
     assert rows[0].l == "2016\tMax" and rows[0].s == "Max Transaction in 2016 for Brazil"
     assert bytes(rows[0].k) == "Max".encode("utf-16-be")
+
+
+# Made-up measures: whole numbers, values with few decimals and ties such as 2.675.
+measure = st.one_of(
+    st.integers(-10**12, 10**12).map(float),
+    st.decimals(min_value=-10**6, max_value=10**6, places=3, allow_nan=False).map(float),
+    st.floats(min_value=-1e9, max_value=1e9, allow_nan=False),
+)
+
+
+@settings(max_examples=30, deadline=None)
+@given(st.lists(measure, min_size=1, max_size=40))
+def test_range_text_rounds_half_up_from_the_shortest_decimal(spark, values):
+    from decimal import ROUND_HALF_UP, Decimal
+
+    df = spark.createDataFrame([(v,) for v in values], "x double")
+    got = [r.t for r in df.select(format_range("x", "x", ".").alias("t")).collect()]
+
+    def two(v: float) -> str:
+        text = str(Decimal(repr(v)).quantize(Decimal("0.01"), rounding=ROUND_HALF_UP))
+        return "-" + text[1:] if text.startswith("-") else text
+
+    assert got == [f"Min: {two(v)}, Max: {two(v)}" for v in values]

@@ -93,3 +93,28 @@ def test_separator_is_a_parameter_even_for_regex_characters(spark):
         got = read_trade_files(lines_frame(spark, lines), sep=sep).collect()
         assert [r.line_no for r in got] == [r.line_no for r in expected], sep
         assert [r.country for r in got] == [r.country.replace(sep, "#") if r.country else None for r in expected], sep
+
+
+def python_record(line: str) -> list | None:
+    """The ten fields of an accepted data line, or None when it is rejected."""
+    if line.endswith("\r"):
+        line = line[:-1]
+    parts = line.split(";")
+    while parts and parts[-1] == "":
+        parts.pop()
+    if len(parts) != 10:
+        return None
+    return [p if p != "" else None for p in line.split(";")[:10]]
+
+
+# Made-up field texts, including empty ones, blanks, quotes and non-ASCII letters.
+field_text = st.text(alphabet=st.sampled_from(list("ab é\"'0.")), max_size=4)
+
+
+@settings(max_examples=40, deadline=None)
+@given(st.lists(st.lists(field_text, min_size=8, max_size=12).map(";".join), min_size=1, max_size=25))
+def test_records_match_a_plain_reading(spark, texts):
+    lines = ["header"] + [t + ("\r" if i % 3 == 0 else "") for i, t in enumerate(texts)]
+    got = {r.line_no: [r[f] for f in FIELDS] for r in read_trade_files(lines_frame(spark, lines)).collect()}
+    expected = {i: rec for i, text in enumerate(lines[1:], start=2) if (rec := python_record(text)) is not None}
+    assert got == expected
