@@ -10,31 +10,37 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def write_report(df: DataFrame, path: str, line: Column, order: Sequence[Column]) -> None:
-    """Write ``line`` for every row of ``df``, ordered by ``order``, to ``path``."""
-    (
-        df.select(line.alias("value"), *[o.alias(f"_k{i}") for i, o in enumerate(order)])
+def _ordered_lines(df: DataFrame, line: Column, order: Sequence[Column]) -> DataFrame:
+    """The report's lines in one partition, in report order."""
+    keys = [f"_k{i}" for i in range(len(order))]
+    return (
+        df.select(line.alias("value"), *[o.alias(k) for o, k in zip(order, keys)])
         .repartition(1)
-        .sortWithinPartitions(*[f"_k{i}" for i in range(len(order))])
+        .sortWithinPartitions(*keys)
         .select("value")
-        .write.mode("errorifexists")
-        .option("encoding", "UTF-8")
-        .text(path)
     )
 
 
+def write_report(df: DataFrame, path: str, line: Column, order: Sequence[Column]) -> None:
+    """Write ``line`` for every row of ``df``, ordered by ``order``, to ``path``."""
+    _ordered_lines(df, line, order).write.mode("errorifexists").option("encoding", "UTF-8").text(path)
+
+
 def report_lines(df: DataFrame, report: str, line: Column, order: Sequence[Column]) -> DataFrame:
     """``report, line_no, line`` for the lines :func:`write_report` writes.
 
-    The numbering window has no partition key; it runs over the report's
-    rows, which are one per group.
+    The lines sit in one sorted partition, exactly as they are written, so a
+    row id taken right after the sort is the 0-based line index.
     """
-    numbered = df.select(line.alias("line"), F.row_number().over(Window.orderBy(*order)).alias("line_no"))
-    return numbered.select(F.lit(report).alias("report"), F.col("line_no").cast("int"), "line")
+    return _ordered_lines(df, line, order).select(
+        F.lit(report).alias("report"),
+        (F.monotonically_increasing_id() + 1).cast("int").alias("line_no"),
+        F.col("value").alias("line"),
+    )
 
 
 def read_report_lines(spark: SparkSession, path: str, report: str) -> DataFrame:
