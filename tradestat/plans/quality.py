@@ -8,13 +8,10 @@ Unicode form.
 
 from __future__ import annotations
 
-import unicodedata
 from functools import reduce
 
-import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tradestat.functions.numbers import is_decimal_text, is_integer_text
 from tradestat.functions.text import strip_line_end
@@ -161,28 +158,39 @@ def number_text_check(lines: DataFrame, sep: str = SEPARATOR) -> DataFrame:
     )
 
 
-def country_name_variants(lines: DataFrame, sep: str = SEPARATOR) -> DataFrame:
-    """Country texts whose folded form is shared with another country text.
+# NFC normalization from ICU4J, which Spark 4 ships on its class path: the
+# static method Normalizer.compose(text, compat) with compat false composes
+# canonically.
+_NORMALIZER = ("com.ibm.icu.text.Normalizer", "compose")
 
-    Records are counted per exact country text first and that table (one
-    row per distinct country) is materialized, so the Python folding step
-    (Spark has no Unicode normalization function) runs once per distinct
-    country: without the cut, Catalyst would push a filter on the folded form
-    below the aggregation and call Python for every record.  A window over
-    the folded form then finds the shared ones.
+# Unicode white space at either end (Java's (?U) makes \s Unicode-aware).
+_OUTER_SPACE = r"^(?U)\s+|(?U)\s+$"
+
+
+def fold_country(country: Column) -> Column:
+    """Folded form of a country name: NFC, surrounding white space removed, lower case.
+
+    The normalization is a reflective JVM call made once per row it is
+    applied to, so apply it to distinct names rather than to every record.
     """
+    cls, method = _NORMALIZER
+    nfc = F.call_function("java_method", F.lit(cls), F.lit(method), country, F.lit(False))
+    return F.lower(F.regexp_replace(nfc, _OUTER_SPACE, ""))
 
-    def fold(names: pd.Series) -> pd.Series:
-        # Defined here so the function ships to Python workers by value.
-        def one(name):
-            return None if name is None else unicodedata.normalize("NFC", name).strip().lower()
 
-        return names.map(one)
+def country_name_variants(lines: DataFrame, sep: str = SEPARATOR) -> DataFrame:
+    """Country texts whose folded form is shared with another country text.
 
+    Records are counted per exact country text first and that table (one
+    row per distinct country) is materialized, so the folding (a reflective
+    JVM call for the Unicode normalization, which Spark has no function for)
+    runs once per distinct country, not once per record.  A window over the
+    folded form then finds the shared ones.
+    """
     records = accepted_records(lines, sep, keep=())
     per_country = materialize(
         records.where(F.col("country").isNotNull()).groupBy("country").agg(F.count(F.lit(1)).alias("n"))
     )
-    folded = per_country.withColumn("folded", F.pandas_udf(fold, T.StringType())("country"))
+    folded = per_country.withColumn("folded", fold_country(F.col("country")))
     texts = F.count(F.lit(1)).over(Window.partitionBy("folded"))
     return folded.withColumn("_texts", texts).where(F.col("_texts") > 1).select("folded", "country", "n")
