@@ -23,10 +23,13 @@ from tradestat.functions.numbers import nan_to_null
 from tradestat.plans import reports as R
 
 
-def _present(*cols: str) -> Column:
+def _present(text_cols: set[str], *cols: str) -> Column:
+    """All ``cols`` present: not NULL, and for text columns not empty."""
     cond = F.lit(True)
     for c in cols:
-        cond = cond & F.col(c).isNotNull() & (F.col(c).cast("string") != F.lit(""))
+        cond = cond & F.col(c).isNotNull()
+        if c in text_cols:
+            cond = cond & (F.col(c) != F.lit(""))
     return cond
 
 
@@ -41,8 +44,12 @@ class Params:
     flow: str = R.DEFAULT_FLOW
 
 
-def _tags(p: Params) -> list[Column]:
+def _tags(p: Params, text_cols: set[str]) -> list[Column]:
     """One optional tag per report: (report, k1, k2, x, bad)."""
+
+    def present(*cols: str) -> Column:
+        return _present(text_cols, *cols)
+
     value = F.col("trade_value").try_cast("double")
     bad_value = F.col("trade_value").isNotNull() & value.isNull()
     amount = F.col("amount").try_cast("double")
@@ -67,12 +74,12 @@ def _tags(p: Params) -> list[Column]:
 
     return [
         tag("country_count_report", _is("country", p.country), F.col("country"), none_s, none_d, no),
-        tag("year_count_report", _present("country", "year"), year, none_s, none_d, no),
-        tag("category_count_report", _present("category"), F.col("category"), none_s, none_d, no),
-        tag("flow_count_report", _present("flow"), F.col("flow"), none_s, none_d, no),
+        tag("year_count_report", present("country", "year"), year, none_s, none_d, no),
+        tag("category_count_report", present("category"), F.col("category"), none_s, none_d, no),
+        tag("flow_count_report", present("flow"), F.col("flow"), none_s, none_d, no),
         tag(
             "country_mean_value_report",
-            _is("country", p.country) & _present("year", "trade_value"),
+            _is("country", p.country) & present("year", "trade_value"),
             year,
             none_s,
             value,
@@ -80,7 +87,7 @@ def _tags(p: Params) -> list[Column]:
         ),
         tag(
             "country_value_extremes_report",
-            _is("country", p.country) & _is("year", p.year) & _present("trade_value"),
+            _is("country", p.country) & _is("year", p.year) & present("trade_value"),
             F.col("country"),
             year,
             value,
@@ -88,7 +95,7 @@ def _tags(p: Params) -> list[Column]:
         ),
         tag(
             "country_flow_mean_value_report",
-            _is("country", p.country) & _is("flow", p.flow) & _present("year", "trade_value"),
+            _is("country", p.country) & _is("flow", p.flow) & present("year", "trade_value"),
             year,
             none_s,
             value,
@@ -96,7 +103,7 @@ def _tags(p: Params) -> list[Column]:
         ),
         tag(
             "amount_range_report",
-            _present("country", "year", "amount"),
+            present("country", "year", "amount"),
             year_int,
             F.col("country"),
             amount,
@@ -111,7 +118,8 @@ def combined_aggregate(records: DataFrame, params: Params | None = None) -> Data
     ``total`` and ``counted`` (sum and count of the measure) let partial
     results of separate batches be combined later (see :func:`roll_up`).
     """
-    tags = records.select(F.explode(F.array(*_tags(params or Params()))).alias("t")).where(F.col("t").isNotNull())
+    text_cols = {name for name, kind in records.dtypes if kind == "string"}
+    tags = records.select(F.explode(F.array(*_tags(params or Params(), text_cols))).alias("t")).where(F.col("t").isNotNull())
     x = F.col("t.x")
     return tags.groupBy(F.col("t.report").alias("report"), F.col("t.k1").alias("k1"), F.col("t.k2").alias("k2")).agg(
         F.count(F.lit(1)).alias("n"),
