@@ -65,3 +65,19 @@ def test_all_reports_in_one_pass_have_one_shuffle(spark, data_dir):
     assert plan.count("FileScan parquet") == 1
     # Only the line number (for the header) and the text are read.
     assert "ReadSchema: struct<line_no:bigint,line:string>" in plan
+
+
+def test_no_query_evaluates_python_in_tasks(spark, data_dir):
+    """Every batch query runs JVM-side: no Python or Arrow evaluation node in its plan."""
+    import inspect
+
+    from tradestat.plans import on_tables
+
+    root = f"{data_dir}/sf0.001"
+    names = [n for n, f in inspect.getmembers(on_tables, inspect.isfunction) if f.__module__ == on_tables.__name__ and not n.startswith("_")]
+    assert len(names) >= 45
+    for name in names:
+        df = getattr(on_tables, name)(spark, root)
+        df.collect()
+        plan = df._jdf.queryExecution().executedPlan().toString()
+        assert "EvalPython" not in plan and "PythonUDF" not in plan, name
