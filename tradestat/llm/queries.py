@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradestat.llm import toxicity
 from tradestat.llm.line_templates import drop_recurring_lines
 from tradestat.llm.packing import pack_documents
+from tradestat.llm.sharding import shard
 from tradestat.llm.simhash import near_duplicates
+from tradestat.llm.tokens import token_ids, token_text
 
 
 def _table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
@@ -52,3 +56,32 @@ def documents_without_recurring_lines(spark: SparkSession, sf_dir: str) -> DataF
 def packed_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Training sequences: where each piece of every document goes."""
     return pack_documents(_table(spark, sf_dir, "documents")).withColumnRenamed("id", "doc_id")
+
+
+def sharded_documents(spark: SparkSession, sf_dir: str, shards: int = 16) -> DataFrame:
+    """Every document's shard and place in it; shards hold nearly the same number of bytes.
+
+    Documents are ordered by a hash of their text, so copies mostly share a shard.
+    """
+    text = F.coalesce("text", F.lit(""))
+    rows = _table(spark, sf_dir, "documents").select(
+        "doc_id",
+        (F.octet_length(text) + 1).cast("long").alias("size"),
+        F.crc32(text.cast("binary")).alias("text_crc32"),
+        F.lit("bytes").alias("law"),
+        F.xxhash64(text).alias("order"),
+    )
+    placed = shard(rows, shards, F.col("order"), F.col("doc_id"), F.col("size"))
+    return placed.drop("order").withColumn("grown_shard", F.lit(None).cast("int"))
+
+
+def token_digests(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Token ids of every document, and the text they stand for, as digests."""
+    path = f"{os.environ['TOKENIZER_DIR']}/word_bpe_49k.json"
+    encoded = _table(spark, sf_dir, "documents").select("doc_id", token_ids(F.col("text"), path).alias("ids"))
+    return encoded.select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join("ids", " "), 256).alias("ids_sha256"),
+        F.sha2(token_text(F.col("ids"), path), 256).alias("decoded_sha256"),
+    )
