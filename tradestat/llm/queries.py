@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tradestat.llm import toxicity
 from tradestat.llm.line_templates import drop_recurring_lines
+from tradestat.llm.neighbours import nearest
 from tradestat.llm.packing import pack_documents
 from tradestat.llm.sharding import shard
 from tradestat.llm.simhash import near_duplicates
@@ -85,3 +86,9 @@ def token_digests(spark: SparkSession, sf_dir: str) -> DataFrame:
         F.sha2(F.array_join("ids", " "), 256).alias("ids_sha256"),
         F.sha2(token_text(F.col("ids"), path), 256).alias("decoded_sha256"),
     )
+
+
+def nearest_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The 20 nearest other vectors of every twentieth vector."""
+    found = nearest(_table(spark, sf_dir, "embeddings"), F.col("vec_id") % 20 == 0)
+    return found.withColumnRenamed("id", "vec_id")
