@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tradestat.llm import toxicity
+from tradestat.llm import ngram_trie, toxicity
 from tradestat.llm.line_templates import drop_recurring_lines
 from tradestat.llm.neighbours import nearest
 from tradestat.llm.packing import pack_documents
@@ -92,3 +92,10 @@ def nearest_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The 20 nearest other vectors of every twentieth vector."""
     found = nearest(_table(spark, sf_dir, "embeddings"), F.col("vec_id") % 20 == 0)
     return found.withColumnRenamed("id", "vec_id")
+
+
+def language_model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Log-probability of every document; about a seventh of them is held out from training."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2
+    scored = ngram_trie.score_documents(_table(spark, sf_dir, "documents"), ~held_out)
+    return scored.withColumnRenamed("id", "doc_id").select("doc_id", held_out.alias("held_out"), *scored.columns[1:])
