@@ -24,11 +24,9 @@ LEADING_WORDS = 3
 FIELD = "<*>"
 
 
-def _lines(text: Column) -> Column:
-    """The text's lines with white space evened out and words that hold a digit replaced."""
-    even = F.trim(F.regexp_replace(text, r"[ \t\r\x0B\f]+", " "))
-    masked = F.when(even.rlike("[0-9]"), F.regexp_replace(even, r"(?<!\S)[^\s0-9]*+[0-9]\S*", FIELD)).otherwise(even)
-    return F.split(masked, "\n")
+def _masked(line: Column) -> Column:
+    """The line with every word that holds a digit replaced by a mark."""
+    return F.when(line.rlike("[0-9]"), F.regexp_replace(line, r"(?<!\S)[^\s0-9]*+[0-9]\S*", FIELD)).otherwise(line)
 
 
 def _leaf(words: Column) -> Column:
@@ -38,8 +36,8 @@ def _leaf(words: Column) -> Column:
 def _exploded(documents: DataFrame, min_words: int) -> DataFrame:
     """One row for each line of enough words: its document's row, its number, its words."""
     lines = documents.select("id", "row", "family", F.posexplode("lines").alias("number", "line"))
-    split = lines.withColumn("words", F.split(F.trim("line"), " +"))
-    return split.where(F.size("words") >= min_words)
+    masked = lines.select("id", "row", "family", "number", _masked(F.col("line")).alias("line"))
+    return masked.withColumn("words", F.split("line", " ")).where(F.size("words") >= min_words)
 
 
 def _recurring_lines(
@@ -113,12 +111,12 @@ def drop_recurring_lines(
     """
     text = F.coalesce(F.col(text_column), F.lit(""))
     rows = documents.select(
-        F.struct("*").alias("document"),
+        F.struct(*(c for c in documents.columns if c != text_column)).alias("document"),
         F.col(id_column).cast("long").alias("id"),
         F.col(text_column).alias("text"),
         F.xxhash64(text).alias("row"),
     )
-    split = rows.select("id", "row", _lines(F.coalesce("text", F.lit(""))).alias("lines"))
+    split = rows.select("id", "row", F.split(F.coalesce("text", F.lit("")), "\n").alias("lines"))
     exploded = _exploded(split.withColumn("family", F.array_min(F.transform("lines", lambda x: F.xxhash64(x)))), min_words)
     lines = materialize(
         exploded.select(
