@@ -6,6 +6,7 @@ import math
 
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from tradestat.plans import facts as FA
 from tradestat.sources.records import load_table
@@ -60,3 +61,14 @@ def test_deciles_are_ordered_values_near_their_ranks(facts, facts_pd):
         assert list(mine["value"]) == sorted(mine["value"])
         for q, v in zip(mine["q"], mine["value"]):
             assert _rank_ok(values, v, math.ceil(q * len(values) / 10)), (year, q)
+
+
+def test_distinct_codes_of_thousands_of_small_groups(spark):
+    groups = spark.range(4000).select(F.col("id").cast("int").alias("year"), (20 + F.col("id") % 41).cast("int").alias("exact"))
+    facts = groups.select(
+        F.lit("Brazil").alias("country"),
+        "year",
+        F.explode(F.transform(F.sequence(F.lit(1), "exact"), lambda i: F.sha1(F.concat_ws(":", "year", i)))).alias("commodity_code"),
+    )
+    found = FA.approx_distinct_commodities(facts).join(groups, "year")
+    assert found.where(F.abs(F.col("n_codes") - F.col("exact")) > F.greatest(F.lit(1), F.col("exact") * 0.05)).count() == 0

@@ -8,6 +8,7 @@ from tests.sample import EXPECTED_REPORTS, HEADER, LINES
 from tests.test_files import write_file
 from tests.test_report_jobs import written_lines
 from tradestat.cli import run
+from tradestat.sources.files import scan_lines
 
 
 def test_reports_from_text_files(spark, scratch):
@@ -67,3 +68,28 @@ def test_single_report_command_writes_exactly_the_given_folder(spark, scratch):
     write_file(bad, "b.csv", [HEADER, LINES[1].replace(";100;", ";abc;")])
     assert run(spark, ["report", "country_mean_value_report", "--input", bad, "--output", os.path.join(scratch, "m")]) == 1
     assert not os.path.exists(os.path.join(scratch, "m"))
+
+
+def test_reports_from_every_kind_of_store(spark, scratch):
+    """Two files that arrive one after the other both count, however they were stored."""
+    inbox, lines = os.path.join(scratch, "in"), os.path.join(scratch, "lines")
+    os.makedirs(inbox)
+    for n in (1, 2):
+        write_file(inbox, f"{n}.csv", LINES)
+        for kind, landing in (("text", inbox), ("lines", lines)):
+            if kind == "lines":
+                scan_lines(spark, os.path.join(inbox, f"{n}.csv")).write.mode("append").parquet(lines)
+            args = ["stream", "ingest", "--landing-format", kind, "--landing", landing, "--once"]
+            args += ["--output", os.path.join(scratch, kind), "--checkpoint", os.path.join(scratch, f"checkpoint-{kind}")]
+            assert run(spark, args) == 0
+    batch = ["ingest", "--input", inbox, "--records", os.path.join(scratch, "batch", "records")]
+    assert run(spark, batch + ["--quarantine", os.path.join(scratch, "quarantine")]) == 0
+    written = []
+    for kind in ("batch", "text", "lines"):
+        out = os.path.join(scratch, f"out-{kind}")
+        args = ["reports", "--format", "records", "--input", os.path.join(scratch, kind, "records"), "--output", out]
+        assert run(spark, args) == 0
+        written.append({name: written_lines(os.path.join(out, name)) for name in EXPECTED_REPORTS})
+    assert written[0] == written[1] == written[2]
+    one = int(EXPECTED_REPORTS["country_count_report"][0].split("\t")[1])
+    assert written[0]["country_count_report"] == [f"Brazil\t{2 * one}"]

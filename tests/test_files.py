@@ -6,7 +6,7 @@ import gzip
 import os
 
 from tests.sample import ACCEPTED_LINES, HEADER, LINES
-from tradestat.sources.files import scan_lines
+from tradestat.sources.files import read_text_folder, scan_lines
 from tradestat.sources.lines import read_trade_files
 
 
@@ -54,3 +54,24 @@ def test_line_numbers_survive_many_input_splits(spark, scratch):
         assert numbered[("big.csv", i + 2)] == rows[i]
     assert numbered[("big.csv", 1)] == HEADER
     assert numbered[("small.csv", 11)] == rows[9]
+
+
+def test_line_numbers_do_not_depend_on_parallelism(spark, scratch):
+    write_file(scratch, "big.csv", [f"line {i}" for i in range(80_000)])
+    key = "spark.sql.leafNodeDefaultParallelism"
+    try:
+        spark.conf.set(key, "4")
+        lines = scan_lines(spark, scratch)
+        spark.conf.set(key, "16")
+        rows = lines.select("line_no", "line").collect()
+    finally:
+        spark.conf.unset(key)
+    assert sorted(rows) == [(i + 1, f"line {i}") for i in range(80_000)]
+
+
+def test_folder_of_text_files(spark, scratch):
+    os.makedirs(os.path.join(scratch, "in", "a b+c", "2017%"))
+    write_file(os.path.join(scratch, "in"), "a b+c/2017%/é.csv", LINES)
+    rows = read_text_folder(spark, os.path.join(scratch, "in")).collect()
+    assert {r.file_name for r in rows} == {"a b+c/2017%/é.csv"}
+    assert len(rows) == ACCEPTED_LINES

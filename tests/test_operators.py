@@ -24,6 +24,7 @@ from tradestat.operators import (
     sort_by_year_country,
     unpivot_stats,
 )
+from tradestat.functions.numbers import is_decimal_text, is_integer_text, parse_measure, parse_year
 from tradestat.sources.lines import skip_header, split_fields
 
 
@@ -37,11 +38,11 @@ def test_skip_header_drops_only_line_one(spark):
 
 
 def test_field_count_filter_and_positional_projection(split_lines):
-    # Raw arrays keep trailing empty fields, so only exact ten-field lines pass here.
+    # A line may end in further empty fields, but not lack its last one.
     ten = filter_field_count(split_lines, "f", 10)
-    assert sorted(r.line_no for r in ten.collect()) == [2, 3, 4, 5, 6, 7, 8, 9, 10, 11, 14, 15, 16]
+    assert sorted(r.line_no for r in ten.collect()) == [2, 3, 4, 5, 6, 7, 8, 9, 10, 13, 14, 15, 16]
     picked = project_fields(ten, {"country": 0, "amount": 8, "missing": 20}).collect()
-    assert {r.country for r in picked} == {"Brazil", None, "brazil", "Côte d'Ivoire", "Czech Rep."}
+    assert {r.country for r in picked} == {"Brazil", None, "brazil", "Côte d'Ivoire", "Czech Rep.", "Chile"}
     assert all(r.missing is None for r in picked)
 
 
@@ -85,8 +86,7 @@ def test_number_text_patterns(spark):
     df = spark.createDataFrame([(t,) for t in texts], "t string")
     got = {r.t: (r.i, r.d) for r in df.select("t", is_integer_text("t").alias("i"), is_decimal_text("t").alias("d")).collect()}
     assert [t for t in texts if got[t][0]] == ["12", "-3", "+4"]
-    # The parser would read ".5" and "5.", but the check wants digits on both sides of the point.
-    assert [t for t in texts if got[t][1]] == ["12", "-3", "+4", "1.5E8", "2.675", "1e-3", "NaN", "-Infinity"]
+    assert [t for t in texts if got[t][1]] == ["12", "-3", "+4", "1.5E8", "2.675", ".5", "5.", "1e-3", "NaN", "-Infinity"]
 
 
 def test_sorts(spark):
@@ -143,3 +143,18 @@ def test_range_text_rounds_half_up_from_the_shortest_decimal(spark, values):
         return "-" + text[1:] if text.startswith("-") else text
 
     assert got == [f"Min: {two(v)}, Max: {two(v)}" for v in values]
+
+
+@pytest.mark.parametrize("text", [" 5 ", "5d", "0x1p3", "inf", " 2007 ", "2007\r", "5\u2028", ".", ""])
+def test_unusual_numbers_fail(spark, text):
+    rows = spark.createDataFrame([(text,)], "v string")
+    for parse in (parse_measure, parse_year):
+        with pytest.raises(Exception, match="not a"):
+            rows.select(parse("v")).collect()
+    assert not rows.select(is_decimal_text("v")).first()[0]
+    assert not rows.select(is_integer_text("v")).first()[0]
+
+
+def test_numbers_in_all_permitted_forms(spark):
+    rows = spark.createDataFrame([("+1.5E8",), (".5",), ("5.",), ("-Infinity",), ("02007",)], "v string")
+    assert [r[0] for r in rows.select(parse_measure("v")).collect()] == [1.5e8, 0.5, 5.0, float("-inf"), 2007.0]

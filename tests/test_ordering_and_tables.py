@@ -13,7 +13,7 @@ from tests.sample import LINES, lines_frame
 from tradestat.plans import jobs as J
 from tradestat.plans import quality as Q
 from tradestat.schema import LINES_SCHEMA
-from tradestat.sinks.tables import read_snapshot, snapshot_ids, write_snapshot
+from tradestat.sinks.tables import read_batches, read_snapshot, snapshot_ids, write_snapshot
 from tradestat.sources.records import load_table
 
 
@@ -83,3 +83,12 @@ def test_resent_files_against_brute_force(spark):
         if len(same) > 1 and name != original:
             expected.append((name, at[name], original, len(content[name])))
     assert got == sorted(expected)
+
+
+def test_unfinished_snapshots_are_not_read(spark, scratch):
+    table = f"{scratch}/table"
+    write_snapshot(spark.range(5), table, "000000000000-a")  # what a crash left: no marker
+    os.remove(f"{table}/snapshot=000000000000-a/_SUCCESS")
+    write_snapshot(spark.range(10), table, "000000000000-b")
+    assert snapshot_ids(spark, table) == ["000000000000-b"]
+    assert read_batches(spark, table).count() == 10

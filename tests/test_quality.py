@@ -28,8 +28,6 @@ def test_number_text_check(spark):
         ("year", "20x6"): (1, 1),
         ("trade_value", "1,5"): (1, 1),
         ("amount", " 5"): (1, 1),
-        ("trade_value", ".5"): (1, 1),
-        ("amount", "5."): (1, 1),
     }
 
 

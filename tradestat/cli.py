@@ -30,7 +30,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tradestat.plans import jobs as J
 from tradestat.session import build_session, checkpoint_root
-from tradestat.sinks.tables import read_snapshot
+from tradestat.sinks.tables import read_stored
 from tradestat.sources.files import scan_lines
 from tradestat.sources.lines import SEPARATOR, accepted_records
 from tradestat.sources.records import facts_as_records
@@ -122,7 +122,7 @@ def run(spark: SparkSession, argv: list[str]) -> int:
                 spark, spark.read.parquet(args.input), args.output, names, args.decimal, **_params(args)
             )
         elif args.format == "records":
-            result = J.reports_from_records(spark, read_snapshot(spark, args.input), args.output, names, args.decimal, **_params(args))
+            result = J.reports_from_records(spark, read_stored(spark, args.input), args.output, names, args.decimal, **_params(args))
         else:
             result = J.all_reports_job(
                 spark, _lines(spark, args.input, args.format), args.output, names, args.sep, args.decimal, **_params(args)
@@ -134,9 +134,9 @@ def run(spark: SparkSession, argv: list[str]) -> int:
         return 0 if result.ok else 1
     if args.command == "report":
         if args.format == "facts":
-            records = facts_as_records(spark.read.parquet(args.input)).where("category IS NOT NULL")
+            records = facts_as_records(spark.read.parquet(args.input)).where("category <> ''")
         elif args.format == "records":
-            records = read_snapshot(spark, args.input)
+            records = read_stored(spark, args.input)
         else:
             records = accepted_records(_lines(spark, args.input, args.format), args.sep, keep=())
         try:

@@ -3,8 +3,9 @@
 Reports parse a number only for the rows they select, and a selected field
 that is not a number fails the job: a silently skipped bad value would change
 a mean or a range without anyone noticing.  The failure does not depend on the
-session's ANSI setting: ``try_cast`` finds bad text and ``raise_error`` stops
-the task with the offending text in the message.
+session's ANSI setting: the text is held against a pattern and ``raise_error`` stops
+the task with the offending text in the message.  The pattern is needed because a cast
+also reads texts such as ``' 5 '``, ``5d`` or ``inf``.
 """
 
 from __future__ import annotations
@@ -13,39 +14,49 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # An optionally signed run of decimal digits.
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
+INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
 
-# A decimal number: optional sign, digits with an optional fraction, an
-# optional exponent; or the words NaN and Infinity, signed or not.
-DECIMAL_PATTERN = r"^[+-]?(NaN|Infinity|[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?)$"
+# A decimal number: optional sign, digits with at most one point before, among or
+# after them, an optional exponent; or the words NaN and Infinity, signed or not.
+DECIMAL_PATTERN = r"^[+-]?(NaN|Infinity|([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?)\z"
 
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def _parsed(c: Column, kind: str, pattern: str) -> Column:
+    # The type is known when the query is planned, so numeric columns are not tested as text.
+    return F.when((F.typeof(c) != "string") | c.cast("string").rlike(pattern), c.try_cast(kind))
+
+
+def measure_or_null(c: Column | str) -> Column:
+    """Text to double; NULL for anything that is not a decimal number."""
+    return _parsed(_col(c), "double", DECIMAL_PATTERN)
+
+
+def year_or_null(c: Column | str) -> Column:
+    """Text to int; NULL for anything that is not a run of digits, or too large."""
+    return _parsed(_col(c), "int", INTEGER_PATTERN)
+
+
+def _required(c: Column, parsed: Column, message: str) -> Column:
+    error = F.raise_error(F.concat(F.lit(f"{message}: '"), c.cast("string"), F.lit("'")))
+    return F.when(c.isNotNull(), F.coalesce(parsed, error))
+
+
 def parse_measure(c: Column | str, name: str = "value") -> Column:
     """Text to double; NULL stays NULL and any other non-number fails.
 
     Accepts forms such as ``1.5E8``, ``NaN`` and ``Infinity``.  Applied to a
     column that is already numeric it is a plain cast.
     """
-    c = _col(c)
-    parsed = c.try_cast("double")
-    return F.when(c.isNull(), F.lit(None).cast("double")).when(
-        parsed.isNull(),
-        F.raise_error(F.concat(F.lit(f"not a number in {name}: '"), c.cast("string"), F.lit("'"))),
-    ).otherwise(parsed)
+    return _required(_col(c), measure_or_null(c), f"not a number in {name}")
 
 
 def parse_year(c: Column | str, name: str = "year") -> Column:
     """Text to int (``'02007'`` gives 2007); NULL stays NULL, bad text fails."""
-    c = _col(c)
-    parsed = c.try_cast("int")
-    return F.when(c.isNull(), F.lit(None).cast("int")).when(
-        parsed.isNull(),
-        F.raise_error(F.concat(F.lit(f"not an integer in {name}: '"), c.cast("string"), F.lit("'"))),
-    ).otherwise(parsed)
+    return _required(_col(c), year_or_null(c), f"not an integer in {name}")
 
 
 def nan_to_null(c: Column | str) -> Column:

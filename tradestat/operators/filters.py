@@ -45,8 +45,9 @@ def filter_equals(df: DataFrame, **values: object) -> DataFrame:
 
 
 def filter_field_count(df: DataFrame, fields_col: str = "f", n: int = RECORD_WIDTH) -> DataFrame:
-    """Rows whose field array has exactly ``n`` elements."""
-    return df.where(F.size(fields_col) == n)
+    """Rows with exactly ``n`` fields; empty fields at the end do not count."""
+    last = F.array_max(F.transform(fields_col, lambda x, i: F.when(x != "", i + 1).otherwise(0)))
+    return df.where(last == n)
 
 
 def project_fields(df: DataFrame, names: dict[str, int], fields_col: str = "f") -> DataFrame:

@@ -7,7 +7,7 @@ the shuffle, so the shuffle carries about one row per report group per task,
 and nothing is written besides the reports themselves -- no staged copy of
 the input.
 
-Numbers are parsed with ``try_cast``: a selected value that is not a number
+A selected value that is not a number
 marks its report's groups as bad, and only that report fails; the others
 are still written.
 """
@@ -19,7 +19,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tradestat.functions.numbers import nan_to_null
+from tradestat.functions.numbers import measure_or_null, nan_to_null, year_or_null
 from tradestat.plans import reports as R
 
 
@@ -50,10 +50,10 @@ def _tags(p: Params, text_cols: set[str]) -> list[Column]:
     def present(*cols: str) -> Column:
         return _present(text_cols, *cols)
 
-    value = F.col("trade_value").try_cast("double")
+    value = measure_or_null("trade_value")
     bad_value = F.col("trade_value").isNotNull() & value.isNull()
-    amount = F.col("amount").try_cast("double")
-    year_int = F.col("year").try_cast("int")
+    amount = measure_or_null("amount")
+    year_int = year_or_null("year")
     bad_amount = (F.col("amount").isNotNull() & amount.isNull()) | year_int.isNull()
     none_d = F.lit(None).cast("double")
     none_s = F.lit(None).cast("string")

@@ -23,9 +23,9 @@ from tradestat.schema import FIELDS
 
 TOTAL_CODE = "TOTAL"
 
-# Relative standard deviation of the distinct-count sketch; 1% keeps the
-# estimate within 5% of the exact count with a wide margin.
-DISTINCT_RSD = 0.01
+# Size of the distinct-count sketch as a power of two: a standard error of 0.6%, and
+# exact as long as a group has few codes, when the sketch is small too.
+DISTINCT_SIZE = 14
 
 # Quantile summary accuracy: rank error at most n / accuracy.  The results
 # must lie within 1% of the group size; 1,000 keeps a tenfold margin while the
@@ -161,11 +161,11 @@ def duplicate_records_report(facts: DataFrame) -> DataFrame:
     )
 
 
-def approx_distinct_commodities(facts: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
-    """Estimated distinct commodity codes per (country, year), by HyperLogLog++."""
+def approx_distinct_commodities(facts: DataFrame, size: int = DISTINCT_SIZE) -> DataFrame:
+    """Estimated distinct commodity codes per (country, year), by a HyperLogLog sketch."""
     rows = filter_required(facts, ["country", "year", "commodity_code"])
     return rows.groupBy("country", "year").agg(
-        F.approx_count_distinct("commodity_code", rsd).cast("long").alias("n_codes")
+        F.hll_sketch_estimate(F.hll_sketch_agg("commodity_code", F.lit(size))).cast("long").alias("n_codes")
     )
 
 

@@ -205,10 +205,10 @@ def reports_from_stored_table(
 ) -> JobResult:
     """The report files from a typed, stored trade table instead of raw files.
 
-    A row whose category is NULL is left out of every report, as a delivered
+    A row whose category is NULL or empty is left out of every report, as a delivered
     line with an empty category would be.
     """
-    records = facts_as_records(facts).where(F.col("category").isNotNull())
+    records = facts_as_records(facts).where(F.col("category") != "")
     return _run_reports(spark, records, output_root, reports, decimal, params)
 
 

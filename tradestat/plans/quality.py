@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tradestat.functions.numbers import is_decimal_text, is_integer_text
 from tradestat.functions.text import strip_line_end
 from tradestat.schema import FIELDS, HEADER_LINE_NO
-from tradestat.session import materialize
+from tradestat.session import materialize, store
 from tradestat.sources.lines import (
     ACCEPTED,
     SEPARATOR,
@@ -51,22 +51,23 @@ def duplicate_lines_report(lines: DataFrame, sep: str = SEPARATOR) -> DataFrame:
     """Records accepted more than once: their fields, occurrences and files.
 
     Two records are the same when all ten fields are equal (NULL equal to
-    NULL).  Spark plans the distinct file count as a second aggregation over
-    (record, file) pairs that were already combined per task.
+    NULL).  Most records occur once.  So hashes of all records are counted first, and only
+    records whose hash occurs again are compared by their fields.
     """
     records = read_trade_files(lines, sep)
+    hashes = [F.xxhash64(F.lit(part), *FIELDS).alias(part) for part in ("_a", "_b")]
+    again = store(
+        records.select(*hashes).groupBy("_a", "_b").count().where(F.col("count") > 1).select("_a", "_b"), "repeated"
+    )
+    repeated = records.select("*", *hashes).join(again, ["_a", "_b"], "left_semi")
     return (
-        records.groupBy(*FIELDS)
+        repeated.groupBy(*FIELDS)
         .agg(F.count(F.lit(1)).alias("occurrences"), F.count_distinct("file_name").alias("files"))
         .where(F.col("occurrences") > 1)
     )
 
 
-# Largest per-file table broadcast to the line scan (rows; one row per file).
-FILE_TABLE_BROADCAST_LIMIT = 2_000_000
-
-
-def resent_files(lines: DataFrame, broadcast_limit: int = FILE_TABLE_BROADCAST_LIMIT) -> DataFrame:
+def resent_files(lines: DataFrame) -> DataFrame:
     """Files whose data lines repeat an earlier delivered file exactly.
 
     A file's content is its lines after line 1, in order, without a final
@@ -79,9 +80,8 @@ def resent_files(lines: DataFrame, broadcast_limit: int = FILE_TABLE_BROADCAST_L
     match.
 
     Only lines of files in some candidate pair take part in the verification:
-    a semi-join with the per-file candidate table (one row per file, broadcast
-    when its checked row count is small) drops all other lines before the
-    shuffle.
+    a semi-join with the per-file candidate table (one row per file) drops all
+    other lines.
     """
     data = F.col("line_no") != HEADER_LINE_NO
     text = strip_line_end(F.col("line"))
@@ -93,6 +93,7 @@ def resent_files(lines: DataFrame, broadcast_limit: int = FILE_TABLE_BROADCAST_L
         F.coalesce(F.bit_xor(F.when(data, h1)), F.lit(0)).alias("_h1"),
         F.coalesce(F.bit_xor(F.when(data, h2)), F.lit(0)).alias("_h2"),
     )
+    files = materialize(files)  # one row for each file, used on both sides of a join
     fingerprint = ["data_lines", "_h1", "_h2"]
     originals = files.groupBy(*fingerprint).agg(
         F.min(F.struct("delivered_at", "file_name")).alias("_orig"), F.count(F.lit(1)).alias("_members")
@@ -102,19 +103,17 @@ def resent_files(lines: DataFrame, broadcast_limit: int = FILE_TABLE_BROADCAST_L
         .where(F.col("file_name") != F.col("_orig.file_name"))
         .select("file_name", "delivered_at", F.col("_orig.file_name").alias("copy_of"), "data_lines")
     )
-    # The candidate table has at most one row per file; materialize it once.
-    candidates = materialize(candidates)
-    involved = candidates.select("file_name").union(candidates.select(F.col("copy_of").alias("file_name"))).distinct()
-    small = candidates.count() * 2 <= broadcast_limit
-    pairs = F.broadcast(candidates.select("file_name", "copy_of")) if small else candidates.select("file_name", "copy_of")
-    involved = F.broadcast(involved) if small else involved
+    candidates = store(candidates, "candidates")
+    pairs = candidates.select("file_name", "copy_of")
+    originals = candidates.select(F.col("copy_of").alias("file_name")).distinct()
+    involved = store(candidates.select("file_name").union(originals).distinct(), "involved")
     body = (
         lines.where(data)
         .join(involved, "file_name", "left_semi")
         .select("file_name", "line_no", text.alias("_text"))
     )
     copy_lines = body.join(pairs, "file_name")
-    orig_lines = body.select(F.col("file_name").alias("copy_of"), "line_no", F.col("_text").alias("_orig_text"))
+    orig_lines = body.join(originals, "file_name", "left_semi").select(F.col("file_name").alias("copy_of"), "line_no", F.col("_text").alias("_orig_text"))
     matched = (
         copy_lines.join(orig_lines, ["copy_of", "line_no"])
         .where(F.col("_text") == F.col("_orig_text"))

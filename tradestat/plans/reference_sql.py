@@ -156,13 +156,13 @@ NUMBER_TEXT_CHECK = over_lines(
     "    WHERE year IS NOT NULL AND NOT regexp_full_match(year, '[+-]?[0-9]+')\n"
     "  UNION ALL SELECT file_name, 'trade_value', trade_value FROM accepted\n"
     "    WHERE trade_value IS NOT NULL AND NOT regexp_full_match(trade_value, "
-    "'[+-]?(NaN|Infinity|[0-9]+(\\.[0-9]+)?([eE][+-]?[0-9]+)?)')\n"
+    "'[+-]?(NaN|Infinity|([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?)')\n"
     "  UNION ALL SELECT file_name, 'weight', weight FROM accepted\n"
     "    WHERE weight IS NOT NULL AND NOT regexp_full_match(weight, "
-    "'[+-]?(NaN|Infinity|[0-9]+(\\.[0-9]+)?([eE][+-]?[0-9]+)?)')\n"
+    "'[+-]?(NaN|Infinity|([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?)')\n"
     "  UNION ALL SELECT file_name, 'amount', amount FROM accepted\n"
     "    WHERE amount IS NOT NULL AND NOT regexp_full_match(amount, "
-    "'[+-]?(NaN|Infinity|[0-9]+(\\.[0-9]+)?([eE][+-]?[0-9]+)?)')\n"
+    "'[+-]?(NaN|Infinity|([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?)')\n"
     ") GROUP BY field, value"
 )
 

@@ -31,7 +31,6 @@ LINES_SCHEMA = T.StructType(
 )
 
 # Ten-field text records: every field is kept as the exact text delivered.
-RECORD_SCHEMA = T.StructType([T.StructField(f, T.StringType(), True) for f in FIELDS])
 
 # Typed trade facts.
 FACT_SCHEMA = T.StructType(

@@ -49,11 +49,16 @@ def build_session(
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The session's checkpoint folder, set to a fresh local one if unset."""
+    """The session's checkpoint folder; a local session without one gets a fresh one.
+
+    On a cluster it must be set, because executors share no local folder.
+    """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.split("[")[0] == "local":
+            raise ValueError("spark.checkpoint.dir must name a folder that all executors share")
         root = tempfile.mkdtemp(prefix="tradestat-checkpoint-")
         spark.conf.set("spark.checkpoint.dir", root)
     if spark.sparkContext.getCheckpointDir() is None:
@@ -100,3 +105,14 @@ def work_root(spark: SparkSession, name: str) -> str:
     """A new, unique folder path under the checkpoint root for one run."""
     stamp = time.strftime("%Y%m%dT%H%M%S", time.gmtime())
     return f"{checkpoint_root(spark)}/tradestat/{name}/{stamp}-{uuid.uuid4().hex[:12]}"
+
+
+def store(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` under the shared working folder and return the stored table.
+
+    Like :func:`materialize`, and Spark then knows the table's size, so joins with it are
+    planned by bytes: a small table is broadcast, a large one is not.
+    """
+    path = work_root(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)

@@ -4,9 +4,9 @@ A table is a folder of snapshots, ``<path>/snapshot=<id>``, each written in
 full by one run (or, for a table appended by a stream, by one micro-batch;
 see :func:`read_batches`).  Ids sort by creation time, and readers take the newest
 snapshot, so running a job again replaces what readers see without appending
-a second copy and without removing earlier files.  An interrupted write
-leaves no visible files (Spark's commit protocol publishes a snapshot's files
-only when the job commits).
+a second copy and without removing earlier files.  A snapshot counts only once its
+``_SUCCESS`` marker exists, which Spark writes last; what an interrupted write left is
+never read.
 """
 
 from __future__ import annotations
@@ -30,14 +30,16 @@ def new_snapshot_id() -> str:
 def write_snapshot(df: DataFrame, path: str, snapshot_id: str | None = None) -> str:
     """Write ``df`` as a new snapshot of the table at ``path``; return its id."""
     sid = snapshot_id or new_snapshot_id()
-    df.write.mode("errorifexists").parquet(f"{path.rstrip('/')}/snapshot={sid}")
+    marked = df.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+    marked.mode("errorifexists").parquet(f"{path.rstrip('/')}/snapshot={sid}")
     return sid
 
 
 def snapshot_ids(spark: SparkSession, path: str) -> list[str]:
-    """Ids of the committed snapshots of a table, oldest first (file listing only)."""
-    files = spark.read.parquet(path).inputFiles()
-    return sorted({m.group(1) for f in files if (m := _SNAPSHOT.search(f))})
+    """Ids of the finished snapshots of a table, oldest first; lists markers, not data files."""
+    pattern = spark._jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}/snapshot=*/_SUCCESS")
+    found = pattern.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(pattern) or []
+    return sorted(_SNAPSHOT.search(f.getPath().toString())[1] for f in found)
 
 
 def read_batches(spark: SparkSession, path: str) -> DataFrame:
@@ -49,7 +51,8 @@ def read_batches(spark: SparkSession, path: str) -> DataFrame:
     """
     chosen: dict[str, str] = {}
     for sid in snapshot_ids(spark, path):
-        chosen.setdefault(sid.split("-", 1)[0], sid)
+        if (batch := sid.split("-", 1)[0]).isdigit():
+            chosen.setdefault(batch, sid)
     base = path.rstrip("/")
     return spark.read.option("basePath", base).parquet(*[f"{base}/snapshot={sid}" for sid in chosen.values()]).drop("snapshot")
 
@@ -58,3 +61,20 @@ def read_snapshot(spark: SparkSession, path: str, snapshot_id: str | None = None
     """The given snapshot of a table, or its newest one."""
     sid = snapshot_id or snapshot_ids(spark, path)[-1]
     return spark.read.parquet(f"{path.rstrip('/')}/snapshot={sid}")
+
+
+def read_stored(spark: SparkSession, path: str) -> DataFrame:
+    """Everything stored at ``path``, however it was written.
+
+    That is the newest snapshot of a batch job, every batch of a stream that writes
+    snapshots, or the files of a stream that appends to one folder.
+    """
+    ids = snapshot_ids(spark, path)
+    batches = [i for i in ids if i.split("-", 1)[0].isdigit()]
+    whole = [i for i in ids if i not in batches]
+    if not ids:
+        return spark.read.parquet(path)
+    if not batches:
+        return read_snapshot(spark, path, whole[-1])
+    stored = read_batches(spark, path)
+    return stored.unionByName(read_snapshot(spark, path, whole[-1])) if whole else stored

@@ -1,9 +1,8 @@
 """Readers: raw delivered files, delivered-line tables, record and fact tables."""
 
-from tradestat.sources.files import scan_lines
+from tradestat.sources.files import read_text_folder, scan_lines
 from tradestat.sources.lines import (
     accepted_records,
-    classify_lines,
     field_count,
     parsed_lines,
     quarantined_lines,
@@ -20,9 +19,9 @@ from tradestat.sources.records import (
 )
 
 __all__ = [
+    "read_text_folder",
     "scan_lines",
     "accepted_records",
-    "classify_lines",
     "field_count",
     "parsed_lines",
     "quarantined_lines",

@@ -12,12 +12,11 @@ position in its block is its id minus the smallest id of the block.  A small
 per-block table (one row per input split, not per line) holds each block's
 line count; a running sum over the blocks of a file, ordered by their byte
 offset, gives the number of lines before each block.  Joining that table back
-gives every line its 1-based number within its file.  The block table has one
-row per input split, so its size is bounded by input bytes divided by
-``spark.sql.files.maxPartitionBytes``; it is broadcast only when its checked
-row count is below ``broadcast_limit``.  Numbering therefore reads the text
-twice (once to count lines per split, once to number them); ingesting once
-into a columnar record table spares later jobs both reads.
+gives every line its 1-based number within its file.
+
+Where a file is split depends on the cores at hand, which may change between two scans.  So the text is
+read once and stored with its blocks and row ids under the shared working folder; everything
+else works on that copy.
 """
 
 from __future__ import annotations
@@ -25,13 +24,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tradestat.session import materialize
-
-# Largest block table that is broadcast to the line scan (rows, each ~100 bytes).
-DEFAULT_BROADCAST_LIMIT = 1_000_000
+from tradestat.session import store
+from tradestat.sources.lines import SEPARATOR, read_trade_files
 
 
-def number_lines(raw: DataFrame, broadcast_limit: int = DEFAULT_BROADCAST_LIMIT) -> DataFrame:
+def number_lines(raw: DataFrame) -> DataFrame:
     """Give every line of a text scan its 1-based number within its file.
 
     ``raw`` must be a text scan with ``file_name``, ``_block`` (the byte
@@ -40,17 +37,13 @@ def number_lines(raw: DataFrame, broadcast_limit: int = DEFAULT_BROADCAST_LIMIT)
     the order of lines within each split.  Other columns are kept.
     """
     extra = [c for c in raw.columns if c not in ("file_name", "_block", "line")]
-    with_id = raw.withColumn("_rid", F.monotonically_increasing_id())
+    with_id = store(raw.withColumn("_rid", F.monotonically_increasing_id()), "lines")
     blocks = with_id.groupBy("file_name", "_block").agg(F.min("_rid").alias("_first"), F.count(F.lit(1)).alias("_n"))
     before = Window.partitionBy("file_name").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
-    blocks = blocks.select(
-        "file_name", "_block", "_first", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before")
+    blocks = store(
+        blocks.select("file_name", "_block", "_first", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before")),
+        "blocks",
     )
-    # The block table is tiny next to the lines; cut its lineage so the size
-    # check and the join do not rescan the input.
-    blocks = materialize(blocks)
-    if blocks.count() <= broadcast_limit:
-        blocks = F.broadcast(blocks)
     return with_id.join(blocks, ["file_name", "_block"]).select(
         "file_name",
         (F.col("_before") + (F.col("_rid") - F.col("_first")) + 1).alias("line_no"),
@@ -69,16 +62,27 @@ def text_scan_columns() -> list:
     ]
 
 
-def scan_lines(
-    spark: SparkSession,
-    path: str | list[str],
-    broadcast_limit: int = DEFAULT_BROADCAST_LIMIT,
-) -> DataFrame:
+def scan_lines(spark: SparkSession, path: str | list[str], recursive: bool = False) -> DataFrame:
     """Lines of text files with their file and 1-based line number.
 
     Returns ``file_name`` (the file's path), ``line_no``, ``line`` (without its
-    line end) and ``delivered_at`` (the file's modification time).
+    line end) and ``delivered_at`` (the file's modification time).  With ``recursive``
+    the files of all folders below are read too.
     """
     paths = [path] if isinstance(path, str) else list(path)
-    raw = spark.read.text(paths).select(*text_scan_columns())
-    return number_lines(raw, broadcast_limit)
+    reader = spark.read.option("recursiveFileLookup", str(recursive).lower())
+    raw = reader.text(paths).select(*text_scan_columns())
+    return number_lines(raw)
+
+
+def read_text_folder(spark: SparkSession, folder: str, sep: str = SEPARATOR) -> DataFrame:
+    """Records of all delivered text files below a folder, with their file and line number.
+
+    ``file_name`` is the file's path below the folder.  Fails if the folder does not exist.
+    """
+    root = spark._jvm.org.apache.hadoop.fs.Path(folder).toUri().getPath().rstrip("/") + "/"
+    # The scan gives escaped paths, in which a plus sign stands for itself.
+    whole = F.url_decode(F.replace(F.col("file_name"), F.lit("+"), F.lit("%2B")))
+    below = F.substring(whole, F.locate(root, whole) + len(root), F.length(whole))
+    records = read_trade_files(scan_lines(spark, folder, recursive=True), sep)
+    return records.withColumn("file_name", below)

@@ -184,8 +184,3 @@ def quarantined_lines(lines: DataFrame, sep: str = SEPARATOR) -> DataFrame:
         strip_line_end(F.col("line")).alias("line"),
         field_count("line", sep).alias("n_fields"),
     ).withColumn("reason", F.when(F.col("n_fields") < RECORD_WIDTH, F.lit(TOO_FEW)).otherwise(F.lit(TOO_MANY)))
-
-
-def classify_lines(lines: DataFrame, sep: str = SEPARATOR, keep: tuple[str, ...] = ("file_name", "line_no")) -> DataFrame:
-    """Data lines (line 1 of each file excluded) as ``keep`` columns and their ``status``."""
-    return parsed_lines(lines, sep, keep).select(*keep, F.col("_status").alias("status"))

@@ -107,7 +107,7 @@ def start_report(
         aggregate = compute(accepted_records(lines, sep, keep=()), **{k: v for k, v in params.items() if k in names})
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        write_snapshot(shape(batch).coalesce(1), output_path, f"{batch_id:012d}-{new_snapshot_id()}")
+        write_snapshot(shape(batch).repartition(1), output_path, f"{batch_id:012d}-{new_snapshot_id()}")
 
     writer = (
         aggregate.writeStream.outputMode("complete")

@@ -112,7 +112,7 @@ def start_text_report(
             partial = materialize(combined_aggregate(records, known).where(F.col("report") == name))
             if partial.where(F.col("bad") > 0).limit(1).count():
                 raise ValueError(f"{report}: a selected value is not a number (batch {batch_id})")
-        write_snapshot(partial.coalesce(1), output_path, f"{batch_id:012d}-{new_snapshot_id()}")
+        write_snapshot(partial.repartition(1), output_path, f"{batch_id:012d}-{new_snapshot_id()}")
 
     writer = (
         stream_text_files(spark, landing, max_files_per_trigger)
