@@ -33,6 +33,11 @@ def _leaf(words: Column) -> Column:
     return F.xxhash64(F.size(words), *(F.get(words, F.lit(i)) for i in range(LEADING_WORDS)))
 
 
+def _longest(lines: Column) -> Column:
+    """A hash of the longest line, which stands for the document and all its copies."""
+    return F.array_max(F.transform(lines, lambda x: F.struct(F.length(x).alias("length"), F.xxhash64(x).alias("hash"))))["hash"]
+
+
 def _exploded(documents: DataFrame, min_words: int) -> DataFrame:
     """One row for each line of enough words: its document's row, its number, its words."""
     lines = documents.select("id", "row", "family", F.posexplode("lines").alias("number", "line"))
@@ -103,7 +108,7 @@ def drop_recurring_lines(
     A template recurs if at least ``min_documents`` documents hold it and at least ``constant_share`` of its
     words are constant.  Its first occurrence, by id and line, stays, so nothing is lost from the corpus.
     Lines of fewer than ``min_words`` words always stay.  Copies of one document
-    should be removed whole, not line by line; so documents with the same smallest line hash,
+    should be removed whole, not line by line; so documents with the same longest line,
     as most copies have, count as one.
 
     A text without such lines comes back unchanged, null included.  Rows that are equal in id and
@@ -117,7 +122,7 @@ def drop_recurring_lines(
         F.xxhash64(text).alias("row"),
     )
     split = rows.select("id", "row", F.split(F.coalesce("text", F.lit("")), "\n").alias("lines"))
-    exploded = _exploded(split.withColumn("family", F.array_min(F.transform("lines", lambda x: F.xxhash64(x)))), min_words)
+    exploded = _exploded(split.withColumn("family", _longest(F.col("lines"))), min_words)
     lines = materialize(
         exploded.select(
             "id", "row", "number", "family", F.xxhash64("line").alias("line"), _leaf(F.col("words")).alias("leaf")

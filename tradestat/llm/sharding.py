@@ -34,6 +34,8 @@ def find_borders(rows: DataFrame, shards: int, tolerance: float) -> list[int]:
     Each is off its target by at most ``tolerance`` of a shard, or as near as whole keys allow.
     """
     total = int(rows.agg(F.sum("size")).first()[0] or 0)
+    if not total:
+        return [0] * (shards - 1)
     slack = tolerance * total / shards
     borders = [0] * (shards - 1)
     # Ranges to look into: first key, sum of sizes below it, and the targets within.

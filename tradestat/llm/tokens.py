@@ -60,12 +60,16 @@ class ChunkEncoder:
         self.chunks: dict[str, bytes] = {}
         self.chars = 0
         self.joins: dict[int, bool] = {}
+        one, other, both = self._whole(["it", "is", "it is"])
+        self.blanks_vanish = one + other == both
 
     def _whole(self, texts: list[str]) -> list[list[int]]:
         return [x.ids for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
     def _apart(self, words: list[str]) -> list[bytes]:
-        """Ids of each word, from encoding all of them in one text, which is much faster."""
+        """Ids of each word; where blanks leave no trace all are encoded in one text, which is much faster."""
+        if not self.blanks_vanish:
+            return [np.array(ids, np.int32).tobytes() for ids in self._whole(words)]
         found = self.tokenizer.encode(" ".join(words), add_special_tokens=False)
         starts = np.cumsum([0, *(len(w) + 1 for w in words)])
         first = np.array([a for a, _ in found.offsets], np.int64)

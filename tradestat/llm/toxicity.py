@@ -94,26 +94,27 @@ def fit(
     among all, by more than chance would give for any one of so many words.
     Without labels of both kinds the model scores every text 0.
     """
-    bags, toxic = [], np.array([int(y) for y in labels], float)
-    seen: tuple[Counter[str], Counter[str]] = (Counter(), Counter())
-    for text, label in zip(texts, toxic):
-        bag = [set(WORD.findall(m[0].lower())) for m in SENTENCE.finditer(text or "")]
-        bags.append(bag)
-        seen[int(label > 0)].update({f for w in set().union(*bag) for f in features(w)})
+    texts, toxic = list(texts), np.array([int(y) for y in labels], float)
     if toxic.min(initial=1) == toxic.max(initial=0):
         return ToxicityModel({}, 0.0)
+    # Only what toxic documents hold can take part, so little has to be counted.
+    seen: dict[int, Counter[str]] = {1: Counter(), 0: Counter()}
+    for kind in (1, 0):
+        for text in (t for t, y in zip(texts, toxic) if (y > 0) == kind):
+            found = {f for w in set(WORD.findall((text or "").lower())) for f in features(w)}
+            seen[kind].update(found if kind else found & seen[1].keys())
     names = sorted(seen[1])
     bad, good = (np.array([n[f] for f in names], float) for n in (seen[1], seen[0]))
     usual, share = toxic.mean(), bad / (bad + good)
     # Log-likelihood ratio of the word's own share of toxic documents to the usual share.
     gain = bad * np.log(share / usual) + good * np.log(np.maximum(1 - share, 1e-12) / (1 - usual))
-    chance = math.log(len(seen[0].keys() | seen[1].keys()))
+    chance = math.log(len(names) + 1)
     chosen = [f for f, more, g in zip(names, share > usual, gain) if more and g > chance]
     place = {f: i for i, f in enumerate(chosen)}
     words, sentence, owner = [], [], []
-    for i, bag in enumerate(bags):
-        for one in bag:
-            if found := [place[f] for w in one for f in features(w) if f in place]:
+    for i, text in enumerate(texts):
+        for one in SENTENCE.finditer(text or ""):
+            if found := [place[f] for w in set(WORD.findall(one[0].lower())) for f in features(w) if f in place]:
                 words.extend(found)
                 sentence.extend([len(owner)] * len(found))
                 owner.append(i)
