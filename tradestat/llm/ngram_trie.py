@@ -104,15 +104,25 @@ def restored(codes: np.ndarray) -> np.ndarray:
     return np.where(codes > 0, np.exp((codes.astype(float) - 1) * 1.5 / STEPS), 0.0)
 
 
+def packed(values: np.ndarray) -> bytes:
+    """The values' first bytes, then their second ones and so on: small numbers compress well so."""
+    return values.view(np.uint8).reshape(len(values), values.itemsize).T.tobytes()
+
+
+def unpacked(data: bytes, kind: type) -> np.ndarray:
+    planes = np.frombuffer(data, np.uint8).reshape(np.dtype(kind).itemsize, -1)
+    return np.ascontiguousarray(planes.T).view(kind).ravel()
+
+
 def _block(rows: list[tuple[object, bool, list[int]]], words: dict[bytes, int]) -> dict[str, object]:
     lengths = np.array([len(t) for *_, t in rows], np.int32)
     hashes = np.array([START, END, *(xxhash.xxh64_intdigest(w) for w in list(words)[2:])], np.uint64)
     return {
         "ids": pd.array([i for i, *_ in rows], dtype="Int64").to_numpy(dtype=object, na_value=None).tolist(),
         "training": np.array([t for _, t, _ in rows], np.uint8).tobytes(),
-        "lengths": lengths.tobytes(),
-        "words": hashes.tobytes(),
-        "tokens": np.fromiter((t for *_, ts in rows for t in ts), np.uint32, int(lengths.sum())).tobytes(),
+        "lengths": packed(lengths),
+        "words": packed(hashes),
+        "tokens": packed(np.fromiter((t for *_, ts in rows for t in ts), np.uint32, int(lengths.sum()))),
         "number": int(lengths.sum()),
     }
 
@@ -146,9 +156,9 @@ class Questions:
     """A block's distinct words and pairs, in the order in which parts of the trie are asked for them."""
 
     def __init__(self, block: pd.Series, parts: int, frequent: np.ndarray) -> None:
-        self.words = np.frombuffer(block["words"], np.uint64)
-        self.tokens = np.frombuffer(block["tokens"], np.uint32).astype(np.int64)
-        self.lengths = np.frombuffer(block["lengths"], np.int32)
+        self.words = unpacked(block["words"], np.uint64)
+        self.tokens = unpacked(block["tokens"], np.uint32).astype(np.int64)
+        self.lengths = unpacked(block["lengths"], np.int32)
         training = np.repeat(np.frombuffer(block["training"], np.uint8), self.lengths)
         self.before = np.concatenate(([START], self.tokens[:-1]))
         self.before[np.cumsum(self.lengths)[:-1]] = START
@@ -179,7 +189,7 @@ def _ask(blocks: DataFrame, parts: int, frequent: np.ndarray) -> DataFrame:
                         asked.words[words], asked.word_counts[words], contexts, size.astype(np.int32),
                         asked.successors[order], np.minimum(asked.pair_counts[order], 2**31 - 1).astype(np.int32),
                     )
-                    rows.append((block["block"], part, *(v.tobytes() for v in values)))
+                    rows.append((block["block"], part, *(packed(v) for v in values)))
                 yield pd.DataFrame(rows, columns=["block", "part", *ASKED])
 
     return blocks.mapInPandas(of_batches, "block long, part int, " + ", ".join(f"{c} binary" for c in ASKED))
@@ -191,7 +201,7 @@ ASKED = ("words", "word_counts", "contexts", "sizes", "successors", "pair_counts
 def _answer(asked: pd.DataFrame) -> pd.DataFrame:
     """Counts of all blocks together, for each block in the order in which it asked."""
     kinds = (np.uint64, np.int64, np.uint64, np.int32, np.uint32, np.int32)
-    column = {c: [np.frombuffer(v, k) for v in asked[c]] for c, k in zip(ASKED, kinds)}
+    column = {c: [unpacked(v, k) for v in asked[c]] for c, k in zip(ASKED, kinds)}
     words, place = np.unique(np.concatenate(column["words"]), return_inverse=True)
     totals = np.bincount(place, np.concatenate(column["word_counts"]), len(words)).astype(np.int64)
     contexts = [np.repeat(c, n) for c, n in zip(column["contexts"], column["sizes"])]
@@ -199,7 +209,7 @@ def _answer(asked: pd.DataFrame) -> pd.DataFrame:
     seen = counts > 0
     trie = Trie(np.concatenate(contexts)[seen], np.concatenate(column["successors"])[seen], counts[seen])
     rows = [
-        (block, part, totals[np.searchsorted(words, w)].tobytes(), trie.find(c, s).tobytes(), int((totals > 0).sum()), int(totals.sum()))
+        (block, part, packed(totals[np.searchsorted(words, w)]), trie.find(c, s).tobytes(), int((totals > 0).sum()), int(totals.sum()))
         for block, part, w, c, s in zip(asked["block"], asked["part"], column["words"], contexts, column["successors"])
     ]
     return pd.DataFrame(rows, columns=["block", "part", "word_totals", "pair_codes", "vocabulary", "tokens"])
@@ -210,7 +220,7 @@ def _scores(block: pd.Series, answers: list, parts: int, frequent: np.ndarray) -
     count, pair = np.zeros(len(asked.words)), np.zeros(len(asked.contexts))
     for answer in answers:
         words, pairs = asked.of_part(answer["part"])
-        count[words] = np.frombuffer(answer["word_totals"], np.int64)
+        count[words] = unpacked(answer["word_totals"], np.int64)
         order = pairs[np.argsort(asked.contexts[pairs], kind="stable")]
         pair[order] = restored(np.frombuffer(answer["pair_codes"], np.uint8))
     vocabulary, tokens = (sum(a[k] for a in answers) for k in ("vocabulary", "tokens"))
@@ -281,10 +291,10 @@ def _frequent_words(blocks: DataFrame, total: int) -> np.ndarray:
     def of_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for _, block in batch.iterrows():
-                tokens = np.frombuffer(block["tokens"], np.uint32)
+                tokens = unpacked(block["tokens"], np.uint32)
                 counts = np.bincount(tokens)
                 often = np.flatnonzero(counts * 2 * FREQUENT > len(tokens))
-                yield pd.DataFrame({"word": np.frombuffer(block["words"], np.int64)[often], "number": counts[often]})
+                yield pd.DataFrame({"word": unpacked(block["words"], np.int64)[often], "number": counts[often]})
 
     counted = blocks.select("words", "tokens").mapInPandas(of_batches, "word long, number long").groupBy("word")
     found = counted.agg(F.sum("number").alias("number")).where(F.col("number") * FREQUENT > total).collect()
