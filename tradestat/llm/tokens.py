@@ -25,9 +25,9 @@ from pyspark.sql import functions as F
 HASHED_CHARS = 8
 CUT_EVERY = 128  # white spaces, on average
 JOIN_CHARS = 24
-TEXTS_AT_ONCE = 500
-REMEMBERED_CHARS = 8_000_000
-REMEMBERED_WORDS = 600_000
+TEXTS_AT_ONCE = 200
+REMEMBERED_CHARS = 4_000_000
+REMEMBERED_WORDS = 200_000
 MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 BLANK, LINE_END = 32, 10
 
