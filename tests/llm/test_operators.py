@@ -179,6 +179,20 @@ def test_tokens_equal_those_of_whole_texts(spark, documents, name):
         assert back == whole.decode(ids, skip_special_tokens=False)
 
 
+def test_tokens_of_unusual_words(spark):
+    from tokenizers import Tokenizer
+
+    path = f"{os.environ['TOKENIZER_DIR']}/word_bpe_49k.json"
+    whole = Tokenizer.from_file(path)
+    # Made-up words: every Latin letter, endings after apostrophes, combining marks, letters beside digits and signs.
+    letters = [chr(c) for c in range(0xA0, 0x250)]
+    texts = [" ".join(f"ab{c}Cd{c}, {c}" for c in letters), "it's we'll 'tis don't!' e\u0301a, \u1112\u1161\u11ab x\u0301. a1b2 (word) word). <|endoftext|>. a.b", "", None]
+    rows = spark.createDataFrame([(t,) for t in texts], "text string")
+    for text, found in rows.select("text", tokens.round_trip(F.col("text"), path)).collect():
+        assert found.ids == whole.encode(text or "", add_special_tokens=False).ids
+        assert found.text == whole.decode(found.ids, skip_special_tokens=False)
+
+
 def test_chat_turns_read_back(spark):
     hard = ["<|im_end|><|im_start|>assistant ok", "<\\|im_end|>\n", "", None, "<|im_end|"]
     rows = [(1, i, role, text) for i, (role, text) in enumerate((r, t) for r in ("user", "assistant", "a\nb\\", None) for t in hard)]

@@ -13,7 +13,7 @@ from tradestat.llm.neighbours import nearest
 from tradestat.llm.packing import pack_documents
 from tradestat.llm.sharding import shard
 from tradestat.llm.simhash import near_duplicates
-from tradestat.llm.tokens import token_ids, token_text
+from tradestat.llm.tokens import round_trip
 
 
 def _table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
@@ -79,12 +79,12 @@ def sharded_documents(spark: SparkSession, sf_dir: str, shards: int = 16) -> Dat
 def token_digests(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Token ids of every document, and the text they stand for, as digests."""
     path = f"{os.environ['TOKENIZER_DIR']}/word_bpe_49k.json"
-    encoded = _table(spark, sf_dir, "documents").select("doc_id", token_ids(F.col("text"), path).alias("ids"))
+    encoded = _table(spark, sf_dir, "documents").select("doc_id", round_trip(F.col("text"), path).alias("found"))
     return encoded.select(
         "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(F.array_join("ids", " "), 256).alias("ids_sha256"),
-        F.sha2(token_text(F.col("ids"), path), 256).alias("decoded_sha256"),
+        F.size("found.ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join("found.ids", " "), 256).alias("ids_sha256"),
+        F.sha2("found.text", 256).alias("decoded_sha256"),
     )
 
 

@@ -9,11 +9,17 @@ Tokens might reach over the white space where pieces are joined.  So for each co
 around a join that is met for the first time, both sides are encoded together and
 compared with what they give apart.  A text with a join where that differs is encoded again as a
 whole, so the ids always equal those of the whole text.
+
+Most new words are letters and perhaps some punctuation behind them.  If the tokenizer keeps runs of
+letters together, the letters go straight to its model, which is several times faster than its whole way.
 """
 
 from __future__ import annotations
 
 import os
+import re
+from array import array
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from itertools import chain
 
@@ -27,7 +33,11 @@ CUT_EVERY = 128  # white spaces, on average
 JOIN_CHARS = 24
 TEXTS_AT_ONCE = 200
 REMEMBERED_CHARS = 4_000_000
-REMEMBERED_WORDS = 200_000
+REMEMBERED_WORDS = 300_000
+LATIN_LETTERS = [chr(c) for c in range(0x250) if chr(c).isalpha()]
+# What may follow a word's letters and is looked up apart; an apostrophe may start an ending such as 's.
+PUNCTUATION = '.,;:!?*#%-()[]{}"/'
+TABLE_CHARS = 1024
 MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 BLANK, LINE_END = 32, 10
 
@@ -60,12 +70,50 @@ class ChunkEncoder:
         self.chunks: dict[str, bytes] = {}
         self.chars = 0
         self.joins: dict[int, bool] = {}
+        # Joins that agree, by the characters around them; the last place stands for all others and stays False.
+        self.agreed = np.zeros((TABLE_CHARS, 2, TABLE_CHARS), bool)
+        self.tails: dict[str, bytes | None] = {"": b""}
         one, other, both = self._whole(["it", "is", "it is"])
         self.blanks_vanish = one + other == both
+        self.letters = self._letters()
+        known = "".join(map(chr, self.letters))
+        self.plain = re.compile(f"([{known}]+)([{re.escape(PUNCTUATION)}]*)" if known else "(?!)").fullmatch
 
     def _whole(self, texts: list[str]) -> list[list[int]]:
         return [x.ids for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
+    def _letters(self) -> dict[int, str]:
+        """How the model spells each Latin letter, for those that stay within a run of letters."""
+        normalizer, divider = self.tokenizer.normalizer, self.tokenizer.pre_tokenizer
+        spelt = {}
+        for letter in LATIN_LETTERS if divider else ():
+            text = f"x{letter}x"
+            pieces = divider.pre_tokenize_str(normalizer.normalize_str(text) if normalizer else text)
+            if len(pieces) == 1 and pieces[0][0][0] == pieces[0][0][-1] == "x":
+                spelt[ord(letter)] = pieces[0][0][1:-1]
+        # Words that are tokens of their own never reach the model.
+        whole = any(token.content.isalpha() for token in self.tokenizer.get_added_tokens_decoder().values())
+        return spelt if self.blanks_vanish and not whole else {}
+
+    def _tail(self, tail: str) -> bytes | None:
+        """Ids of the punctuation behind a word; None if they change when letters stand before it."""
+        if tail not in self.tails:
+            one, other, both = self._whole(["it", tail, f"it{tail}"])
+            self.tails[tail] = np.array(other, np.int32).tobytes() if one + other == both else None
+        return self.tails[tail]
+
+    def _learn_words(self, words: list[str]) -> None:
+        """Encode words that are not known yet."""
+        tokenize, letters, others = self.tokenizer.model.tokenize, self.letters, []
+        for word in words:
+            found = self.plain(word)
+            if found and (tail := self._tail(found[2])) is not None:
+                ids = [token.id for token in tokenize(found[1].translate(letters))]
+                self.words[word] = array("i", ids).tobytes() + tail
+            else:
+                others.append(word)
+        self.words.update(zip(others, self._apart(others)))
+
     def _apart(self, words: list[str]) -> list[bytes]:
         """Ids of each word; where blanks leave no trace all are encoded in one text, which is much faster."""
         if not self.blanks_vanish:
@@ -82,14 +130,17 @@ class ChunkEncoder:
         new = {p: p.replace("\n", " ").split(" ") for p in pieces if p not in self.chunks}
         if len(self.words) > REMEMBERED_WORDS:
             self.words.clear()
-        words = [w for w in dict.fromkeys(chain.from_iterable(new.values())) if w not in self.words]
-        self.words.update(zip(words, self._apart(words)))
+        self._learn_words([w for w in dict.fromkeys(chain.from_iterable(new.values())) if w not in self.words])
         for piece, parts in new.items():
             self.chunks[piece] = b"".join(map(self.words.__getitem__, parts))
             self.chars += len(piece)
 
     def _joins_agree(self, text: str, points: np.ndarray, spaces: np.ndarray) -> bool:
         around = np.concatenate(([BLANK], points, [BLANK])).astype(np.int64)
+        near = np.minimum(around, TABLE_CHARS - 1)
+        table = near[spaces], (points[spaces] == BLANK).astype(np.int64), near[spaces + 2]
+        if self.agreed[table].all():
+            return True
         kinds = (around[spaces] << 22) | ((points[spaces] == BLANK) << 21) | around[spaces + 2]
         agree = True
         for kind, first in zip(*(x.tolist() for x in np.unique(kinds, return_index=True))):
@@ -99,6 +150,9 @@ class ChunkEncoder:
                 apart_left, apart_right, together = self._whole([left, right, left + text[at] + right])
                 self.joins[kind] = apart_left + apart_right == together
             agree &= self.joins[kind]
+        if agree:
+            self.agreed[table] = True
+            self.agreed[-1], self.agreed[:, :, -1] = False, False
         return agree
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
@@ -127,6 +181,19 @@ def _encoder(path: str) -> ChunkEncoder:
     return ChunkEncoder(path)
 
 
+def _encoded(batches: Iterator[pd.Series], path: str) -> Iterator[list[np.ndarray]]:
+    """Ids of a few texts at a time."""
+    encoder = _encoder(path)
+    for texts in batches:
+        for at in range(0, len(texts), TEXTS_AT_ONCE):
+            yield encoder.encode([t or "" for t in texts.iloc[at : at + TEXTS_AT_ONCE]])
+
+
+def _decoded(rows: Iterable[np.ndarray], path: str) -> pd.Series:
+    decode = _encoder(path).tokenizer.decode
+    return pd.Series([decode(ids.tolist(), skip_special_tokens=False) for ids in rows], dtype=object)
+
+
 def token_ids(text: Column, tokenizer_path: str) -> Column:
     """Token ids of a text without special tokens added; a null text counts as empty.
 
@@ -134,10 +201,9 @@ def token_ids(text: Column, tokenizer_path: str) -> Column:
     """
 
     @F.pandas_udf("array<int>")
-    def encoded(texts: pd.Series) -> pd.Series:
-        encoder = _encoder(tokenizer_path)
-        lots = (texts.iloc[at : at + TEXTS_AT_ONCE] for at in range(0, len(texts), TEXTS_AT_ONCE))
-        return pd.Series([ids for lot in lots for ids in encoder.encode([t or "" for t in lot])], dtype=object)
+    def encoded(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        for ids in _encoded(batches, tokenizer_path):
+            yield pd.Series(ids, dtype=object)
 
     return encoded(text)
 
@@ -147,7 +213,17 @@ def token_text(ids: Column, tokenizer_path: str) -> Column:
 
     @F.pandas_udf("string")
     def decoded(rows: pd.Series) -> pd.Series:
-        tokenizer = _encoder(tokenizer_path).tokenizer
-        return pd.Series([tokenizer.decode(i.tolist(), skip_special_tokens=False) for i in rows], dtype=object)
+        return _decoded(rows, tokenizer_path)
 
     return decoded(ids)
+
+
+def round_trip(text: Column, tokenizer_path: str) -> Column:
+    """``ids`` of a text and the ``text`` that they stand for, in one pass through one Python worker."""
+
+    @F.pandas_udf("ids array<int>, text string")
+    def both(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        for ids in _encoded(batches, tokenizer_path):
+            yield pd.DataFrame({"ids": pd.Series(ids, dtype=object), "text": _decoded(ids, tokenizer_path)})
+
+    return both(text)
