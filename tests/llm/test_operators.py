@@ -102,6 +102,19 @@ def test_line_templates(spark, empty):
     assert line_templates.drop_recurring_lines(empty).count() == 0
 
 
+def lines_dropped(spark, texts):
+    """The numbers of the lines dropped from each text; earlier texts have smaller ids."""
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = line_templates.drop_recurring_lines(docs, dropped_column="gone").collect()
+    return [r.gone for r in sorted(found, key=lambda r: r.doc_id)]
+
+
+def test_passage_that_is_the_longest_line_of_its_documents(spark):
+    passage = prose(1000, 40)
+    assert lines_dropped(spark, [f"{prose(i, 8)}\n{passage}" for i in range(12)]) == [[]] + [[1]] * 11
+    assert lines_dropped(spark, [f"{prose(1, 8)}\n{passage}"] * 12) == [[]] * 12  # copies stay whole
+
+
 def test_toxic_sentences_are_located(spark, empty):
     texts = [prose(i, 30) + ". " + ("You utter dunce" if i % 4 == 0 else prose(i + 500, 3)) + ". " + prose(i + 900, 30) for i in range(400)]
     model = toxicity.fit(texts[:300], [int(i % 4 == 0) for i in range(300)])

@@ -33,15 +33,10 @@ def _leaf(words: Column) -> Column:
     return F.xxhash64(F.size(words), *(F.get(words, F.lit(i)) for i in range(LEADING_WORDS)))
 
 
-def _longest(lines: Column) -> Column:
-    """A hash of the longest line, which stands for the document and all its copies."""
-    return F.array_max(F.transform(lines, lambda x: F.struct(F.length(x).alias("length"), F.xxhash64(x).alias("hash"))))["hash"]
-
-
 def _exploded(documents: DataFrame, min_words: int) -> DataFrame:
     """One row for each line of enough words: its document's row, its number, its words."""
-    lines = documents.select("id", "row", "family", F.posexplode("lines").alias("number", "line"))
-    masked = lines.select("id", "row", "family", "number", _masked(F.col("line")).alias("line"))
+    lines = documents.select("id", "row", F.posexplode("lines").alias("number", "line"))
+    masked = lines.select("id", "row", "number", _masked(F.col("line")).alias("line"))
     return masked.withColumn("words", F.split("line", " ")).where(F.size("words") >= min_words)
 
 
@@ -49,7 +44,7 @@ def _recurring_lines(
     lines: DataFrame, exploded: DataFrame, min_documents: int, constant_share: float
 ) -> DataFrame:
     """``line, keep``: hashes of lines to drop, and where their template occurs first."""
-    often = lines.select("leaf", "family").distinct().groupBy("leaf").count().where(F.col("count") >= min_documents)
+    often = lines.select("leaf", "row").distinct().groupBy("leaf").count().where(F.col("count") >= min_documents)
     # Written out, so that the join below knows the size before it starts and need not shuffle texts.
     path = work_root(lines.sparkSession, "leaves")
     often.select("leaf").write.parquet(path)
@@ -57,7 +52,7 @@ def _recurring_lines(
 
     known = (
         lines.join(leaves, "leaf", "left_semi")
-        .groupBy("line", "leaf", "family")
+        .groupBy("line", "leaf", "row")
         .agg(F.min(F.struct("id", "row", "number")).alias("first"))
         .groupBy("line", "leaf")
         .agg(F.count(F.lit(1)).alias("documents"), F.min("first").alias("first"))
@@ -108,8 +103,8 @@ def drop_recurring_lines(
     A template recurs if at least ``min_documents`` documents hold it and at least ``constant_share`` of its
     words are constant.  Its first occurrence, by id and line, stays, so nothing is lost from the corpus.
     Lines of fewer than ``min_words`` words always stay.  Copies of one document
-    should be removed whole, not line by line; so documents with the same longest line,
-    as most copies have, count as one.
+    should be removed whole, not line by line; so documents with equal texts count as one.
+    Only the whole text decides that: documents that share a passage, however long, count apart.
 
     A text without such lines comes back unchanged, null included.  Rows that are equal in id and
     text are treated alike.
@@ -122,10 +117,10 @@ def drop_recurring_lines(
         F.xxhash64(text).alias("row"),
     )
     split = rows.select("id", "row", F.split(F.coalesce("text", F.lit("")), "\n").alias("lines"))
-    exploded = _exploded(split.withColumn("family", _longest(F.col("lines"))), min_words)
+    exploded = _exploded(split, min_words)
     lines = materialize(
         exploded.select(
-            "id", "row", "number", "family", F.xxhash64("line").alias("line"), _leaf(F.col("words")).alias("leaf")
+            "id", "row", "number", F.xxhash64("line").alias("line"), _leaf(F.col("words")).alias("leaf")
         )
     )
     recurring = _recurring_lines(lines, exploded, min_documents, constant_share)
