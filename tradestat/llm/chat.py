@@ -1,8 +1,9 @@
 """Write conversations in a chat format that can be read back without loss.
 
 A turn is ``<|im_start|>ROLE``, a line end, the text, ``<|im_end|>`` and a line end.  A text may itself hold these
-marks.  So each turn is read back as soon as it is written; if role or text differ from
-the source, what conflicts is escaped, and the result is compared again.
+marks.  So each turn is read back as soon as it is written, where every mark inside a role or text
+counts as a mark; if role or text differ from the source, what conflicts is escaped, and the result is
+compared again.  Thus no mark stands in the training text but those of the turns themselves.
 
 The formatted turns of a conversation, in order, are its training text.  One row for each turn
 keeps memory bounded even for a conversation of millions of turns.
@@ -20,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 TURN = re.compile(r"<\|im_start\|>([^\n]*)\n(.*?)<\|im_end\|>\n", re.DOTALL)
+LIVE_MARK = re.compile(r"<\|im_(?:start|end)\|>")
 # A mark with any number of backslashes after its first sign; each escaping adds one.
 MARK = re.compile(r"<(\\*)(\|im_(?:start|end)\|>)")
 ESCAPED_MARK = re.compile(r"<\\(\\*\|im_(?:start|end)\|>)")
@@ -46,12 +48,12 @@ def unescape_role(role: str) -> str:
 def read_turns(formatted: str) -> list[tuple[str, str, int, int]]:
     """Role and text of each turn, and where the text as written starts and stops.
 
-    Raises ValueError if anything but whole turns is found.
+    Raises ValueError if anything but whole turns is found, or a mark inside a role or text is not escaped.
     """
     turns, at = [], 0
     while at < len(formatted):
         found = TURN.match(formatted, at)
-        if not found:
+        if not found or LIVE_MARK.search(found[1]) or LIVE_MARK.search(found[2]):
             raise ValueError(f"no turn at character {at}")
         turns.append((unescape_role(found[1]), unescape(found[2]), *found.span(2)))
         at = found.end()
