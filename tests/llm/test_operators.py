@@ -115,6 +115,11 @@ def test_passage_that_is_the_longest_line_of_its_documents(spark):
     assert lines_dropped(spark, [f"{prose(1, 8)}\n{passage}"] * 12) == [[]] * 12  # copies stay whole
 
 
+def test_rows_of_numbers_recur_only_word_for_word(spark):
+    rows = [f"{prose(i, 8)}\n{i} {i * 7} {i + 3}.5 {i * i}\n1 22 333 4444" for i in range(12)]
+    assert lines_dropped(spark, rows) == [[]] + [[2]] * 11
+
+
 def test_toxic_sentences_are_located(spark, empty):
     texts = [prose(i, 30) + ". " + ("You utter dunce" if i % 4 == 0 else prose(i + 500, 3)) + ". " + prose(i + 900, 30) for i in range(400)]
     model = toxicity.fit(texts[:300], [int(i % 4 == 0) for i in range(300)])

@@ -1,12 +1,13 @@
 """Drop lines that recur across documents, also when parts of them vary.
 
 Licence notes, navigation and other boilerplate come in lines such as
-``Page 3 of 17`` that differ in a few fields only.  Lines are sorted into a tree of fixed
+``This is page 3 of the printed book`` that differ in a few fields only.  Lines are sorted into a tree of fixed
 depth: first by their number of words, then by their leading words, where a word
 with a digit counts as a variable field.  Within a leaf, a word is part of the
 template if it stands at its place in enough documents; all other words are
 further variable fields.  Lines with equal templates belong together, and a template
-found in enough documents is boilerplate.
+found in enough documents is boilerplate.  Variable fields never make a template: rows of a table
+that hold little but numbers differ in what they say, and recur only if they are equal word for word.
 
 Everything is expressed with Spark's own functions.  Only the words of lines in
 leaves that recur are looked at one by one; the other lines are
@@ -18,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tradestat.session import materialize, work_root
+from tradestat.session import materialize, store, work_root
 
 LEADING_WORDS = 3
 FIELD = "<*>"
@@ -34,9 +35,11 @@ def _leaf(words: Column) -> Column:
 
 
 def _exploded(documents: DataFrame, min_words: int) -> DataFrame:
-    """One row for each line of enough words: its document's row, its number, its words."""
+    """One row for each line of enough words: its document's row, its number, its words, a hash of it as it stands."""
     lines = documents.select("id", "row", F.posexplode("lines").alias("number", "line"))
-    masked = lines.select("id", "row", "number", _masked(F.col("line")).alias("line"))
+    masked = lines.select(
+        "id", "row", "number", F.xxhash64("line").alias("exact"), _masked(F.col("line")).alias("line")
+    )
     return masked.withColumn("words", F.split("line", " ")).where(F.size("words") >= min_words)
 
 
@@ -71,7 +74,7 @@ def _recurring_lines(
         .groupBy("line", "leaf")
         .agg(
             F.bit_xor(F.xxhash64("place", "word")).alias("template"),
-            F.count(F.lit(1)).alias("constant"),
+            F.count_if(F.col("word") != FIELD).alias("constant"),
             F.first("documents").alias("documents"),
             F.first("first").alias("first"),
             F.first(F.size("words")).alias("size"),
@@ -87,6 +90,19 @@ def _recurring_lines(
     return templates.select("line", "leaf", "template").join(boilerplate, ["leaf", "template"]).select("line", "keep")
 
 
+def _repeated_lines(lines: DataFrame, min_documents: int) -> DataFrame:
+    """``line, keep``: as above, for lines with numbers that stand word for word in enough documents."""
+    return (
+        lines.where("exact <> line")
+        .groupBy("exact", "row")
+        .agg(F.min(F.struct("id", "row", "number")).alias("first"))
+        .groupBy("exact")
+        .agg(F.count(F.lit(1)).alias("documents"), F.min("first").alias("keep"))
+        .where(F.col("documents") >= min_documents)
+        .select(F.col("exact").alias("line"), "keep")
+    )
+
+
 def drop_recurring_lines(
     documents: DataFrame,
     min_documents: int = 10,
@@ -101,7 +117,7 @@ def drop_recurring_lines(
     ``dropped_column`` names a further column with the numbers of the dropped lines, from 0.
 
     A template recurs if at least ``min_documents`` documents hold it and at least ``constant_share`` of its
-    words are constant.  Its first occurrence, by id and line, stays, so nothing is lost from the corpus.
+    words are constant, or if so many documents hold the very same line.  Its first occurrence, by id and line, stays, so nothing is lost from the corpus.
     Lines of fewer than ``min_words`` words always stay.  Copies of one document
     should be removed whole, not line by line; so documents with equal texts count as one.
     Only the whole text decides that: documents that share a passage, however long, count apart.
@@ -120,12 +136,17 @@ def drop_recurring_lines(
     exploded = _exploded(split, min_words)
     lines = materialize(
         exploded.select(
-            "id", "row", "number", F.xxhash64("line").alias("line"), _leaf(F.col("words")).alias("leaf")
+            "id", "row", "number", "exact", F.xxhash64("line").alias("line"), _leaf(F.col("words")).alias("leaf")
         )
     )
-    recurring = _recurring_lines(lines, exploded, min_documents, constant_share)
+    recurring = store(
+        _recurring_lines(lines, exploded, min_documents, constant_share).union(_repeated_lines(lines, min_documents)),
+        "recurring",
+    )
+    either = F.explode(F.array_distinct(F.array("line", "exact"))).alias("line")
     dropped = (
-        lines.join(recurring, "line")
+        lines.select("id", "row", "number", either)
+        .join(recurring, "line")
         .where(~F.struct("id", "row", "number").eqNullSafe(F.col("keep")))
         .groupBy("id", "row")
         .agg(F.array_sort(F.collect_set("number")).alias("dropped"))
