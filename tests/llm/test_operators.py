@@ -120,6 +120,12 @@ def test_rows_of_numbers_recur_only_word_for_word(spark):
     assert lines_dropped(spark, rows) == [[]] + [[2]] * 11
 
 
+def test_pattern_of_a_single_document_stays(spark):
+    duties = "\n".join(f"It is the duty of {prose(i, 1)}{'x' * i}" for i in range(40))
+    others = [f"{prose(i, 8)}\nIt is the {prose(i + 50, 3)}" for i in range(10)]
+    assert lines_dropped(spark, [duties, *others]) == [[]] * 11
+
+
 def test_toxic_sentences_are_located(spark, empty):
     texts = [prose(i, 30) + ". " + ("You utter dunce" if i % 4 == 0 else prose(i + 500, 3)) + ". " + prose(i + 900, 30) for i in range(400)]
     model = toxicity.fit(texts[:300], [int(i % 4 == 0) for i in range(300)])

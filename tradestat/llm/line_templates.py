@@ -16,7 +16,7 @@ known by hashes.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tradestat.session import materialize, store, work_root
@@ -53,12 +53,17 @@ def _recurring_lines(
     often.select("leaf").write.parquet(path)
     leaves = lines.sparkSession.read.parquet(path)
 
+    # Documents are told apart, so that one with many lines of a pattern counts once.  For a line in very many
+    # documents, the first ``min_documents`` are enough to know that its words and its template have as many.
+    in_order = Window.partitionBy("line", "leaf").orderBy("first")
     known = (
         lines.join(leaves, "leaf", "left_semi")
         .groupBy("line", "leaf", "row")
         .agg(F.min(F.struct("id", "row", "number")).alias("first"))
+        .withColumn("rank", F.row_number().over(in_order))
+        .where(F.col("rank") <= min_documents)
         .groupBy("line", "leaf")
-        .agg(F.count(F.lit(1)).alias("documents"), F.min("first").alias("first"))
+        .agg(F.collect_list("row").alias("holders"), F.min("first").alias("first"))
     )
     words = (
         exploded.select(F.xxhash64("line").alias("line"), _leaf(F.col("words")).alias("leaf"), "words")
@@ -66,25 +71,42 @@ def _recurring_lines(
         .groupBy("line")
         .agg(F.any_value("words").alias("words"))
     )
-    placed = known.join(words, "line").select("*", F.posexplode("words").alias("place", "word"))
-    shared = placed.groupBy("leaf", "place", "word").agg(F.sum("documents").alias("holders"))
+    placed = (
+        known.join(words, "line")
+        .select("line", "leaf", "holders", "first", F.size("words").alias("size"), F.posexplode("words").alias("place", "word"))
+        .select(
+            "line", "leaf", "holders", "first", "size",
+            F.xxhash64("leaf", "place", "word").alias("spot"),
+            (F.col("word") != FIELD).alias("fixed"),
+        )
+    )
+    shared = (
+        placed.select("spot", F.explode("holders").alias("row"))
+        .distinct()
+        .groupBy("spot")
+        .count()
+        .where(F.col("count") >= min_documents)
+    )
     # A template is known by its constant words and their places; xor needs no order.
     templates = (
-        placed.join(shared.where(F.col("holders") >= min_documents), ["leaf", "place", "word"])
+        placed.join(shared, "spot")
         .groupBy("line", "leaf")
         .agg(
-            F.bit_xor(F.xxhash64("place", "word")).alias("template"),
-            F.count_if(F.col("word") != FIELD).alias("constant"),
-            F.first("documents").alias("documents"),
+            F.bit_xor("spot").alias("template"),
+            F.count_if("fixed").alias("constant"),
+            F.first("holders").alias("holders"),
             F.first("first").alias("first"),
-            F.first(F.size("words")).alias("size"),
+            F.first("size").alias("size"),
         )
         .where(F.col("constant") >= constant_share * F.col("size"))
     )
     templates = materialize(templates)
     boilerplate = (
-        templates.groupBy("leaf", "template")
-        .agg(F.sum("documents").alias("documents"), F.min("first").alias("keep"))
+        templates.select("leaf", "template", "first", F.explode("holders").alias("row"))
+        .groupBy("leaf", "template", "row")
+        .agg(F.min("first").alias("first"))
+        .groupBy("leaf", "template")
+        .agg(F.count(F.lit(1)).alias("documents"), F.min("first").alias("keep"))
         .where(F.col("documents") >= min_documents)
     )
     return templates.select("line", "leaf", "template").join(boilerplate, ["leaf", "template"]).select("line", "keep")
