@@ -126,6 +126,13 @@ def test_pattern_of_a_single_document_stays(spark):
     assert lines_dropped(spark, [duties, *others]) == [[]] * 11
 
 
+def test_long_passage_recurs_from_two_documents(spark):
+    long, short = prose(2000, 51), prose(2001, 50)
+    texts = [f"{prose(i, 8)}\n{long}\n{short}" for i in range(2)]
+    assert lines_dropped(spark, texts) == [[], [1]]
+    assert lines_dropped(spark, [texts[0], texts[0]]) == [[], []]  # copies stay whole
+
+
 def test_toxic_sentences_are_located(spark, empty):
     texts = [prose(i, 30) + ". " + ("You utter dunce" if i % 4 == 0 else prose(i + 500, 3)) + ". " + prose(i + 900, 30) for i in range(400)]
     model = toxicity.fit(texts[:300], [int(i % 4 == 0) for i in range(300)])

@@ -8,6 +8,7 @@ template if it stands at its place in enough documents; all other words are
 further variable fields.  Lines with equal templates belong together, and a template
 found in enough documents is boilerplate.  Variable fields never make a template: rows of a table
 that hold little but numbers differ in what they say, and recur only if they are equal word for word.
+A long passage hardly occurs twice by chance, so two documents with the very same one are enough.
 
 Everything is expressed with Spark's own functions.  Only the words of lines in
 leaves that recur are looked at one by one; the other lines are
@@ -23,6 +24,8 @@ from tradestat.session import materialize, store, work_root
 
 LEADING_WORDS = 3
 FIELD = "<*>"
+PASSAGE_WORDS = 50  # a line of more words is a passage
+PASSAGE_DOCUMENTS = 2
 
 
 def _masked(line: Column) -> Column:
@@ -113,14 +116,19 @@ def _recurring_lines(
 
 
 def _repeated_lines(lines: DataFrame, min_documents: int) -> DataFrame:
-    """``line, keep``: as above, for lines with numbers that stand word for word in enough documents."""
+    """``line, keep``: as above, for passages and lines with numbers that stand word for word in enough documents."""
+    enough = F.when(F.col("passage"), PASSAGE_DOCUMENTS).otherwise(min_documents)
     return (
-        lines.where("exact <> line")
+        lines.where("passage or exact <> line")
         .groupBy("exact", "row")
-        .agg(F.min(F.struct("id", "row", "number")).alias("first"))
+        .agg(F.min(F.struct("id", "row", "number")).alias("first"), F.any_value("passage").alias("passage"))
         .groupBy("exact")
-        .agg(F.count(F.lit(1)).alias("documents"), F.min("first").alias("keep"))
-        .where(F.col("documents") >= min_documents)
+        .agg(
+            F.count(F.lit(1)).alias("documents"),
+            F.min("first").alias("keep"),
+            F.any_value("passage").alias("passage"),
+        )
+        .where(F.col("documents") >= enough)
         .select(F.col("exact").alias("line"), "keep")
     )
 
@@ -139,7 +147,8 @@ def drop_recurring_lines(
     ``dropped_column`` names a further column with the numbers of the dropped lines, from 0.
 
     A template recurs if at least ``min_documents`` documents hold it and at least ``constant_share`` of its
-    words are constant, or if so many documents hold the very same line.  Its first occurrence, by id and line, stays, so nothing is lost from the corpus.
+    words are constant, or if so many documents hold the very same line.
+    For a line of over 50 words, two documents with the very same line are enough.  Its first occurrence, by id and line, stays, so nothing is lost from the corpus.
     Lines of fewer than ``min_words`` words always stay.  Copies of one document
     should be removed whole, not line by line; so documents with equal texts count as one.
     Only the whole text decides that: documents that share a passage, however long, count apart.
@@ -158,7 +167,13 @@ def drop_recurring_lines(
     exploded = _exploded(split, min_words)
     lines = materialize(
         exploded.select(
-            "id", "row", "number", "exact", F.xxhash64("line").alias("line"), _leaf(F.col("words")).alias("leaf")
+            "id",
+            "row",
+            "number",
+            "exact",
+            F.xxhash64("line").alias("line"),
+            _leaf(F.col("words")).alias("leaf"),
+            (F.size("words") > PASSAGE_WORDS).alias("passage"),
         )
     )
     recurring = store(
