@@ -32,7 +32,7 @@ def neighbour_graph(vectors: np.ndarray, links: int) -> np.ndarray:
     for at in range(0, len(vectors), 512):
         near = vectors[at : at + 512] @ vectors.T
         near[np.arange(len(near)), np.arange(at, at + len(near))] = -np.inf
-        found.append(np.argpartition(-near, links - 1, axis=1)[:, :links])
+        found.append(np.argpartition(-near, links - 1, axis=1)[:, :links].copy())  # a slice would keep all of it
     return np.concatenate(found)
 
 

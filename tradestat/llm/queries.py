@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradestat.llm import ngram_trie, toxicity
+from tradestat.llm.exact import duplicates
 from tradestat.llm.line_templates import drop_recurring_lines
 from tradestat.llm.neighbours import nearest
 from tradestat.llm.packing import pack_documents
@@ -99,3 +100,8 @@ def language_model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2
     scored = ngram_trie.score_documents(_table(spark, sf_dir, "documents"), ~held_out)
     return scored.withColumnRenamed("id", "doc_id").select("doc_id", held_out.alias("held_out"), *scored.columns[1:])
+
+
+def exact_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """For every document the one that stays of all with its text, whatever the case of A to Z."""
+    return duplicates(_table(spark, sf_dir, "documents")).withColumnRenamed("id", "doc_id")
