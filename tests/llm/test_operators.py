@@ -135,7 +135,9 @@ def test_long_passage_recurs_from_two_documents(spark):
 
 def test_toxic_sentences_are_located(spark, empty):
     texts = [prose(i, 30) + ". " + ("You utter dunce" if i % 4 == 0 else prose(i + 500, 3)) + ". " + prose(i + 900, 30) for i in range(400)]
-    model = toxicity.fit(texts[:300], [int(i % 4 == 0) for i in range(300)])
+    documents = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    labels = spark.createDataFrame([(i, int(i % 4 == 0)) for i in range(300)] + [(301, None)], "doc_id long, toxic int")
+    model = toxicity.train(documents, labels)
     scored = [model.score(t) for t in texts[300:]]
     assert [s >= 0.5 for s, _ in scored] == [i % 4 == 0 for i in range(300, 400)]
     (start, stop, _), = scored[0][1]
@@ -143,7 +145,15 @@ def test_toxic_sentences_are_located(spark, empty):
     rows = spark.createDataFrame([(None,), ("",), ("dunce " * 10_000,)], "text string")
     scores = [r[0] for r in rows.select(toxicity.toxicity(F.col("text"), model)["score"]).collect()]
     assert scores[:2] == [0, 0] and scores[2] > 0.5
-    assert toxicity.train(empty, spark.createDataFrame([], "doc_id long, toxic int")).score("dunce") == (0.0, [])
+    assert toxicity.train(empty, labels).score("dunce") == (0.0, [])
+    assert toxicity.train(documents, labels.where("toxic = 0")).score("dunce") == (0.0, [])
+
+
+def test_toxicity_is_learnt_from_very_long_texts(spark):
+    texts = [". ".join(prose(i * 1000 + j, 8) for j in range(1500)) + (". You utter dunce" if i % 2 else "") for i in range(40)]
+    documents = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    model = toxicity.train(documents, spark.createDataFrame([(i, i % 2) for i in range(40)], "doc_id long, toxic int"))
+    assert min(map(len, texts)) > 50_000 and model.score("Some dunce")[0] > 0.5 > model.score(texts[0])[0]
 
 
 def test_packing_fits_and_keeps_every_word(documents, empty):

@@ -3,10 +3,10 @@
 Licence notes, navigation and other boilerplate come in lines such as
 ``This is page 3 of the printed book`` that differ in a few fields only.  Lines are sorted into a tree of fixed
 depth: first by their number of words, then by their leading words, where a word
-with a digit counts as a variable field.  Within a leaf, a word is part of the
-template if it stands at its place in enough documents; all other words are
-further variable fields.  Lines with equal templates belong together, and a template
-found in enough documents is boilerplate.  Variable fields never make a template: rows of a table
+with a digit counts as a variable field.  Within a leaf, the words of a line that stand at their places in the
+most documents are its template, the others further variable fields.  How many words vary is not known
+beforehand, so a line has several templates, each with one more variable field, as long as enough words are constant.
+A template found in enough documents is boilerplate.  Variable fields never make a template: rows of a table
 that hold little but numbers differ in what they say, and recur only if they are equal word for word.
 A long passage hardly occurs twice by chance, so two documents with the very same one are enough.
 
@@ -46,10 +46,21 @@ def _exploded(documents: DataFrame, min_words: int) -> DataFrame:
     return masked.withColumn("words", F.split("line", " ")).where(F.size("words") >= min_words)
 
 
+def _least_constant(constant_share: float) -> Column:
+    """How many words of a line must be constant.
+
+    In ``Page 3 of 17`` numbers take up more than the share left for fields.  Such a line is still a template if all other words are
+    constant, they are as many as the numbers, and no two numbers stand side by side as in a table.
+    """
+    usual, plain = F.ceil(F.lit(constant_share) * F.col("size")), F.col("size") - F.col("numbers")
+    spread = (plain >= 2) & (F.col("numbers") <= plain) & ~F.col("side_by_side")
+    return F.when(spread, F.least(usual, plain)).otherwise(usual).cast("int")
+
+
 def _recurring_lines(
     lines: DataFrame, exploded: DataFrame, min_documents: int, constant_share: float
 ) -> DataFrame:
-    """``line, keep``: hashes of lines to drop, and where their template occurs first."""
+    """``line, keep``: hashes of lines to drop, and where the first line of their templates occurs."""
     often = lines.select("leaf", "row").distinct().groupBy("leaf").count().where(F.col("count") >= min_documents)
     # Written out, so that the join below knows the size before it starts and need not shuffle texts.
     path = work_root(lines.sparkSession, "leaves")
@@ -74,36 +85,44 @@ def _recurring_lines(
         .groupBy("line")
         .agg(F.any_value("words").alias("words"))
     )
-    placed = (
-        known.join(words, "line")
-        .select("line", "leaf", "holders", "first", F.size("words").alias("size"), F.posexplode("words").alias("place", "word"))
-        .select(
-            "line", "leaf", "holders", "first", "size",
-            F.xxhash64("leaf", "place", "word").alias("spot"),
-            (F.col("word") != FIELD).alias("fixed"),
-        )
+    known = materialize(known.join(words, "line"))
+    placed = known.select("line", "leaf", "holders", F.posexplode("words").alias("place", "word")).select(
+        "line", "holders", "place", (F.col("word") != FIELD).alias("fixed"), F.xxhash64("leaf", "place", "word").alias("spot")
     )
     shared = (
-        placed.select("spot", F.explode("holders").alias("row"))
+        placed.where("fixed")
+        .select("spot", F.explode("holders").alias("row"))
         .distinct()
         .groupBy("spot")
         .count()
         .where(F.col("count") >= min_documents)
     )
-    # A template is known by its constant words and their places; xor needs no order.
-    templates = (
-        placed.join(shared, "spot")
-        .groupBy("line", "leaf")
-        .agg(
-            F.bit_xor("spot").alias("template"),
-            F.count_if("fixed").alias("constant"),
-            F.first("holders").alias("holders"),
-            F.first("first").alias("first"),
-            F.first("size").alias("size"),
+    # The most frequent words come first; a template is known by its first words and their places, and xor needs no order.
+    constant = (
+        placed.where("fixed")
+        .join(shared, "spot")
+        .groupBy("line")
+        .agg(F.sort_array(F.collect_list(F.struct((-F.col("count")).alias("often"), "place", "spot"))).alias("spots"))
+    )
+    is_number = F.transform("words", lambda word: word == FIELD)
+    pairs = F.zip_with(is_number, F.slice(is_number, 2, F.size("words")), lambda a, b: a & b)
+    shaped = known.join(constant, "line").select(
+        "leaf", "line", "holders", "first", "spots",
+        F.size("words").alias("size"),
+        F.size(F.filter(is_number, lambda x: x)).alias("numbers"),
+        F.exists(pairs, lambda x: F.coalesce(x, F.lit(False))).alias("side_by_side"),
+    )
+    least = _least_constant(constant_share)
+    templates = materialize(
+        shaped.where(F.size("spots") >= least)
+        .withColumn("constant", F.explode(F.sequence(least, F.size("spots"))))
+        .select(
+            "leaf", "line", "holders", "first",
+            F.aggregate(
+                F.slice("spots", 1, F.col("constant")), F.col("constant").cast("long"), lambda whole, one: whole.bitwiseXOR(one["spot"])
+            ).alias("template"),
         )
-        .where(F.col("constant") >= constant_share * F.col("size"))
     )
-    templates = materialize(templates)
     boilerplate = (
         templates.select("leaf", "template", "first", F.explode("holders").alias("row"))
         .groupBy("leaf", "template", "row")
@@ -112,7 +131,8 @@ def _recurring_lines(
         .agg(F.count(F.lit(1)).alias("documents"), F.min("first").alias("keep"))
         .where(F.col("documents") >= min_documents)
     )
-    return templates.select("line", "leaf", "template").join(boilerplate, ["leaf", "template"]).select("line", "keep")
+    found = templates.select("line", "leaf", "template").join(boilerplate, ["leaf", "template"])
+    return found.groupBy("line").agg(F.min("keep").alias("keep"))
 
 
 def _repeated_lines(lines: DataFrame, min_documents: int) -> DataFrame:
@@ -133,11 +153,28 @@ def _repeated_lines(lines: DataFrame, min_documents: int) -> DataFrame:
     )
 
 
+def _without_copies(lines: DataFrame, dropped: DataFrame, copied_share: float) -> DataFrame:
+    """The lines to drop, less those that a document shares with one that it nearly repeats."""
+    sizes = lines.groupBy("row", "id").agg(F.sum("size").alias("words")).groupBy("row").agg(F.first("words").alias("words"))
+    shared = (
+        dropped.select("row", "number", "size", F.col("keep.row").alias("other"))
+        .distinct()
+        .groupBy("row", "other")
+        .agg(F.sum("size").alias("shared"), F.count(F.lit(1)).alias("lines"))
+        .where("lines > 1 and row <> other")
+    )
+    others = sizes.select(F.col("row").alias("other"), F.col("words").alias("other_words"))
+    alike = F.col("shared") >= copied_share * F.greatest("words", "other_words")
+    copies = shared.join(sizes, "row").join(others, "other").where(alike).select("row", "other")
+    return dropped.withColumn("other", F.col("keep.row")).join(copies, ["row", "other"], "left_anti")
+
+
 def drop_recurring_lines(
     documents: DataFrame,
     min_documents: int = 10,
     min_words: int = 3,
     constant_share: float = 0.7,
+    copied_share: float | None = None,
     id_column: str = "doc_id",
     text_column: str = "text",
     dropped_column: str | None = None,
@@ -149,9 +186,12 @@ def drop_recurring_lines(
     A template recurs if at least ``min_documents`` documents hold it and at least ``constant_share`` of its
     words are constant, or if so many documents hold the very same line.
     For a line of over 50 words, two documents with the very same line are enough.  Its first occurrence, by id and line, stays, so nothing is lost from the corpus.
-    Lines of fewer than ``min_words`` words always stay.  Copies of one document
-    should be removed whole, not line by line; so documents with equal texts count as one.
-    Only the whole text decides that: documents that share a passage, however long, count apart.
+    Lines of fewer than ``min_words`` words always stay.
+
+    Copies of one document should be removed whole, not line by line; so documents with equal texts count as one and
+    lose the same lines.  With ``copied_share``, that also holds for a document that shares several lines with an
+    earlier one, if these make up at least that share of the words of both.  Otherwise only the whole text decides:
+    documents that share a passage, however long, count apart.
 
     A text without such lines comes back unchanged, null included.  Rows that are equal in id and
     text are treated alike.
@@ -173,6 +213,7 @@ def drop_recurring_lines(
             "exact",
             F.xxhash64("line").alias("line"),
             _leaf(F.col("words")).alias("leaf"),
+            F.size("words").alias("size"),
             (F.size("words") > PASSAGE_WORDS).alias("passage"),
         )
     )
@@ -181,11 +222,16 @@ def drop_recurring_lines(
         "recurring",
     )
     either = F.explode(F.array_distinct(F.array("line", "exact"))).alias("line")
+    # Copies have equal row hashes, so what the first of them keeps all of them keep.
     dropped = (
-        lines.select("id", "row", "number", either)
+        lines.select("id", "row", "number", "size", either)
         .join(recurring, "line")
-        .where(~F.struct("id", "row", "number").eqNullSafe(F.col("keep")))
-        .groupBy("id", "row")
+        .where(~((F.col("row") == F.col("keep.row")) & (F.col("number") == F.col("keep.number"))))
+    )
+    if copied_share is not None:
+        dropped = _without_copies(lines, materialize(dropped), copied_share)
+    dropped = (
+        dropped.groupBy("id", "row")
         .agg(F.array_sort(F.collect_set("number")).alias("dropped"))
         .select(F.col("id").alias("in_id"), F.col("row").alias("in_row"), "dropped")
     )

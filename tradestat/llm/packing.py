@@ -9,13 +9,14 @@ holds its contents.
 
 from __future__ import annotations
 
+import itertools
 from bisect import bisect_left, insort
 from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pandas as pd
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 CAPACITIES = (512, 1024, 2048, 4096, 8192)
@@ -76,13 +77,14 @@ def pack_documents(
     capacities: Sequence[int] = CAPACITIES,
     id_column: str = "doc_id",
     text_column: str = "text",
+    length: Column | None = None,
 ) -> DataFrame:
     """Where each piece of each document goes: one row for each piece.
 
-    ``id``; ``start`` and ``length``, the piece's words within the document; ``sequence``, a
-    number; ``offset`` of the piece within it; ``capacity``, the sequence's length.  Length is counted in
-    words, divided by white space, with one more for the mark that ends a document.  So a null or empty
-    text takes one place.  Repeated rows are packed each for itself, and an empty table gives no rows.
+    ``id``; ``start`` and ``length``, the piece's tokens within the document; ``sequence``, a
+    number; ``offset`` of the piece within it; ``capacity``, the sequence's length.  ``length`` gives the number of a
+    document's tokens; by default these are its words, divided by white space.  One more is added for the mark that
+    ends a document.  So a null or empty text takes one place, like a document whose length is null.  Repeated rows are packed each for itself, and an empty table gives no rows.
 
     Each task packs its own rows, at most ``PIECES_AT_ONCE`` pieces together, so nothing is
     shuffled and memory is bounded.  What this loses against packing all rows at once is the room in
@@ -95,25 +97,34 @@ def pack_documents(
         sequence, offset, sizes = pack(pieces["length"].to_numpy(), smallest_first)
         return pieces.assign(sequence=sequence + first, offset=offset, capacity=sizes[sequence])
 
+    def cut(rows: pd.DataFrame) -> pd.DataFrame:
+        total = rows["length"].to_numpy()
+        parts = -(-total // largest)
+        owner = np.repeat(np.arange(len(rows)), parts)
+        start = (np.arange(len(owner)) - np.repeat(np.cumsum(parts) - parts, parts)) * largest
+        return pd.DataFrame(
+            {"id": rows["id"].array[owner], "start": start, "length": np.minimum(total[owner] - start, largest)}
+        )
+
     def of_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         number = TaskContext.get().partitionId() << 40
-        for rows in batches:
-            total = rows["length"].to_numpy()
-            parts = -(-total // largest)
-            owner = np.repeat(np.arange(len(rows)), parts)
-            part = np.arange(len(owner)) - np.repeat(np.cumsum(parts) - parts, parts)
-            start = part * largest
-            pieces = pd.DataFrame(
-                {"id": rows["id"].array[owner], "start": start, "length": np.minimum(total[owner] - start, largest)}
-            )
-            for at in range(0, len(pieces), PIECES_AT_ONCE):
-                done = packed(pieces.iloc[at : at + PIECES_AT_ONCE], number)
-                number = int(done["sequence"].max()) + 1
-                yield done
+        waiting: list[pd.DataFrame] = []
+        for rows in itertools.chain(batches, [None]):
+            if rows is not None:
+                waiting.append(cut(rows))
+            if waiting and (rows is None or sum(map(len, waiting)) >= PIECES_AT_ONCE):
+                pieces = pd.concat(waiting, ignore_index=True)
+                ready = len(pieces) if rows is None else len(pieces) // PIECES_AT_ONCE * PIECES_AT_ONCE
+                for at in range(0, ready, PIECES_AT_ONCE):
+                    done = packed(pieces.iloc[at : min(ready, at + PIECES_AT_ONCE)], number)
+                    number = int(done["sequence"].max()) + 1
+                    yield done
+                waiting = [pieces.iloc[ready:]]
 
     text = F.trim(F.regexp_replace(F.coalesce(F.col(text_column), F.lit("")), r"\s+", " "))
     words = F.when(text == "", 0).otherwise(F.length(text) - F.length(F.replace(text, F.lit(" "), F.lit(""))) + 1)
-    rows = documents.select(F.col(id_column).cast("long").alias("id"), (words + 1).cast("long").alias("length"))
+    tokens = words if length is None else F.greatest(F.coalesce(length, F.lit(0)), F.lit(0))
+    rows = documents.select(F.col(id_column).cast("long").alias("id"), (tokens + 1).cast("long").alias("length"))
     return rows.mapInPandas(
         of_batches, "id long, start long, length long, sequence long, offset long, capacity long"
     )

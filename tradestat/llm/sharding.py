@@ -28,15 +28,16 @@ def _at_least(high: Column, low: Column, border: int) -> Column:
     return (high > first) | ((high == first) & (low >= second))
 
 
-def find_borders(rows: DataFrame, shards: int, tolerance: float) -> list[int]:
+def find_borders(rows: DataFrame, shards: int, tolerance: float, group_tolerance: float) -> list[int]:
     """Borders between shards of rows with ``high``, ``low`` (a key of two longs) and ``size``.
 
-    Each is off its target by at most ``tolerance`` of a shard, or as near as whole keys allow.
+    Each is off its target by at most ``tolerance`` of a shard, or as near as whole keys allow.  A border does not part rows
+    equal in ``high`` if it is then off by at most ``group_tolerance``.
     """
     total = int(rows.agg(F.sum("size")).first()[0] or 0)
     if not total:
         return [0] * (shards - 1)
-    slack = tolerance * total / shards
+    slack, slack_of_group = (x * total / shards for x in (tolerance, max(tolerance, group_tolerance)))
     borders = [0] * (shards - 1)
     # Ranges to look into: first key, sum of sizes below it, and the targets within.
     ranges = [(0, 0, [total * n / shards for n in range(1, shards)], list(range(shards - 1)))]
@@ -66,7 +67,8 @@ def find_borders(rows: DataFrame, shards: int, tolerance: float) -> list[int]:
                 here = start + (d << bits)
                 misses = [(target - under, here), (under + s - target, here + (1 << bits))]
                 miss, borders[number] = min(misses)
-                if miss > slack:
+                # With these bits, the first part of the key is known in full.
+                if miss > (slack_of_group if bits == 64 else slack):
                     open_targets.setdefault(d, (here, under, [], []))
                     open_targets[d][2].append(target)
                     open_targets[d][3].append(number)
@@ -82,14 +84,15 @@ def shard(
     low: Column,
     size: Column,
     tolerance: float = 0.002,
+    group_tolerance: float = 0.01,
     shard_column: str = "shard",
     slot_column: str = "slot",
 ) -> DataFrame:
     """All rows with the number of their shard, from 0, and their place in it, from 0 without gaps.
 
     Rows are ordered by the longs ``high``, then ``low``; shards are consecutive ranges of that
-    order, and ``size`` sums up to nearly the same in each.  Rows equal in ``high`` stay in one shard where the sizes
-    allow it.  Rows equal in both can't be parted, so ``low`` should tell rows
+    order, and ``size`` sums up to nearly the same in each.  Rows equal in ``high`` stay in one shard, unless a border between
+    them is needed to keep sizes within ``group_tolerance``.  Rows equal in both can't be parted, so ``low`` should tell rows
     apart.  Null keys come first and null sizes count 0.  An empty table stays empty.
     """
     smallest = F.lit(-SIGN).cast("long")
@@ -101,7 +104,7 @@ def shard(
             F.coalesce(size, F.lit(0)).cast("long").alias("size"),
         )
     )
-    borders = find_borders(keyed.select("high", "low", "size"), shards, tolerance) if shards > 1 else []
+    borders = find_borders(keyed.select("high", "low", "size"), shards, tolerance, group_tolerance) if shards > 1 else []
     number = sum((_at_least(F.col("high"), F.col("low"), b).cast("int") for b in borders), F.lit(0))
     ordered = materialize(
         keyed.select("row", "high", "low", number.alias("shard"))

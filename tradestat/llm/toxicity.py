@@ -16,7 +16,7 @@ from __future__ import annotations
 import math
 import re
 from collections import Counter
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -24,6 +24,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tradestat.session import store
+
 # A sentence ends at a full stop, question or exclamation mark, or line end.
 SENTENCE = re.compile(r"[^.!?\n]+")
 WORD = re.compile(r"\w+")
@@ -81,78 +83,87 @@ class ToxicityModel:
         return float(-np.expm1(clean.sum())), worst
 
 
-def fit(
-    texts: Iterable[str | None],
-    labels: Iterable[int],
-    rounds: int = 200,
-    rate: float = 0.15,
-    decay: float = 2e-4,
-) -> ToxicityModel:
-    """Fit the noisy-or model to document labels by gradient ascent on the likelihood.
+def words_of_sentences(text: str | None) -> Counter[frozenset[str]]:
+    """The different lower-case words of each sentence, and how many sentences have just these."""
+    return Counter(frozenset(WORD.findall(one[0].lower())) for one in SENTENCE.finditer(text or ""))
 
-    A word or stem takes part if toxic documents are more frequent among its documents than
-    among all, by more than chance would give for any one of so many words.
-    Without labels of both kinds the model scores every text 0.
-    """
-    texts, toxic = list(texts), np.array([int(y) for y in labels], float)
-    if toxic.min(initial=1) == toxic.max(initial=0):
-        return ToxicityModel({}, 0.0)
-    # Only what toxic documents hold can take part, so little has to be counted.
+
+def counted_features(texts: Iterable[str | None], labels: Iterable[int]) -> pd.DataFrame:
+    """``feature, toxic, clean``: how many toxic and how many other texts hold each word or stem."""
     seen: dict[int, Counter[str]] = {1: Counter(), 0: Counter()}
-    for kind in (1, 0):
-        for text in (t for t, y in zip(texts, toxic) if (y > 0) == kind):
-            found = {f for w in set(WORD.findall((text or "").lower())) for f in features(w)}
-            seen[kind].update(found if kind else found & seen[1].keys())
-    names = sorted(seen[1])
-    bad, good = (np.array([n[f] for f in names], float) for n in (seen[1], seen[0]))
-    usual, share = toxic.mean(), bad / (bad + good)
-    # Log-likelihood ratio of the word's own share of toxic documents to the usual share.
-    gain = bad * np.log(share / usual) + good * np.log(np.maximum(1 - share, 1e-12) / (1 - usual))
-    chance = math.log(len(names) + 1)
-    chosen = [f for f, more, g in zip(names, share > usual, gain) if more and g > chance]
-    place = {f: i for i, f in enumerate(chosen)}
-    words, sentence, owner = [], [], []
-    for i, text in enumerate(texts):
-        for one in SENTENCE.finditer(text or ""):
-            if found := [place[f] for w in set(WORD.findall(one[0].lower())) for f in features(w) if f in place]:
-                words.extend(found)
-                sentence.extend([len(owner)] * len(found))
-                owner.append(i)
-    if not owner:
+    for text, label in zip(texts, labels):
+        seen[int(label > 0)].update({f for w in set(WORD.findall((text or "").lower())) for f in features(w)})
+    names = list(seen[1] | seen[0])
+    return pd.DataFrame({"feature": names, "toxic": [seen[1][f] for f in names], "clean": [seen[0][f] for f in names]})
+
+
+def telling_features(counts: pd.DataFrame, toxic: int, clean: int) -> list[str]:
+    """Features that are more frequent in toxic texts than chance would give for any one of so many."""
+    counts = counts[counts["toxic"] > 0].sort_values("feature")
+    usual = toxic / (toxic + clean)
+    share = counts["toxic"] / (counts["toxic"] + counts["clean"])
+    # Log-likelihood ratio of the feature's own share of toxic documents to the usual share.
+    gain = counts["toxic"] * np.log(share / usual) + counts["clean"] * np.log(np.maximum(1 - share, 1e-12) / (1 - usual))
+    return counts["feature"][(share > usual) & (gain > math.log(len(counts) + 1))].tolist()
+
+
+def numbered_sentences(text: str | None, place: dict[str, int]) -> list[list[int]]:
+    """For each kind of sentence with a telling feature: how often it occurs, then the numbers of its features."""
+    found: Counter[tuple[int, ...]] = Counter()
+    for words, times in words_of_sentences(text).items():
+        if known := sorted(place[f] for w in words for f in features(w) if f in place):
+            found[tuple(known)] += times
+    return [[times, *known] for known, times in sorted(found.items())]
+
+
+def _solve(
+    names: list[str], texts: list[list[list[int]]], toxic: np.ndarray, rounds: int, rate: float, decay: float
+) -> ToxicityModel:
+    """Gradient ascent on the likelihood of the document labels."""
+    kinds = [(i, one) for i, sentences in enumerate(texts) for one in sentences]
+    if not kinds:
         return ToxicityModel({}, 0.0)
-    words, sentence, owner = np.array(words), np.array(sentence), np.array(owner)
+    owner, times = np.array([i for i, _ in kinds]), np.array([one[0] for _, one in kinds], float)
+    words = np.concatenate([np.asarray(one[1:], np.int64) for _, one in kinds])
+    sentence = np.repeat(np.arange(len(kinds)), [len(one) - 1 for _, one in kinds])
     # The last parameter is the bias; sentences start out unlikely to be toxic.
-    at = np.zeros(len(place) + 1)
+    at = np.zeros(len(names) + 1)
     at[-1] = -5.0
     mean, spread = np.zeros_like(at), np.zeros_like(at)
     for step in range(1, rounds + 1):
         odds = at[-1] + np.bincount(sentence, at[words], len(owner))
-        share = 1 / (1 + np.exp(-np.clip(odds, -30, 30)))
-        whole = -np.expm1(-np.bincount(owner, np.logaddexp(0, odds), len(toxic)))
+        share = times / (1 + np.exp(-np.clip(odds, -30, 30)))
+        whole = -np.expm1(-np.bincount(owner, times * np.logaddexp(0, odds), len(toxic)))
         whole = np.clip(whole, 1e-9, 1.0)
         pull = np.where(toxic > 0, (1 - whole) / whole, -1.0)[owner] * share
-        slope = np.append(np.bincount(words, pull[sentence], len(place)), pull.sum()) / len(toxic)
+        slope = np.append(np.bincount(words, pull[sentence], len(names)), pull.sum()) / len(toxic)
         slope[:-1] -= decay * np.sign(at[:-1])
         mean = 0.9 * mean + 0.1 * slope
         spread = 0.99 * spread + 0.01 * slope**2
         at += rate * (mean / (1 - 0.9**step)) / (np.sqrt(spread / (1 - 0.99**step)) + 1e-8)
-    return ToxicityModel({f: float(at[i]) for f, i in place.items()}, float(at[-1]))
+    return ToxicityModel({f: float(at[i]) for i, f in enumerate(names)}, float(at[-1]))
 
 
 def train(
     documents: DataFrame,
     labels: DataFrame,
     sample_rows: int = 4000,
-    sample_chars: int = 50_000,
     id_column: str = "doc_id",
     text_column: str = "text",
     label_column: str = "toxic",
+    rounds: int = 200,
+    rate: float = 0.15,
+    decay: float = 2e-4,
 ) -> ToxicityModel:
-    """Fit on a bounded sample of the labelled documents.
+    """Fit the noisy-or model to document labels.
+
+    The model learns from the ``sample_rows`` labels that come first when ordered by a hash of their
+    id, and from these documents' whole texts, however long.  Null labels take no part.  A word or stem takes part if
+    toxic documents are more frequent among its documents than among all, by more than chance would give for any one of so many words.
 
-    The sample is the ``sample_rows`` labels that come first when ordered by a hash of their
-    id, less documents longer than ``sample_chars``; so it is at most ``sample_rows *
-    sample_chars`` characters, whatever the tables hold.  Null labels take no part.
+    Texts stay on the executors.  The driver gets the words' counts, then for each document the
+    sentences with words that tell something, equal ones counted.  Without labels of both kinds the model scores every
+    text 0.
     """
     chosen = (
         labels.select(F.col(id_column).alias("id"), F.col(label_column).cast("int").alias("label"))
@@ -160,12 +171,28 @@ def train(
         .orderBy(F.xxhash64("id"), "id", "label")
         .limit(sample_rows)
     )
-    rows = documents.select(F.col(id_column).alias("id"), F.col(text_column).alias("text")).where(
-        F.coalesce(F.length("text"), F.lit(0)) <= sample_chars
-    )
+    rows = documents.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
     # At most sample_rows pairs of numbers are broadcast.
-    found = rows.join(F.broadcast(chosen), "id").select("id", "text", "label").toPandas().sort_values("id", kind="stable")
-    return fit(found["text"], found["label"])
+    sample = store(rows.join(F.broadcast(chosen), "id"), "labelled")
+    kinds = {bool(r["toxic"]): r["count"] for r in sample.groupBy((F.col("label") > 0).alias("toxic")).count().collect()}
+    if len(kinds) < 2:
+        return ToxicityModel({}, 0.0)
+
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            yield counted_features(batch["text"], batch["label"])
+
+    counts = sample.mapInPandas(count, "feature string, toxic long, clean long").groupBy("feature")
+    counts = counts.agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")).where("toxic > 0")
+    names = telling_features(counts.toPandas(), kinds[True], kinds[False])
+    place = {f: i for i, f in enumerate(names)}
+
+    @F.pandas_udf("array<array<int>>")
+    def numbered(texts: pd.Series) -> pd.Series:
+        return pd.Series([numbered_sentences(t, place) for t in texts])
+
+    found = sample.select("id", "label", numbered("text").alias("sentences")).orderBy("id", "label").collect()
+    return _solve(names, [r["sentences"] for r in found], np.array([r["label"] for r in found], float), rounds, rate, decay)
 
 
 def toxicity(text: Column, model: ToxicityModel) -> Column:
