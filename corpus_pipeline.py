@@ -18,6 +18,7 @@ from tradestat.llm.simhash import near_duplicates
 from tradestat.session import work_root
 
 TOXIC = 0.5
+COPIED = 0.8
 
 
 def without_toxic_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -27,8 +28,11 @@ def without_toxic_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 
 def without_recurring_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Every document, less the lines that recur across documents."""
-    kept = drop_recurring_lines(docs)
+    """Every document, less the lines that recur across documents.
+
+    Copies and near copies stay whole, so that the next stage still finds them.
+    """
+    kept = drop_recurring_lines(docs, copied_share=COPIED)
     return kept.withColumn("n_chars", F.coalesce(F.length("text"), F.lit(0)).cast(docs.schema["n_chars"].dataType))
 
 
