@@ -7,7 +7,7 @@ import math
 
 import duckdb
 
-TABLES = ("trade_lines", "trade_rows", "trade_facts")
+TABLES = ("trade_lines", "feed_lines", "trade_rows", "trade_facts")
 
 
 def duckdb_rows(root: str, sql: str) -> tuple[list[str], list[tuple]]:

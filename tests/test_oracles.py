@@ -49,6 +49,11 @@ CASES = {
     "duplicate_records_report": (T.duplicate_records_report, SQL.DUPLICATE_RECORDS_REPORT),
     "sort_transactions": (T.sort_transactions, SQL.SORT_TRANSACTIONS),
     "top_export_countries_per_year": (T.top_export_countries_per_year, SQL.TOP_EXPORT_COUNTRIES_PER_YEAR),
+    "build_trade_table": (T.build_trade_table, SQL.TRADE_TABLE),
+    "unit_value_outliers": (T.unit_value_outliers, SQL.UNIT_VALUE_OUTLIERS),
+    "revealed_comparative_advantage": (T.revealed_comparative_advantage, SQL.REVEALED_COMPARATIVE_ADVANTAGE),
+    "record_history": (T.record_history, SQL.RECORD_HISTORY),
+    "similar_exporters": (T.similar_exporters, SQL.SIMILAR_EXPORTERS),
     "year_over_year_value_change": (T.year_over_year_value_change, SQL.YEAR_OVER_YEAR_VALUE_CHANGE),
 }
 

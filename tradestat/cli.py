@@ -7,6 +7,10 @@ Commands:
              eight), each into its own new folder under ``--output``.
 ``ingest``   Store accepted records and quarantine rejected lines as new
              snapshots of two tables.
+``build``    Publish the typed trade table and its quarantine of bad numbers.
+``changes``  Print which report lines changed through files delivered since a
+             given time.
+``compact``  Merge the small files of a record table that a stream stores.
 ``stream``   Run the streaming ingest or a running report over a landing
              folder of delivered-line parquet files or raw text files;
              ``--once`` processes what has landed and stops.
@@ -24,17 +28,22 @@ a usage error.
 from __future__ import annotations
 
 import argparse
+import datetime as dt
 import sys
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tradestat.plans import jobs as J
+from tradestat.plans.changes import report_changes_since
+from tradestat.plans.trade_table import build_trade_table, read_quarantine
 from tradestat.session import build_session, checkpoint_root
+from tradestat.sinks.compaction import TARGET_BYTES, compact
 from tradestat.sinks.tables import read_stored
 from tradestat.sources.files import scan_lines
 from tradestat.sources.lines import SEPARATOR, accepted_records
 from tradestat.sources.records import facts_as_records
 from tradestat.streaming import (
+    LINE_REPORTS,
     STREAM_REPORTS,
     TEXT_STREAM_REPORTS,
     start_ingest,
@@ -44,7 +53,7 @@ from tradestat.streaming import (
     stream_lines,
 )
 
-STREAM_NAMES = ("ingest", *STREAM_REPORTS, "delivery_month_line_counts")
+STREAM_NAMES = ("ingest", *STREAM_REPORTS, *LINE_REPORTS)
 
 
 def _lines(spark: SparkSession, path: str, fmt: str) -> DataFrame:
@@ -92,6 +101,27 @@ def _parser() -> argparse.ArgumentParser:
     i.add_argument("--quarantine", required=True)
     i.add_argument("--sep", default=SEPARATOR)
 
+    b = sub.add_parser("build", help="publish the typed trade table and its quarantine")
+    b.add_argument("--input", required=True)
+    b.add_argument("--format", choices=("text", "lines"), default="text")
+    b.add_argument("--output", required=True, help="root of the published table")
+    b.add_argument("--sep", default=SEPARATOR)
+
+    d = sub.add_parser("changes", help="print the report lines that newly delivered files changed")
+    d.add_argument("--input", required=True)
+    d.add_argument("--format", choices=("text", "lines"), default="text")
+    d.add_argument("--since", required=True, type=dt.datetime.fromisoformat, help="delivery time, UTC unless it names a zone")
+    d.add_argument("--reports", default=",".join(J.REPORT_NAMES), help="comma-separated report names")
+    d.add_argument("--country")
+    d.add_argument("--year")
+    d.add_argument("--flow")
+    d.add_argument("--decimal", default=J.DEFAULT_DECIMAL)
+    d.add_argument("--sep", default=SEPARATOR)
+
+    c = sub.add_parser("compact", help="merge small files of a record table stored batch by batch")
+    c.add_argument("--records", required=True)
+    c.add_argument("--target-mb", type=int, default=TARGET_BYTES >> 20, help="size of a large file")
+
     s = sub.add_parser("stream", help="streaming ingest or running report over a landing folder")
     s.add_argument("name", choices=STREAM_NAMES)
     s.add_argument("--landing", required=True, help="folder where delivered files land")
@@ -150,6 +180,23 @@ def run(spark: SparkSession, argv: list[str]) -> int:
         out = J.ingest_trade_files(spark, _lines(spark, args.input, args.format), args.records, args.quarantine, args.sep)
         print(f"records snapshot {out.records_snapshot}; quarantine snapshot {out.quarantine_snapshot}")
         return 0
+    if args.command == "build":
+        state = build_trade_table(spark, _lines(spark, args.input, args.format), args.output, args.sep)
+        print(f"published {state}; {read_quarantine(spark, args.output, state).count()} bad numbers set aside")
+        return 0
+    if args.command == "changes":
+        names = [n for n in args.reports.split(",") if n]
+        found = report_changes_since(
+            _lines(spark, args.input, args.format), args.since, names, args.sep, args.decimal, **_params(args)
+        )
+        for row in found.rows.orderBy("report", "item").toLocalIterator():
+            print("\t".join([row.report, row.item, row.old_value or "", row.new_value]))
+        for name, error in found.failed.items():
+            print(f"FAILED {name}: {error}", file=sys.stderr)
+        return 1 if found.failed else 0
+    if args.command == "compact":
+        print(f"merged into {len(compact(spark, args.records, args.target_mb << 20))} snapshots")
+        return 0
     checkpoint = args.checkpoint or f"{checkpoint_root(spark)}/tradestat-stream-{args.name}"
     timing = {"available_now": args.once, "processing_time": args.every}
     if args.landing_format == "text":
@@ -157,7 +204,7 @@ def run(spark: SparkSession, argv: list[str]) -> int:
             query = start_text_ingest(
                 spark, args.landing, f"{args.output}/records", f"{args.output}/quarantine", checkpoint, args.sep, args.max_files, **timing
             )
-        elif args.name in TEXT_STREAM_REPORTS or args.name == "delivery_month_line_counts":
+        elif args.name in TEXT_STREAM_REPORTS or args.name in LINE_REPORTS:
             query = start_text_report(
                 spark, args.landing, args.name, args.output, checkpoint, args.sep, args.max_files, **timing, **_params(args)
             )

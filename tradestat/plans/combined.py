@@ -112,16 +112,18 @@ def _tags(p: Params, text_cols: set[str]) -> list[Column]:
     ]
 
 
-def combined_aggregate(records: DataFrame, params: Params | None = None) -> DataFrame:
+def combined_aggregate(records: DataFrame, params: Params | None = None, by: tuple[str, ...] = ()) -> DataFrame:
     """``report, k1, k2, n, total, counted, mean, lo, hi, bad`` for every group of every report.
 
+    With ``by``, groups are also told apart by these columns, which come first.
+
     ``total`` and ``counted`` (sum and count of the measure) let partial
     results of separate batches be combined later (see :func:`roll_up`).
     """
     text_cols = {name for name, kind in records.dtypes if kind == "string"}
-    tags = records.select(F.explode(F.array(*_tags(params or Params(), text_cols))).alias("t")).where(F.col("t").isNotNull())
+    tags = records.select(*by, F.explode(F.array(*_tags(params or Params(), text_cols))).alias("t")).where(F.col("t").isNotNull())
     x = F.col("t.x")
-    return tags.groupBy(F.col("t.report").alias("report"), F.col("t.k1").alias("k1"), F.col("t.k2").alias("k2")).agg(
+    return tags.groupBy(*by, F.col("t.report").alias("report"), F.col("t.k1").alias("k1"), F.col("t.k2").alias("k2")).agg(
         F.count(F.lit(1)).alias("n"),
         F.sum(x).alias("total"),
         F.count(x).alias("counted"),

@@ -1,20 +1,27 @@
 """Every query as a function of (spark, root), over the tables stored in ``root``.
 
 ``root`` is a folder holding the trade tables as parquet:
-``trade_lines`` (delivered lines), ``trade_rows`` (ten text fields) and
-``trade_facts`` (typed records).  Jobs that write files put them in a new
+``trade_lines`` (delivered lines), ``feed_lines`` (lines of a feed that does not check number
+text), ``trade_rows`` (ten text fields) and ``trade_facts`` (typed records).  Jobs that write files put them in a new
 folder under the session's checkpoint folder (see
 :func:`tradestat.session.work_root`).
 """
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
+from tradestat.plans import changes as C
 from tradestat.plans import facts as FA
+from tradestat.plans import history as H
 from tradestat.plans import jobs as J
 from tradestat.plans import quality as Q
+from tradestat.plans import outliers as O
 from tradestat.plans import reports as R
+from tradestat.plans import specialisation as SP
+from tradestat.plans import trade_table as TT
 from tradestat.session import work_root
 from tradestat.sources.lines import read_trade_files as _read_trade_files
 from tradestat.sources.records import load_table, text_records
@@ -270,3 +277,39 @@ def sort_transactions(spark: SparkSession, root: str) -> DataFrame:
     """All transactions numbered in (year, country, trade_value) order, written as ordered files."""
     out = f"{work_root(spark, 'sorted')}/transactions"
     return J.write_sorted_transactions(_facts(spark, root), out)
+
+
+# Jobs that keep tables, and analytics built on them.
+
+
+def build_trade_table(spark: SparkSession, root: str) -> DataFrame:
+    """The typed trade table of feed_lines, published with its quarantine of bad numbers."""
+    out = work_root(spark, "trade-table")
+    return TT.read_trade_table(spark, out, TT.build_trade_table(spark, load_table(spark, root, "feed_lines"), out))
+
+
+def report_changes_since(spark: SparkSession, root: str, since: dt.datetime = dt.datetime(2018, 7, 1)) -> DataFrame:
+    """Lines of the eight reports that changed through files delivered since July 2018."""
+    return C.report_changes_since(_lines(spark, root), since).rows
+
+
+def record_history(spark: SparkSession, root: str) -> DataFrame:
+    """Every version of each trade record in trade_lines, with the time it was valid."""
+    out = work_root(spark, "history")
+    H.add_deliveries(spark, _lines(spark, root), out)
+    return H.read_history(spark, out)
+
+
+def unit_value_outliers(spark: SparkSession, root: str) -> DataFrame:
+    """Records of trade_facts whose value per kilogram is more than ten times off the median."""
+    return O.unit_value_outliers(_facts(spark, root))
+
+
+def revealed_comparative_advantage(spark: SparkSession, root: str) -> DataFrame:
+    """Each category's share of a country's exports against its share of all exports, per year."""
+    return SP.revealed_comparative_advantage(_facts(spark, root))
+
+
+def similar_exporters(spark: SparkSession, root: str) -> DataFrame:
+    """For each country and year the ten countries that export most alike."""
+    return SP.similar_exporters(_facts(spark, root))

@@ -136,13 +136,8 @@ NUMBER_FIELDS = (
 )
 
 
-def number_text_check(lines: DataFrame, sep: str = SEPARATOR) -> DataFrame:
-    """Non-empty number fields of accepted records that are not valid numbers.
-
-    One row per (field, text): how many accepted records hold it and in how
-    many files.
-    """
-    records = read_trade_files(lines, sep)
+def bad_number_texts(records: DataFrame) -> DataFrame:
+    """``file_name, field, value`` for each non-empty number field that is not a valid number."""
     failing = {}
     for name, kind in NUMBER_FIELDS:
         valid = is_integer_text(name) if kind == "integer" else is_decimal_text(name)
@@ -152,7 +147,16 @@ def number_text_check(lines: DataFrame, sep: str = SEPARATOR) -> DataFrame:
     suspects = records.where(reduce(lambda a, b: a | b, failing.values())).select("file_name", *failing)
     tags = [F.when(cond, F.struct(F.lit(name).alias("field"), F.col(name).alias("value"))) for name, cond in failing.items()]
     bad = suspects.select("file_name", F.explode(F.array(*tags)).alias("_b")).where(F.col("_b").isNotNull())
-    return bad.groupBy(F.col("_b.field").alias("field"), F.col("_b.value").alias("value")).agg(
+    return bad.select("file_name", "_b.field", "_b.value")
+
+
+def number_text_check(lines: DataFrame, sep: str = SEPARATOR) -> DataFrame:
+    """Non-empty number fields of accepted records that are not valid numbers.
+
+    One row per (field, text): how many accepted records hold it and in how
+    many files.
+    """
+    return bad_number_texts(read_trade_files(lines, sep)).groupBy("field", "value").agg(
         F.count(F.lit(1)).alias("n"), F.count_distinct("file_name").alias("files")
     )
 

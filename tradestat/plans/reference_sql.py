@@ -292,3 +292,80 @@ YEAR_OVER_YEAR_VALUE_CHANGE = (
     "  CASE WHEN lag(total_value) OVER w <> 0 THEN (total_value - lag(total_value) OVER w) / lag(total_value) OVER w END AS change_ratio\n"
     "FROM present WINDOW w AS (PARTITION BY country ORDER BY year)"
 )
+
+# The same checks and files, for the feed that does not check number text.
+FEED_NUMBER_TEXT_CHECK = NUMBER_TEXT_CHECK.replace("trade_lines", "feed_lines")
+
+_NUMBER = "'[+-]?(NaN|Infinity|([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?)'"
+
+TRADE_TABLE = over_lines(
+    "SELECT file_name, line_no, country, CAST(year AS INTEGER) AS year, commodity_code, commodity, flow, "
+    "CAST(trade_value AS DOUBLE) AS trade_value, "
+    f"CASE WHEN regexp_full_match(weight, {_NUMBER}) THEN TRY_CAST(weight AS DOUBLE) END AS weight, unit, "
+    "CAST(amount AS DOUBLE) AS amount, category FROM accepted\n"
+    "WHERE (year IS NULL OR (regexp_full_match(year, '[+-]?[0-9]+') AND TRY_CAST(year AS INTEGER) IS NOT NULL))\n"
+    f"  AND (trade_value IS NULL OR regexp_full_match(trade_value, {_NUMBER}))\n"
+    f"  AND (amount IS NULL OR regexp_full_match(amount, {_NUMBER}))\n"
+    f"  AND file_name NOT IN (SELECT file_name FROM ({RESENT_FILES}))"
+).replace("trade_lines", "feed_lines")
+
+UNIT_VALUE_OUTLIERS = """
+WITH used AS (
+  SELECT country, year, commodity_code, flow, trade_value, weight, trade_value / weight AS unit_value FROM trade_facts
+  WHERE commodity_code IS NOT NULL AND year IS NOT NULL AND isfinite(trade_value) AND isfinite(weight)
+    AND trade_value > 0 AND weight > 0
+), rated AS (
+  SELECT *, median(unit_value) OVER (PARTITION BY commodity_code, year) AS median_unit_value,
+         count(*) OVER (PARTITION BY commodity_code, year) AS records
+  FROM used
+)
+SELECT country, year, commodity_code, flow, trade_value, weight, unit_value, median_unit_value,
+       unit_value / median_unit_value AS ratio, records
+FROM rated WHERE unit_value > 10 * median_unit_value OR unit_value < median_unit_value / 10
+"""
+
+REVEALED_COMPARATIVE_ADVANTAGE = """
+WITH sums AS (
+  SELECT country, year, category, sum(trade_value) AS export_value FROM trade_facts
+  WHERE flow = 'Export' AND country IS NOT NULL AND year IS NOT NULL AND category IS NOT NULL
+    AND isfinite(trade_value) AND commodity_code IS DISTINCT FROM 'TOTAL'
+  GROUP BY ALL
+), shares AS (
+  SELECT country, year, category, export_value,
+         export_value / nullif(sum(export_value) OVER (PARTITION BY country, year), 0) AS country_share,
+         sum(export_value) OVER (PARTITION BY category, year)
+           / nullif(sum(export_value) OVER (PARTITION BY year), 0) AS world_share
+  FROM sums
+)
+SELECT *, country_share / nullif(world_share, 0) AS advantage FROM shares
+"""
+
+SIMILAR_EXPORTERS = """
+WITH sums AS (
+  SELECT year, country, commodity_code, sum(trade_value) AS v FROM trade_facts
+  WHERE flow = 'Export' AND country IS NOT NULL AND year IS NOT NULL AND commodity_code <> 'TOTAL'
+    AND isfinite(trade_value) AND trade_value > 0
+  GROUP BY ALL
+), parts AS (
+  SELECT year, country, commodity_code, v / sqrt(sum(v * v) OVER (PARTITION BY year, country)) AS p FROM sums
+), pairs AS (
+  SELECT a.year, a.country, b.country AS peer, round(sum(a.p * b.p), 6) AS similarity, count(*) AS shared
+  FROM parts a JOIN parts b ON a.year = b.year AND a.commodity_code = b.commodity_code AND a.country <> b.country
+  GROUP BY ALL
+)
+SELECT year, country, CAST(row_number() OVER (PARTITION BY year, country ORDER BY similarity DESC, peer) AS INTEGER) AS rank,
+       peer, similarity, shared
+FROM pairs QUALIFY rank <= 10
+"""
+
+RECORD_HISTORY = over_lines(
+    "SELECT country, year, commodity_code, commodity, flow, trade_value, weight, unit, amount, category,\n"
+    "  delivered_at AS valid_from, lead(delivered_at) OVER item AS valid_to FROM (\n"
+    "    SELECT *, row(commodity, trade_value, weight, unit, amount, category)::VARCHAR AS state,\n"
+    "      lag(state) OVER (PARTITION BY country, year, commodity_code, flow ORDER BY delivered_at) AS before FROM (\n"
+    "        SELECT accepted.*, l.delivered_at FROM accepted JOIN trade_lines l USING (file_name, line_no)\n"
+    "        WHERE country IS NOT NULL AND year IS NOT NULL AND commodity_code IS NOT NULL AND flow IS NOT NULL\n"
+    "        QUALIFY row_number() OVER (PARTITION BY country, year, commodity_code, flow, l.delivered_at\n"
+    "                                   ORDER BY file_name DESC, line_no DESC) = 1))\n"
+    "WHERE before IS NULL OR before <> state WINDOW item AS (PARTITION BY country, year, commodity_code, flow ORDER BY delivered_at)"
+)

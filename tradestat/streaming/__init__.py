@@ -12,7 +12,7 @@
   micro-batch; :func:`current_result` reads the newest one.
 """
 
-from tradestat.streaming.aggregates import STREAM_REPORTS, current_result, start_report
+from tradestat.streaming.aggregates import LINE_REPORTS, STREAM_REPORTS, current_result, start_report
 from tradestat.streaming.ingest import start_ingest
 from tradestat.streaming.source import stream_lines
 from tradestat.streaming.text import (
@@ -24,6 +24,7 @@ from tradestat.streaming.text import (
 )
 
 __all__ = [
+    "LINE_REPORTS",
     "STREAM_REPORTS",
     "TEXT_STREAM_REPORTS",
     "current_result",

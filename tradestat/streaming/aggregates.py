@@ -25,6 +25,7 @@ from tradestat.functions.numbers import parse_measure
 from tradestat.operators.aggregates import min_max_by
 from tradestat.operators.filters import filter_equals, filter_required
 from tradestat.plans import reports as R
+from tradestat.plans.quality import bad_number_texts
 from tradestat.schema import HEADER_LINE_NO
 from tradestat.sinks.tables import new_snapshot_id, read_snapshot, write_snapshot
 from tradestat.sources.lines import ACCEPTED, SEPARATOR, accepted_records, parsed_lines
@@ -68,6 +69,27 @@ def delivery_month_counts(lines: DataFrame, session_tz: str = "UTC", sep: str =
     )
 
 
+def bad_numbers_by_file(lines: DataFrame, session_tz: str = "UTC", sep: str = SEPARATOR) -> DataFrame:
+    """``field, value, file_name, n``: texts that should be numbers and are not, counted for each file.
+
+    Files are kept apart, because a text's number of different files can only be counted exactly if they are
+    known by name.  So the state has one row for each such text and file.
+    """
+    found = bad_number_texts(accepted_records(lines, sep, keep=("file_name",)))
+    return found.groupBy("field", "value", "file_name").agg(F.count(F.lit(1)).alias("n"))
+
+
+def bad_numbers(by_file: DataFrame) -> DataFrame:
+    """``field, value, n, files`` from the counts of separate files; counts of one file add up."""
+    return by_file.groupBy("field", "value").agg(F.sum("n").alias("n"), F.count_distinct("file_name").alias("files"))
+
+
+# Running reports over all lines, with more than a record's own fields.
+LINE_REPORTS: dict[str, tuple[Callable[[DataFrame, str, str], DataFrame], Callable[[DataFrame], DataFrame]]] = {
+    "delivery_month_line_counts": (delivery_month_counts, _as_is),
+    "stream_number_text_check": (bad_numbers_by_file, bad_numbers),
+}
+
 # Running reports: (aggregate over accepted records, shaping of the current
 # result, parameter names).  Shaping runs on each micro-batch's result.
 STREAM_REPORTS: dict[str, tuple[Callable[..., DataFrame], Callable[[DataFrame], DataFrame], tuple[str, ...]]] = {
@@ -94,14 +116,13 @@ def start_report(
 ) -> StreamingQuery:
     """Start a running report over a stream of delivered lines.
 
-    ``report`` is a key of :data:`STREAM_REPORTS` or
-    ``delivery_month_line_counts``.  The current result is kept in the
+    ``report`` is a key of :data:`STREAM_REPORTS` or :data:`LINE_REPORTS`.  The current result is kept in the
     snapshot table at ``output_path``.
     """
     spark = lines.sparkSession
-    if report == "delivery_month_line_counts":
-        aggregate = delivery_month_counts(lines, spark.conf.get("spark.sql.session.timeZone"), sep)
-        shape = _as_is
+    if report in LINE_REPORTS:
+        compute, shape = LINE_REPORTS[report]
+        aggregate = compute(lines, spark.conf.get("spark.sql.session.timeZone"), sep)
     else:
         compute, shape, names = STREAM_REPORTS[report]
         aggregate = compute(accepted_records(lines, sep, keep=()), **{k: v for k, v in params.items() if k in names})

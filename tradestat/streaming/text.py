@@ -28,7 +28,7 @@ from tradestat.session import materialize
 from tradestat.sinks.tables import new_snapshot_id, read_batches, write_snapshot
 from tradestat.sources.files import number_lines, text_scan_columns
 from tradestat.sources.lines import SEPARATOR, accepted_records, quarantined_lines, read_trade_files
-from tradestat.streaming.aggregates import delivery_month_counts
+from tradestat.streaming.aggregates import LINE_REPORTS, bad_numbers
 
 MONTH_COUNTS = "delivery_month_line_counts"
 
@@ -95,8 +95,8 @@ def start_text_report(
 ) -> StreamingQuery:
     """Start a running report over raw text files.
 
-    ``report`` is a key of :data:`TEXT_STREAM_REPORTS` or
-    ``delivery_month_line_counts`` (a file's modification time stands for its
+    ``report`` is a key of :data:`TEXT_STREAM_REPORTS` or of
+    :data:`tradestat.streaming.aggregates.LINE_REPORTS` (a file's modification time stands for its
     delivery time).
     """
     known = Params(**{k: v for k, v in params.items() if k in ("country", "year", "flow") and v is not None})
@@ -104,8 +104,8 @@ def start_text_report(
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         lines = number_lines(batch)
-        if report == MONTH_COUNTS:
-            partial = delivery_month_counts(lines, session_tz, sep)
+        if report in LINE_REPORTS:
+            partial = LINE_REPORTS[report][0](lines, session_tz, sep)
         else:
             name = TEXT_STREAM_REPORTS[report]
             records = accepted_records(lines, sep, keep=())
@@ -130,4 +130,6 @@ def current_text_result(spark: SparkSession, output_path: str, report: str) -> D
         return partials.groupBy("month_start").agg(
             *[F.sum(c).cast("long").alias(c) for c in ("files", "accepted", "rejected")]
         )
+    if report in LINE_REPORTS:
+        return bad_numbers(partials)
     return report_result(roll_up(partials), TEXT_STREAM_REPORTS[report])
