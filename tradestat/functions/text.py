@@ -16,3 +16,14 @@ def missing_to_null(c: Column | str) -> Column:
     """An empty text field is missing: it becomes NULL; other text is kept exactly."""
     c = F.col(c) if isinstance(c, str) else c
     return F.nullif(c, F.lit(""))
+
+
+def compose(c: Column | str) -> Column:
+    """The text in composed Unicode form (NFC).
+
+    Spark has no function for this, so ICU4J, which it ships, is called once for each row; apply it to distinct texts
+    rather than to every record.
+    """
+    c = F.col(c) if isinstance(c, str) else c
+    # With false as second argument, only canonically equal texts become equal.
+    return F.call_function("java_method", F.lit("com.ibm.icu.text.Normalizer"), F.lit("compose"), c, F.lit(False))

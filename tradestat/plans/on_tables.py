@@ -14,9 +14,13 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from tradestat.plans import changes as C
+from tradestat.plans import commodity_texts as CT
+from tradestat.plans import deliveries as D
 from tradestat.plans import facts as FA
 from tradestat.plans import history as H
 from tradestat.plans import jobs as J
+from tradestat.plans import levels as LV
+from tradestat.plans import prices as PR
 from tradestat.plans import quality as Q
 from tradestat.plans import outliers as O
 from tradestat.plans import reports as R
@@ -313,3 +317,27 @@ def revealed_comparative_advantage(spark: SparkSession, root: str) -> DataFrame:
 def similar_exporters(spark: SparkSession, root: str) -> DataFrame:
     """For each country and year the ten countries that export most alike."""
     return SP.similar_exporters(_facts(spark, root))
+
+
+def trade_price_index(spark: SparkSession, root: str) -> DataFrame:
+    """Price and quantity index of each country's yearly trade in each direction."""
+    return PR.trade_price_index(_facts(spark, root))
+
+
+def value_level_shifts(spark: SparkSession, root: str) -> DataFrame:
+    """Periods in which a country's mean trade value kept its level, with the change from the period before."""
+    return LV.value_level_shifts(_facts(spark, root))
+
+
+def commodity_text_variants(spark: SparkSession, root: str) -> DataFrame:
+    """Pairs of commodity texts that share at least four fifths of their words."""
+    return CT.commodity_text_variants(_facts(spark, root))
+
+
+def summaries_by_delivery(
+    spark: SparkSession, root: str, first: dt.date = dt.date(2017, 7, 1), last: dt.date = dt.date(2018, 6, 1)
+) -> DataFrame:
+    """Country figures of the records delivered from July 2017 to June 2018, read from stored summaries of each month."""
+    out = work_root(spark, "month-summaries")
+    D.store_month_summaries(_lines(spark, root), out)
+    return D.figures_of_months(D.read_month_summaries(spark, out), first, last)

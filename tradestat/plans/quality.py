@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tradestat.functions.numbers import is_decimal_text, is_integer_text
-from tradestat.functions.text import strip_line_end
+from tradestat.functions.text import compose, strip_line_end
 from tradestat.schema import FIELDS, HEADER_LINE_NO
 from tradestat.session import materialize, store
 from tradestat.sources.lines import (
@@ -161,11 +161,6 @@ def number_text_check(lines: DataFrame, sep: str = SEPARATOR) -> DataFrame:
     )
 
 
-# NFC normalization from ICU4J, which Spark 4 ships on its class path: the
-# static method Normalizer.compose(text, compat) with compat false composes
-# canonically.
-_NORMALIZER = ("com.ibm.icu.text.Normalizer", "compose")
-
 # Unicode white space at either end (Java's (?U) makes \s Unicode-aware).
 _OUTER_SPACE = r"^(?U)\s+|(?U)\s+$"
 
@@ -176,9 +171,7 @@ def fold_country(country: Column) -> Column:
     The normalization is a reflective JVM call made once per row it is
     applied to, so apply it to distinct names rather than to every record.
     """
-    cls, method = _NORMALIZER
-    nfc = F.call_function("java_method", F.lit(cls), F.lit(method), country, F.lit(False))
-    return F.lower(F.regexp_replace(nfc, _OUTER_SPACE, ""))
+    return F.lower(F.regexp_replace(compose(country), _OUTER_SPACE, ""))
 
 
 def country_name_variants(lines: DataFrame, sep: str = SEPARATOR) -> DataFrame:

@@ -369,3 +369,28 @@ RECORD_HISTORY = over_lines(
     "                                   ORDER BY file_name DESC, line_no DESC) = 1))\n"
     "WHERE before IS NULL OR before <> state WINDOW item AS (PARTITION BY country, year, commodity_code, flow ORDER BY delivered_at)"
 )
+
+TRADE_PRICE_INDEX = """
+WITH sums AS (
+  SELECT country, flow, year, commodity_code, sum(trade_value) AS v, sum(weight) AS w, v / w AS p FROM trade_facts
+  WHERE country IS NOT NULL AND flow IS NOT NULL AND year IS NOT NULL AND commodity_code <> 'TOTAL'
+    AND isfinite(trade_value) AND trade_value > 0 AND isfinite(weight) AND weight > 0
+  GROUP BY country, flow, year, commodity_code
+)
+SELECT country, flow, b.year, count(*) AS commodities, sum(b.v) / sum(a.v) AS value_ratio,
+       sqrt(sum(b.p * a.w) / sum(a.v) * sum(b.v) / sum(a.p * b.w)) AS price_index, value_ratio / price_index AS quantity_index
+FROM sums a JOIN sums b USING (country, flow, commodity_code) WHERE b.year = a.year + 1 GROUP BY country, flow, b.year
+"""
+
+COMMODITY_TEXT_VARIANTS = r"""
+WITH texts AS (
+  SELECT commodity AS t, count(*) AS n,
+         list_distinct(regexp_extract_all(nfc_normalize(lower(commodity)), '[\p{L}\p{M}\p{N}]+')) AS words
+  FROM trade_facts WHERE commodity IS NOT NULL GROUP BY commodity
+), pairs AS (
+  SELECT a.t AS text_a, b.t AS text_b, len(list_intersect(a.words, b.words)) AS shared,
+         shared / (len(a.words) + len(b.words) - shared) AS similarity, a.n AS n_a, b.n AS n_b
+  FROM texts a JOIN texts b ON a.t < b.t WHERE len(a.words) > 0 AND len(b.words) > 0
+)
+SELECT text_a, text_b, similarity, n_a, n_b FROM pairs WHERE similarity >= 0.8
+"""
