@@ -54,6 +54,7 @@ CASES = {
     "revealed_comparative_advantage": (T.revealed_comparative_advantage, SQL.REVEALED_COMPARATIVE_ADVANTAGE),
     "record_history": (T.record_history, SQL.RECORD_HISTORY),
     "similar_exporters": (T.similar_exporters, SQL.SIMILAR_EXPORTERS),
+    "recover_rejected_lines": (T.recover_rejected_lines, SQL.RECOVERED_LINES),
     "trade_price_index": (T.trade_price_index, SQL.TRADE_PRICE_INDEX),
     "commodity_text_variants": (T.commodity_text_variants, SQL.COMMODITY_TEXT_VARIANTS),
     "year_over_year_value_change": (T.year_over_year_value_change, SQL.YEAR_OVER_YEAR_VALUE_CHANGE),

@@ -23,6 +23,7 @@ from tradestat.plans import levels as LV
 from tradestat.plans import prices as PR
 from tradestat.plans import quality as Q
 from tradestat.plans import outliers as O
+from tradestat.plans import recovery as RC
 from tradestat.plans import reports as R
 from tradestat.plans import specialisation as SP
 from tradestat.plans import trade_table as TT
@@ -341,3 +342,9 @@ def summaries_by_delivery(
     out = work_root(spark, "month-summaries")
     D.store_month_summaries(_lines(spark, root), out)
     return D.figures_of_months(D.read_month_summaries(spark, out), first, last)
+
+
+def recover_rejected_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Records won back from rejected lines of trade_lines; lines that stay rejected are stored beside them."""
+    out = work_root(spark, "recovered")
+    return RC.read_recovered(spark, out, RC.recover_rejected_lines(spark, _lines(spark, root), out))

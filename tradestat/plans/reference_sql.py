@@ -394,3 +394,18 @@ WITH texts AS (
 )
 SELECT text_a, text_b, similarity, n_a, n_b FROM pairs WHERE similarity >= 0.8
 """
+
+RECOVERED_LINES = f"""
+WITH {ACCEPTED_RECORDS_CTE}, {FIELD_COUNTS_CTE}, usual AS (
+  SELECT commodity_code, category AS usual FROM accepted WHERE commodity_code IS NOT NULL GROUP BY commodity_code, category
+  QUALIFY row_number() OVER (PARTITION BY commodity_code ORDER BY count(*) DESC, category) = 1
+), split AS (
+  SELECT file_name, line_no, list_transform(regexp_extract_all(text || ';', '((?:[^";]|"[^"]*")*);', 1),
+           lambda x: nullif(CASE WHEN x LIKE '"%"' THEN x[2:-2] ELSE x END, '')) AS f
+  FROM counted WHERE line_no <> 1 AND n_fields <> 10 AND length(replace(text, '"', '')) % 2 = length(text) % 2
+)
+SELECT file_name, line_no, f[1] AS country, f[2] AS year, f[3] AS commodity_code, f[4] AS commodity, f[5] AS flow,
+       f[6] AS trade_value, f[7] AS weight, f[8] AS unit, f[9] AS amount, coalesce(f[10], usual) AS category,
+       f[10] IS NULL AS category_filled
+FROM split LEFT JOIN usual ON usual.commodity_code = f[3] WHERE len(f) = 10 AND coalesce(f[10], usual) IS NOT NULL
+"""
