@@ -74,7 +74,8 @@ def value_level_shifts(facts: DataFrame, penalty: float = PENALTY) -> DataFrame:
         start, end = F.get("starts", place), F.coalesce(F.get("starts", place + 1), F.size("entries"))
         return (F.get("sums", end)["total"] - F.get("sums", start)["total"]) / (end - start) + F.col("centre")
 
-    periods = cut.select("*", F.posexplode("starts").alias("place", "start")).withColumn(
+    # No list is empty.  The outer form keeps Spark from testing that first, which would compute every cut once more.
+    periods = cut.select("*", F.posexplode_outer("starts").alias("place", "start")).withColumn(
         "end", F.coalesce(F.get("starts", F.col("place") + 1), F.size("entries"))
     )
     return periods.select(
