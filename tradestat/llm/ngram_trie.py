@@ -186,9 +186,13 @@ def _ask(blocks: DataFrame, parts: int, frequent: np.ndarray) -> DataFrame:
                     contexts, size = np.unique(asked.contexts[pairs], return_counts=True)
                     order = pairs[np.argsort(asked.contexts[pairs], kind="stable")]
                     values = (
-                        asked.words[words], asked.word_counts[words], contexts, size.astype(np.int32),
-                        asked.successors[order], np.minimum(asked.pair_counts[order], 2**31 - 1).astype(np.int32),
-                    )
+                        asked.words[words],
+                        asked.word_counts[words],
+                        contexts,
+                        size.astype(np.int32),
+                        asked.successors[order],
+                        np.minimum(asked.pair_counts[order], 2**31 - 1).astype(np.int32),
+                    )
                     rows.append((block["block"], part, *(packed(v) for v in values)))
                 yield pd.DataFrame(rows, columns=["block", "part", *ASKED])
 
