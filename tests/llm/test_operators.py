@@ -68,12 +68,27 @@ def test_simhash_groups_equal_all_pairs(documents, empty):
     assert simhash.near_duplicates(empty, 4, 4).count() == 0
 
 
+def test_simhash_groups_do_not_depend_on_batches(spark):
+    words = prose(7, 400).split()
+    near = [" ".join(words[:i] + ["changed"] + words[i + 1 :]) for i in range(0, 400, 8)]
+    rows = spark.createDataFrame(list(enumerate([*near, *(prose(i, 50) for i in range(30))])), "doc_id long, text string")
+    expected = sorted(simhash.near_duplicates(rows, 4, 4).collect())
+    assert len({r.component_id for r in expected}) < 60
+    batch = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(batch)
+    try:
+        spark.conf.set(batch, "7")
+        assert sorted(simhash.near_duplicates(rows, 4, 4).collect()) == expected
+    finally:
+        spark.conf.set(batch, before)
+
+
 @pytest.mark.parametrize("size", [5, 200])
 def test_links_of_a_bucket_join_what_is_near(size):
     chance = np.random.default_rng(size)
     prints = np.unique(np.uint64(1) << chance.integers(0, 40, (size, 5)).astype(np.uint64))[:size]
     prints = np.unique(np.bitwise_or.reduce(chance.choice(prints, (size, 4)), axis=1))
-    links = simhash._links(np.zeros(len(prints), np.int64), prints, np.arange(len(prints)), 2)
+    links = prints[simhash._links(np.zeros(len(prints), np.int64), prints, np.arange(len(prints)), 2)]
     near = {(a, b) for a in prints.tolist() for b in prints.tolist() if (a ^ b).bit_count() <= 2}
 
     def groups(pairs):

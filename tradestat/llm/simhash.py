@@ -77,7 +77,7 @@ def segments(max_distance: int) -> list[tuple[int, int]]:
 
 def _group_bucket(prints: np.ndarray, groups: np.ndarray, max_distance: int) -> Iterator[tuple[int, int]]:
     """Links that join the groups of one bucket: one for each group that a growing group takes in."""
-    _, groups = np.unique(groups, return_inverse=True)
+    names, groups = np.unique(groups, return_inverse=True)
     order = np.argsort(groups, kind="stable")
     prints, groups = prints[order], groups[order]
     first, size = np.unique(groups, return_index=True)[1], np.bincount(groups)
@@ -94,8 +94,8 @@ def _group_bucket(prints: np.ndarray, groups: np.ndarray, max_distance: int) ->
             for x in prints[first[g] : first[g] + size[g]]:
                 near = rest[np.bitwise_count(prints[rest] ^ x) <= max_distance]
                 if len(near):
-                    taken, one = np.unique(groups[near], return_index=True)
-                    yield from ((int(x), int(prints[i])) for i in near[one])
+                    taken = np.unique(groups[near])
+                    yield from ((int(names[g]), int(names[t])) for t in taken)
                     left[taken] = False
                     growing.extend(taken)
                     rest = rest[left[groups[rest]]]
@@ -104,7 +104,7 @@ def _group_bucket(prints: np.ndarray, groups: np.ndarray, max_distance: int) ->
 
 
 def _links(keys: np.ndarray, prints: np.ndarray, groups: np.ndarray, max_distance: int) -> np.ndarray:
-    """Links between different groups among rows with equal keys; rows are ordered by key."""
+    """Pairs of different groups with near fingerprints under one key; rows are ordered by key."""
     starts = np.flatnonzero(np.concatenate(([True], keys[1:] != keys[:-1])))
     sizes = np.diff(np.append(starts, len(keys)))
     small = np.repeat(sizes <= SMALL_BUCKET, sizes)
@@ -112,28 +112,30 @@ def _links(keys: np.ndarray, prints: np.ndarray, groups: np.ndarray, max_distanc
     for step in range(1, min(SMALL_BUCKET, int(sizes.max(initial=0)))):
         hit = np.flatnonzero((keys[step:] == keys[:-step]) & small[step:] & (groups[step:] != groups[:-step]))
         hit = hit[np.bitwise_count(prints[hit] ^ prints[hit + step]) <= max_distance]
-        found.append(np.stack([prints[hit], prints[hit + step]], axis=1))
+        found.append(np.stack([groups[hit], groups[hit + step]], axis=1))
     for at in np.flatnonzero(sizes > SMALL_BUCKET):
         part = slice(starts[at], starts[at] + sizes[at])
         links = list(_group_bucket(prints[part], groups[part], max_distance))
-        found.append(np.array(links, np.uint64).reshape(-1, 2))
-    return np.unique(np.concatenate(found), axis=0) if found else np.empty((0, 2), np.uint64)
+        found.append(np.array(links, np.int64).reshape(-1, 2))
+    return np.unique(np.concatenate(found), axis=0) if found else np.empty((0, 2), np.int64)
 
 
 def _link_rows(keyed: DataFrame, max_distance: int) -> DataFrame:
-    """``a, b``: linked fingerprints of different groups that share a key."""
+    """``a, b``: different components with near fingerprints that share a key."""
 
     def of_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        kept = None  # rows of the last key, which may go on in the next batch
+        held: list[pd.DataFrame] = []  # rows of the last key, which may go on in the next batch
         for rows in batches:
-            rows = rows if kept is None else pd.concat([kept, rows], ignore_index=True)
+            if rows.empty:
+                continue
             keys = rows["key"].to_numpy()
-            done = int(np.searchsorted(keys, keys[-1])) if len(keys) else 0
-            kept = rows.iloc[done:]
-            if done:
-                yield linked(rows.iloc[:done])
-        if kept is not None and len(kept):
-            yield linked(kept)
+            if held and held[0]["key"].iloc[0] != keys[-1] or keys[0] != keys[-1]:
+                done = int(np.searchsorted(keys, keys[-1]))
+                yield linked(pd.concat([*held, rows.iloc[:done]]))
+                held, rows = [], rows.iloc[done:]
+            held.append(rows)
+        if held:
+            yield linked(pd.concat(held))
 
     def linked(rows: pd.DataFrame) -> pd.DataFrame:
         found = _links(
@@ -141,7 +143,7 @@ def _link_rows(keyed: DataFrame, max_distance: int) -> DataFrame:
             rows["fingerprint"].to_numpy().view(np.uint64),
             rows["component"].to_numpy(),
             max_distance,
-        ).view(np.int64)
+        )
         return pd.DataFrame({"a": found[:, 0], "b": found[:, 1]})
 
     return keyed.repartition("key").sortWithinPartitions("key").mapInPandas(of_batches, "a long, b long")
@@ -179,12 +181,9 @@ def _join_groups(nodes: DataFrame, keys: F.Column, max_distance: int) -> DataFra
         "fingerprint",
         "component",
     )
-    links = _link_rows(keyed, max_distance)
-    # Links between fingerprints become links between the components they are in by now.
-    inside = nodes.where("fingerprint <> component").select(F.col("fingerprint").alias("a"), F.col("component").alias("b"))
-    joined = connected_components(links.union(inside))
-    return nodes.select("fingerprint").join(joined, F.col("fingerprint") == F.col("node"), "left").select(
-        "fingerprint", F.coalesce("component", "fingerprint").alias("component")
+    joined = connected_components(_link_rows(keyed, max_distance)).withColumnRenamed("component", "_joined")
+    return nodes.join(joined, F.col("component") == F.col("node"), "left").select(
+        "fingerprint", F.coalesce("_joined", "component").alias("component")
     )
 
 
