@@ -24,6 +24,7 @@ CASES = {
     "rejected_line_summary": (T.rejected_line_summary, SQL.REJECTED_LINE_SUMMARY),
     "duplicate_lines_report": (T.duplicate_lines_report, SQL.DUPLICATE_LINES_REPORT),
     "resent_files": (T.resent_files, SQL.RESENT_FILES),
+    "withdraw_files": (T.withdraw_files, SQL.RECORDS_WITHOUT_RESENT_FILES),
     "number_text_check": (T.number_text_check, SQL.NUMBER_TEXT_CHECK),
     "country_name_variants": (T.country_name_variants, SQL.COUNTRY_NAME_VARIANTS),
     "country_count_report": (T.country_count_report, SQL.COUNTRY_COUNT_REPORT),

@@ -27,6 +27,7 @@ from tradestat.plans import recovery as RC
 from tradestat.plans import reports as R
 from tradestat.plans import specialisation as SP
 from tradestat.plans import trade_table as TT
+from tradestat.plans import withdrawal as W
 from tradestat.session import work_root
 from tradestat.sources.lines import read_trade_files as _read_trade_files
 from tradestat.sources.records import load_table, text_records
@@ -122,6 +123,15 @@ def resent_files(spark: SparkSession, root: str) -> DataFrame:
     return Q.resent_files(_lines(spark, root))
 
 
+def withdraw_files(spark: SparkSession, root: str) -> DataFrame:
+    """Stored records of trade_lines after every re-sent file was withdrawn."""
+    out = work_root(spark, "withdrawal")
+    lines = _lines(spark, root)
+    W.add_files(spark, lines, out)
+    W.withdraw_files(spark, Q.resent_files(lines), out)
+    return W.read_records(spark, out)
+
+
 def number_text_check(spark: SparkSession, root: str) -> DataFrame:
     """Number fields of accepted records that are not valid numbers, per field and text."""
     return Q.number_text_check(_lines(spark, root))

@@ -409,3 +409,8 @@ SELECT file_name, line_no, f[1] AS country, f[2] AS year, f[3] AS commodity_code
        f[10] IS NULL AS category_filled
 FROM split LEFT JOIN usual ON usual.commodity_code = f[3] WHERE len(f) = 10 AND coalesce(f[10], usual) IS NOT NULL
 """
+
+RECORDS_WITHOUT_RESENT_FILES = (
+    f"SELECT * FROM ({READ_TRADE_FILES})\n"
+    f"WHERE file_name NOT IN (SELECT file_name FROM ({RESENT_FILES}))"
+)
