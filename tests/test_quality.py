@@ -37,6 +37,20 @@ def test_duplicate_lines_count_occurrences_and_files(spark):
     assert rows[0]["weight"] == "n/a" and rows[0]["occurrences"] == 3 and rows[0]["files"] == 2
 
 
+def test_duplicate_lines_tell_apart_fields_that_moved(spark):
+    # Made-up records: the same texts in other fields are other records, and a line stored twice counts twice.
+    lines = lines_frame(spark, [HEADER, "Peru;2016;1;x;Export;10;;kg;5;c", "Peru;2016;1;x;Export;;10;kg;5;c"], "a.csv")
+    assert Q.duplicate_lines_report(lines).count() == 0
+    twice = Q.duplicate_lines_report(lines.union(lines)).collect()
+    assert sorted((r.trade_value or "", r.weight or "", r.occurrences, r.files) for r in twice) == [("", "10", 2, 1), ("10", "", 2, 1)]
+
+
+def test_duplicate_lines_are_not_grouped_by_their_long_texts_in_each_file(spark):
+    plan = Q.duplicate_lines_report(frame(spark))._jdf.queryExecution().executedPlan().toString()
+    grouped = [line for line in plan.splitlines() if "Aggregate(" in line]
+    assert grouped and not any("commodity" in line and "file_name" in line for line in grouped)
+
+
 def test_rejected_line_summary_lists_header_only_files(spark):
     lines = frame(spark).unionByName(lines_frame(spark, [HEADER], "empty.csv"))
     lines = lines.unionByName(lines_frame(spark, [HEADER, "short;line", "", "a;b;c;d;e;f;g;h;i;j;k"], "bad.csv"))

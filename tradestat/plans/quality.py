@@ -51,20 +51,23 @@ def duplicate_lines_report(lines: DataFrame, sep: str = SEPARATOR) -> DataFrame:
     """Records accepted more than once: their fields, occurrences and files.
 
     Two records are the same when all ten fields are equal (NULL equal to
-    NULL).  Most records occur once.  So hashes of all records are counted first, and only
-    records whose hash occurs again are compared by their fields.
+    NULL).  Descriptions can be long, so records are counted by a SHA-256 digest of
+    their fields, and only one record of each repeated digest is looked up for its fields.
     """
-    records = read_trade_files(lines, sep)
-    hashes = [F.xxhash64(F.lit(part), *FIELDS).alias(part) for part in ("_a", "_b")]
-    again = store(
-        records.select(*hashes).groupBy("_a", "_b").count().where(F.col("count") > 1).select("_a", "_b"), "repeated"
+    # A field is never empty and never holds the separator, so different records give different texts.
+    text = F.concat_ws(sep, *[F.coalesce(F.col(name), F.lit("")) for name in FIELDS])
+    records = read_trade_files(lines, sep).select(
+        "*", F.unhex(F.sha2(text, 256)).alias("_digest"), F.xxhash64("file_name", "line_no").alias("_place")
     )
-    repeated = records.select("*", *hashes).join(again, ["_a", "_b"], "left_semi")
-    return (
-        repeated.groupBy(*FIELDS)
-        .agg(F.count(F.lit(1)).alias("occurrences"), F.count_distinct("file_name").alias("files"))
-        .where(F.col("occurrences") > 1)
+    in_files = records.groupBy("_digest", "file_name").agg(F.count(F.lit(1)).alias("_n"), F.min("_place").alias("_place"))
+    counted = in_files.groupBy("_digest").agg(
+        F.sum("_n").alias("occurrences"), F.count("file_name").alias("files"), F.min("_place").alias("_place")
     )
+    repeated = store(counted.where(F.col("occurrences") > 1), "repeated")
+    # Places alone are small enough to be sent to every task far longer than digests are.
+    examples = records.join(repeated.select("_place"), "_place", "left_semi")
+    # Copies of one line share its place.
+    return examples.join(repeated, ["_digest", "_place"]).select(*FIELDS, "occurrences", "files").distinct()
 
 
 def resent_files(lines: DataFrame) -> DataFrame:
