@@ -306,9 +306,37 @@ def test_elias_fano_and_trie():
     for values in ([0], [0, 0, 5], np.sort(chance.integers(0, 10**6, 500)), np.arange(70)):
         assert (ngram_trie.EliasFano(np.array(values))[np.arange(len(values))] == values).all()
     contexts, successors = chance.integers(0, 40, 900).astype(np.uint64), chance.integers(0, 40, 900).astype(np.uint32)
-    trie = ngram_trie.Trie(contexts, successors, np.ones(900))
+    totals = np.bincount(contexts.astype(np.int64), minlength=42)
+    level = ngram_trie.Level(contexts, successors, np.ones(900), totals)
     counts = collections.Counter(zip(contexts.tolist(), successors.tolist()))
     asked = [(a, b) for a in range(42) for b in range(42)]
-    codes = trie.find(np.array([a for a, _ in asked], np.uint64), np.array([b for _, b in asked], np.uint32))
-    for pair, value in zip(asked, ngram_trie.restored(codes)):
-        assert value == pytest.approx(counts[pair], rel=0.05)
+    nodes = level.find(np.array([a for a, _ in asked]), np.array([b for _, b in asked], np.uint32))
+    for (a, b), value in zip(asked, ngram_trie.restored(ngram_trie.at(level.codes, nodes, 0))):
+        share = 0.3 + 0.7 * 30 / (totals[a] + 30)
+        assert value == pytest.approx((1 - share) * counts[a, b] / max(totals[a], 1), rel=0.05)
+
+
+def smoothed(counts: collections.Counter, context: tuple, word: object, shorter: float) -> float:
+    total = counts[context]
+    share = 0.3 + 0.7 * 30 / (total + 30) if total else 1.0
+    return (1 - share) * counts[*context, word] / max(total, 1) + share * shorter
+
+
+def test_language_model_learns_from_two_words_before(spark, monkeypatch):
+    # Made-up texts: "b" is followed by "end" after "a" and by "stop" after "x".
+    chance = random.Random(4)
+    texts = [" ".join(chance.choice(("a b end", "x b stop", "b", prose(i % 9, 3))) for _ in range(30)) for i in range(80)]
+    monkeypatch.setattr(ngram_trie, "TOKENS_IN_PART", 1500)
+    rows = spark.createDataFrame(list(enumerate([*texts, "a b end", "a b stop", ""])), "doc_id long, text string").repartition(3)
+    found = {r.id: r for r in ngram_trie.score_documents(rows, F.col("doc_id") < 70).collect()}
+    tokens = [["<s>", *t.split(), None] for t in (*texts, "a b end", "a b stop", "")]
+    counts = collections.Counter(tuple(t[i : i + n]) for t in tokens[:70] for n in (1, 2, 3) for i in range(len(t) - n + 1))
+    words = {k[0]: n for k, n in counts.items() if len(k) == 1 and k[0] != "<s>"}
+    for i, text in enumerate(tokens):
+        score = 0.0
+        for n in range(1, len(text)):
+            likely = (words.get(text[n], 0) + 1) / (sum(words.values()) + len(words) + 1)
+            likely = smoothed(counts, (text[n - 1],), text[n], likely)
+            score += math.log10(smoothed(counts, (text[n - 2], text[n - 1]), text[n], likely) if n > 1 else likely)
+        assert found[i].score == pytest.approx(score, abs=0.02 * len(text))
+    assert found[80].score > found[81].score + 0.2
